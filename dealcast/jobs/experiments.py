@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.jobs.inputs import read_labelled_uploads, split_crm_features, split_uploads
-from dealcast.models import Design, WinModel, prepare_design
-from dealcast.models.design import VECTOR
-from dealcast.models.logistic import Logistic
+from dealcast.models import Design, fit_model, prepare_design
+from dealcast.models.base import VECTOR
+from dealcast.models.logistic import Logistic, Variant
 from dealcast.operators.evaluation import measure
 from dealcast.plans.deals import closed_deals
 from dealcast.plans.outcomes import OUTCOME_FEATURES, with_known_win_history
@@ -76,8 +76,8 @@ def rolling_origin_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 def logistic_strength_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Choose the logistic model's regularisation on validation, leaving the test rows untouched."""
     split = split_uploads(spark, source_dir)
-    with prepare_design(split.train, split.keys) as design:
-        models = map_concurrently(spark, lambda value: Logistic.fit(design, value), STRENGTHS)
+    design = prepare_design(split.train, split.keys)
+    models = Logistic.fit_variants(design, [Variant(strength) for strength in STRENGTHS])
     results = _measure_each(models, design, split.validation, split.n_validation)
     best = max(range(len(results)), key=lambda index: results[index].get("auc") or 0.0)
     records = (
@@ -106,10 +106,8 @@ def feature_group_ablation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     split = split_uploads(spark, source_dir)
     groups = {"none": (), **FEATURE_GROUPS}
-    with prepare_design(split.refit, split.keys) as design:
-        models = map_concurrently(
-            spark, lambda group: Logistic.fit(design, without=group), groups.values()
-        )
+    design = prepare_design(split.refit, split.keys)
+    models = Logistic.fit_variants(design, [Variant(without=group) for group in groups.values()])
     results = _measure_each(models, design, split.test, split.n_test)
     records = (
         {"left_out": name, "n_features": len(FEATURES) - len(group), "auc": result.get("auc")}
@@ -144,8 +142,8 @@ def leak_free_model_comparison(spark: SparkSession, source_dir: str) -> DataFram
 
 def _fit_and_score(fitting: DataFrame, test: DataFrame, *keys: str) -> DataFrame:
     """The test rows' stored scores, with the number of fitting rows as ``n_fit``."""
-    with prepare_design(fitting, keys) as design:
-        model = WinModel(design.encoding, Logistic.fit(design))
+    design = prepare_design(fitting, keys)
+    model = fit_model(design, Logistic.fit)
     scores = materialize(model.score(test, TARGET).withColumnRenamed(PROBABILITY, "score"))
     return scores.withColumn("n_fit", F.lit(design.n_rows).cast("bigint"))
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.functions.scalars import outcome
 from dealcast.schema import DEAL_ATTRIBUTES, TARGET
-from dealcast.session import concurrently
+from dealcast.session import concurrently, small_frame
 from dealcast.sources import csv_lines
 from dealcast.sources.csv_lines import EXPORTS, REASON, UNPARSED
 from dealcast.sources.scratch import output_folder
@@ -26,20 +26,23 @@ def load_crm_csv_exports(
     """
     lines = _read_lines(spark, source_dir, *EXPORTS)
     folder = output_folder(spark, output_dir, "ingest")
-    quarantine, *profiles = concurrently(
+    present, n_rejected, *profiles = concurrently(
         spark,
-        partial(_write_quarantine, lines, folder),
+        lambda: {name for (name,) in lines.select("file_name").distinct().collect()},
+        lambda: dict(_write_quarantine(lines, folder).groupBy("file_name").count().collect()),
         *(partial(_load_export, lines, folder, file_name) for file_name in EXPORTS),
     )
-    n_rejected = quarantine.groupBy("file_name").agg(F.count("*").alias("n_rejected"))
-    # The broadcast side has at most one row per export.
-    return (
-        reduce(DataFrame.union, profiles)
-        .join(F.broadcast(n_rejected), "file_name", "left")
-        .withColumn("n_rejected", F.zeroifnull("n_rejected"))
-        .select("file_name", "column_name", "n_accepted", "n_rejected", "n_missing", "n_unparsed")
-        .join(F.broadcast(lines.select("file_name").distinct()), "file_name", "left_semi")
+    records = (
+        {"file_name": file_name, "n_rejected": n_rejected.get(file_name, 0), **column.asDict()}
+        for file_name, profile in zip(EXPORTS, profiles)
+        if file_name in present
+        for column in profile
+    )
+    schema = (
+        "file_name string, column_name string, n_accepted bigint, n_rejected bigint, "
+        "n_missing bigint, n_unparsed bigint"
     )
+    return small_frame(spark, records, schema)
 
 
 def ingest_opportunity_csv(
@@ -67,7 +70,8 @@ def ingest_opportunity_csv(
 
 
 def _read_lines(spark: SparkSession, source_dir: str, *file_names: str) -> DataFrame:
-    return read_table(spark, source_dir, "crm_csv_lines").where(F.col("file_name").isin(*file_names))
+    lines = read_table(spark, source_dir, "crm_csv_lines")
+    return lines.where(F.col("file_name").isin(*file_names))
 
 
 def _write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
@@ -75,7 +79,7 @@ def _write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     return write_table(malformed.select(*lines.columns, REASON), f"{folder}/quarantine")
 
 
-def _load_export(lines: DataFrame, folder: str, file_name: str) -> DataFrame:
+def _load_export(lines: DataFrame, folder: str, file_name: str) -> list[Row]:
     """Write one export's table, and profile its columns from what was written."""
     columns = csv_lines.export_columns(file_name)
     parsed = csv_lines.parse_lines(lines.where(F.col("file_name") == file_name), columns)
@@ -88,11 +92,10 @@ def _load_export(lines: DataFrame, folder: str, file_name: str) -> DataFrame:
         n_unparsed = F.count_if(F.array_contains(UNPARSED, name))
         profiles.append(
             F.struct(
-                F.lit(file_name).alias("file_name"),
                 F.lit(name).alias("column_name"),
                 F.count("*").alias("n_accepted"),
                 (F.count("*") - F.count(name) - n_unparsed).alias("n_missing"),
                 n_unparsed.alias("n_unparsed"),
             )
         )
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return table.agg(F.array(*profiles)).first()[0]

@@ -28,7 +28,7 @@ def read_labelled_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_uploads(spark: SparkSession, source_dir: str) -> Split:
-    """The labelled uploads in time order. ``refit`` is the earlier four fifths, ``test`` the rest."""
+    """The labelled uploads by time: ``refit`` is the earlier four fifths, ``test`` the rest."""
     return split_chronologically(read_labelled_uploads(spark, source_dir), UPLOAD_ORDER)
 
 

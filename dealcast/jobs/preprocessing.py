@@ -7,14 +7,13 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.functions.literals import array_literal
 from dealcast.jobs.inputs import split_uploads
 from dealcast.models.encoding import Encoding, fit_encoding, fit_scalings
 from dealcast.operators.statistics import (
     category_levels,
+    sketch_medians,
     stack_categories,
     stack_numbers,
-    summarize_numbers,
 )
 from dealcast.schema import DEAL_ROLES, TARGET
 from dealcast.session import small_frame
@@ -30,7 +29,8 @@ def fit_numeric_scaling(
     A feature without any value is ``dropped``. Writes ``numeric_scaling``.
     """
     split = split_uploads(spark, source_dir)
-    fitted = {one.feature: asdict(one) for one in fit_scalings(split.refit, DEAL_ROLES.numeric)}
+    scalings = fit_scalings(split.refit, DEAL_ROLES.numeric, split.n_refit)
+    fitted = {scaling.feature: asdict(scaling) for scaling in scalings}
     records = (
         {"feature": name, "n_missing": split.n_refit, "dropped": name not in fitted}
         | fitted.get(name, {})
@@ -46,15 +46,8 @@ def fit_numeric_scaling(
 
 def approx_feature_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate each numeric feature's median in a single pass, within 0.05% of its rank."""
-    split = split_uploads(spark, source_dir)
-    records = {
-        name: {"feature": name, "n_values": 0, "n_missing": split.n_refit}
-        for name in DEAL_ROLES.numeric
-    }
-    for name, summary in summarize_numbers(split.refit, DEAL_ROLES.numeric).items():
-        records[name].update(asdict(summary), n_values=summary.count)
-    schema = "feature string, n_values bigint, n_missing bigint, approx_median double"
-    return small_frame(spark, records.values(), schema)
+    medians = sketch_medians(split_uploads(spark, source_dir).refit, DEAL_ROLES.numeric)
+    return _per_numeric_feature(medians).fillna(0, ["n_values", "n_missing"])
 
 
 def fit_category_levels(
@@ -79,7 +72,7 @@ def encode_design_matrix(
     """
     split = split_uploads(spark, source_dir)
     path = f"{output_folder(spark, output_dir, 'encoding')}/encoding.json"
-    fit_encoding(split.refit, DEAL_ROLES).save(spark, path)
+    fit_encoding(split.refit, DEAL_ROLES, split.n_refit).save(spark, path)
     vector = Encoding.load(spark, path).vector()
     return split.rows.select(
         "row_id", (~split.in_refit).alias("is_test"), TARGET, vector.alias("features")
@@ -125,7 +118,7 @@ def numeric_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
             F.max(value).alias("highest"),
         )
     )
-    # Every broadcast side here has one row per feature.
+    # The broadcast side has one row per feature.
     tested = (
         stack_numbers(split.test, DEAL_ROLES.numeric)
         .join(F.broadcast(fitted), "position", "left")
@@ -139,11 +132,14 @@ def numeric_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
             _share(~value.between(F.col("lowest"), F.col("highest"))).alias("outside_share"),
         )
     )
-    features = spark.range(0, len(DEAL_ROLES.numeric), 1, 1).select(
-        F.col("id").cast("int").alias("position"),
-        array_literal(DEAL_ROLES.numeric, "string")[F.col("id")].alias("feature"),
-    )
-    return features.join(F.broadcast(tested), "position", "left").drop("position")
+    return _per_numeric_feature(tested)
+
+
+def _per_numeric_feature(by_position: DataFrame) -> DataFrame:
+    """Name the rows of a per-feature aggregate, adding null rows for features that have none."""
+    names = ({"position": place, "feature": name} for place, name in enumerate(DEAL_ROLES.numeric))
+    features = small_frame(by_position.sparkSession, names, "position int, feature string")
+    return features.join(F.broadcast(by_position), "position", "left").drop("position")
 
 
 def _share(condition: Column) -> Column:

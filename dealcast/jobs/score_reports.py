@@ -158,12 +158,9 @@ def prediction_preview(spark: SparkSession, source_dir: str) -> DataFrame:
         "preview_no",
     )
     predictions = decision(F.col("score"), F.col("threshold"))
-    return (
-        _at_saved_thresholds(spark, source_dir, first)
-        .withColumns(predictions)
-        .select(
-            "deal_id", "amount", TARGET, *predictions, "score", *MODEL_KEYS, "preview_no", "score_id"
-        )
+    decided = _at_saved_thresholds(spark, source_dir, first).withColumns(predictions)
+    return decided.select(
+        "deal_id", "amount", TARGET, *predictions, "score", *MODEL_KEYS, "preview_no", "score_id"
     )
 
 

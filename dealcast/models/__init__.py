@@ -11,7 +11,16 @@ from dealcast.models.knn import NearestNeighbours
 from dealcast.models.logistic import Logistic
 from dealcast.models.mllib import DecisionTree, GaussianNaiveBayes, GradientBoosting, RandomForest
 
-__all__ = ["FITTERS", "Classifier", "Design", "Fitter", "WinModel", "fitters_of", "prepare_design"]
+__all__ = [
+    "FITTERS",
+    "Classifier",
+    "Design",
+    "Fitter",
+    "WinModel",
+    "fit_model",
+    "fitters_of",
+    "prepare_design",
+]
 
 Fitter = Callable[[Design], Classifier]
 
@@ -25,6 +34,11 @@ FITTERS: dict[str, Fitter] = {
 }
 
 
+def fit_model(design: Design, fit: Fitter) -> WinModel:
+    """Fit a classifier and bind it to the design's encoding."""
+    return WinModel(design.encoding, fit(design))
+
+
 def fitters_of(*names: str) -> dict[str, Fitter]:
     """A selection of the standard models, by name."""
     return {name: FITTERS[name] for name in names}

@@ -8,11 +8,12 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealcast.models.design import VECTOR
 from dealcast.models.encoding import Encoding
 from dealcast.plans.uploads import require_features
 from dealcast.sources import files
 
+VECTOR = "_vector"
+
 
 class Classifier(ABC):
     """A fitted classifier over encoded rows. Subclasses are found by name when loading."""

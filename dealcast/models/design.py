@@ -1,45 +1,36 @@
-"""The encoded fitting rows, prepared once and shared by every classifier that learns from them."""
+"""Fitting rows with their encoding, fitted once for all the classifiers that learn from them."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.errors import FittingError
 from dealcast.models.encoding import Encoding, fit_encoding
 from dealcast.plans.uploads import require_features
 from dealcast.schema import DEAL_ROLES, TARGET, FeatureRoles
-from dealcast.session import concurrently
 from dealcast.sources.scratch import shared_folder
 
-VECTOR = "_vector"
-KEY = "_key"
-
 # Iterative fits start hundreds of stages, so a task should be worth its overhead yet fit memory.
-MIN_PARTITION_ROWS = 3_000
+MIN_PARTITION_ROWS = 6_000
 MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Design:
-    """Cached rows of ``_key``, ``target`` and ``_vector``. Leaving a ``with`` block frees them."""
+    """Labelled rows, the ``keys`` that identify them and their encoding."""
 
-    encoding: Encoding
     rows: DataFrame
+    keys: tuple[str, ...]
+    encoding: Encoding
     n_won: int
     n_lost: int
 
-    def __enter__(self) -> Design:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.rows.unpersist()
-
     @property
     def n_rows(self) -> int:
         return self.n_won + self.n_lost
@@ -48,16 +39,39 @@ class Design:
     def width(self) -> int:
         return len(self.encoding.terms)
 
-    def for_mllib(self, vector: Column | None = None) -> DataFrame:
-        """``features``, ``label`` and a ``weight`` that gives both classes the same total."""
+    @property
+    def min_partitions(self) -> int:
+        return math.ceil(self.n_rows / MAX_PARTITION_ROWS)
+
+    def laid_out(self, cores: int | None = None) -> Design:
+        """The rows spread evenly by their keys, for a fit that passes over them many times.
+
+        Seeded sampling then draws the same rows however the input was stored, and again when a
+        lost partition is recomputed.
+        """
+        cores = cores or self.rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(self.n_rows / MIN_PARTITION_ROWS))
+        spread = self.rows.repartition(max(worthwhile, self.min_partitions), *self.keys)
+        return replace(self, rows=spread.sortWithinPartitions(*self.keys))
+
+    def for_mllib(self, with_ones: bool = False) -> DataFrame:
+        """``features``, ``label`` and a ``weight`` that gives both classes the same total.
+
+        ``with_ones`` appends a constant 1 to the features.
+        """
         if not (self.n_won and self.n_lost):
             raise FittingError(
                 f"The fitting rows need both classes but hold {self.n_won} won "
                 f"and {self.n_lost} lost deals"
             )
+        # MLlib cuts the lineage of a long fit only if the context knows a checkpoint folder.
+        shared_folder(self.rows.sparkSession)
+        vector = self.encoding.vector()
+        if with_ones:
+            vector = F.concat(vector, F.array(F.lit(1.0)))
         class_size = F.when(F.col(TARGET) == 1, self.n_won).otherwise(self.n_lost)
         return self.rows.select(
-            array_to_vector(F.col(VECTOR) if vector is None else vector).alias("features"),
+            array_to_vector(vector).alias("features"),
             F.col(TARGET).cast("double").alias("label"),
             (F.lit(self.n_rows / 2) / class_size).alias("weight"),
         )
@@ -66,31 +80,12 @@ class Design:
 def prepare_design(
     rows: DataFrame, keys: Sequence[str], roles: FeatureRoles = DEAL_ROLES
 ) -> Design:
-    """Fit the encoding on labelled rows and encode them. ``keys`` identify a row.
-
-    The rows are laid out by their keys. Seeded sampling then draws the same rows however the input
-    was stored, and again when a lost partition is recomputed.
-    """
-    spark = rows.sparkSession
+    """Check labelled rows and fit the encoding on them."""
     require_features(rows, roles)
-    shared_folder(spark)
-    class_sizes = rows.agg(F.count_if(F.col(TARGET) == 1), F.count_if(F.col(TARGET) == 0))
-    encoding, (n_won, n_lost) = concurrently(
-        spark, lambda: fit_encoding(rows, roles), class_sizes.first
-    )
-    n_rows = n_won + n_lost
-    if n_rows == 0:
+    n_won, n_lost = rows.agg(F.count_if(F.col(TARGET) == 1), F.count_if(F.col(TARGET) == 0)).first()
+    if n_won + n_lost == 0:
         raise FittingError("There are no fitting rows")
+    encoding = fit_encoding(rows, roles, n_won + n_lost)
     if not encoding.terms:
         raise FittingError("No feature has a value among the fitting rows")
-
-    n_partitions = max(
-        min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PARTITION_ROWS)),
-        math.ceil(n_rows / MAX_PARTITION_ROWS),
-    )
-    encoded = (
-        rows.repartition(n_partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .select(F.struct(*keys).alias(KEY), TARGET, encoding.vector().alias(VECTOR))
-    )
-    return Design(encoding, encoded.persist(), n_won, n_lost)
+    return Design(rows, tuple(keys), encoding, n_won, n_lost)

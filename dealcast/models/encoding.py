@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from dealcast.errors import FittingError
 from dealcast.functions.literals import array_literal
-from dealcast.operators.columns import quoted
-from dealcast.operators.statistics import (
-    NumericSummary,
-    exact_medians,
-    stack_categories,
-    summarize_numbers,
-)
+from dealcast.functions.scalars import finite
+from dealcast.operators.columns import as_doubles, quoted
+from dealcast.operators.statistics import NumericSummary, stack_categories, summarize_numbers
 from dealcast.schema import FeatureRoles
 from dealcast.session import concurrently
 from dealcast.sources import files
@@ -40,11 +36,6 @@ class NumericScaling:
     mean_value: float
     scale_value: float
 
-    def sql(self) -> str:
-        value = f"CAST({quoted(self.feature)} AS double)"
-        filled = f"IF(abs({value}) < double('inf'), {value}, {self.fill_value!r}D)"
-        return f"({filled} - {self.mean_value!r}D) / {self.scale_value!r}D"
-
 
 @dataclass(frozen=True)
 class CategoryLevels:
@@ -85,8 +76,20 @@ class Encoding:
 
     def vector(self) -> Column:
         """The encoded row as an array of doubles: numbers first, then categories."""
-        numbers = F.expr(f"array({', '.join(one.sql() for one in self.numeric)})")
-        return F.concat(numbers.cast("array<double>"), *(one.one_hot() for one in self.categorical))
+        return F.concat(self._scaled_numbers(), *(one.one_hot() for one in self.categorical))
+
+    def _scaled_numbers(self) -> Column:
+        """A loop over an array. One formula per feature would be too much code for the JIT."""
+        constants = array_literal(
+            map(asdict, self.numeric),
+            "struct<fill_value double, mean_value double, scale_value double>",
+        )
+
+        def scale(value: Column, own: Column) -> Column:
+            filled = F.coalesce(finite(value), own["fill_value"])
+            return (filled - own["mean_value"]) / own["scale_value"]
+
+        return F.zip_with(as_doubles([one.feature for one in self.numeric]), constants, scale)
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
@@ -101,20 +104,19 @@ class Encoding:
         )
 
 
-def fit_encoding(rows: DataFrame, roles: FeatureRoles) -> Encoding:
-    """Fit the encoding on these rows alone, in scans that shuffle only aggregates."""
+def fit_encoding(rows: DataFrame, roles: FeatureRoles, n_rows: int) -> Encoding:
+    """Fit the encoding on these ``n_rows`` rows alone, in scans that shuffle only aggregates."""
     numeric, categorical = concurrently(
         rows.sparkSession,
-        lambda: fit_scalings(rows, roles.numeric),
+        lambda: fit_scalings(rows, roles.numeric, n_rows),
         lambda: fit_levels(rows, roles.categorical),
     )
     return Encoding(roles, numeric, categorical)
 
 
-def fit_scalings(rows: DataFrame, features: Sequence[str]) -> list[NumericScaling]:
-    summaries = summarize_numbers(rows, features)
-    medians = exact_medians(rows, summaries)
-    return [_scaling(name, summary, medians[name]) for name, summary in summaries.items()]
+def fit_scalings(rows: DataFrame, features: Sequence[str], n_rows: int) -> list[NumericScaling]:
+    summaries = summarize_numbers(rows, features, n_rows)
+    return [_scaling(name, summary) for name, summary in summaries.items()]
 
 
 def fit_levels(rows: DataFrame, features: Sequence[str]) -> list[CategoryLevels]:
@@ -134,8 +136,9 @@ def fit_levels(rows: DataFrame, features: Sequence[str]) -> list[CategoryLevels]
     ]
 
 
-def _scaling(feature: str, summary: NumericSummary, median: float) -> NumericScaling:
+def _scaling(feature: str, summary: NumericSummary) -> NumericScaling:
     """The filled column is a mixture of the present values and the median, so it needs no scan."""
+    median = summary.median
     if summary.lowest == summary.highest:
         return NumericScaling(feature, summary.n_missing, median, median, 1.0)
     filled = summary.n_missing / (summary.n_missing + summary.count)

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.models.base import WinModel
 from dealcast.models.design import Design
 from dealcast.models.encoding import Encoding
 from dealcast.models.logistic import Logistic
@@ -47,7 +48,8 @@ def tree_rules(tree: DecisionTree, design: Design) -> DataFrame:
     """
     nodes = list(_nodes(_NODE_LINE.finditer(tree.model.toDebugString), "T"))
     leaves = [node.path for node in nodes if node.column is None]
-    per_leaf = tree.score(design.rows).groupBy("leaf_id").agg(F.count("*"), F.sum(TARGET)).collect()
+    scored = WinModel(design.encoding, tree).score(design.rows, TARGET)
+    per_leaf = scored.groupBy("leaf_id").agg(F.count("*"), F.sum(TARGET)).collect()
     terms = design.encoding.terms
 
     def describe(node: _Node) -> dict:

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.models.base import Classifier
-from dealcast.models.design import KEY, VECTOR, Design
+from dealcast.models.base import VECTOR, Classifier
+from dealcast.models.design import Design
 from dealcast.operators.neighbours import Layout, NeighbourIndex
 from dealcast.schema import PROBABILITY, TARGET
 from dealcast.sources.scratch import materialize
@@ -26,7 +26,11 @@ class NearestNeighbours(Classifier):
     def fit(
         cls, design: Design, k: int = N_NEIGHBOURS, layout: Layout = Layout()
     ) -> NearestNeighbours:
-        points = design.rows.withColumnsRenamed({KEY: "key", TARGET: "label", VECTOR: "vector"})
+        points = design.rows.select(
+            F.struct(*design.keys).alias("key"),
+            F.col(TARGET).alias("label"),
+            design.encoding.vector().alias("vector"),
+        )
         return cls(NeighbourIndex.build(points, design.n_rows, design.width, k, layout))
 
     def score(self, encoded: DataFrame) -> DataFrame:

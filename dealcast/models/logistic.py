@@ -10,20 +10,25 @@ International Journal of Epidemiology 42(1), 2013). L-BFGS remains for what Newt
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from functools import partial
+from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.models.base import Classifier
-from dealcast.models.design import VECTOR, Design
+from dealcast.functions.literals import array_literal
+from dealcast.models.base import VECTOR, Classifier
+from dealcast.models.design import Design
 from dealcast.operators.columns import with_computed_once
 from dealcast.schema import PROBABILITY
+from dealcast.session import cached, map_concurrently
 from dealcast.sources import files
 
 STRENGTH = 0.1
@@ -40,6 +45,13 @@ PRIOR_SCALE = 1e-4
 logger = logging.getLogger(__name__)
 
 
+class Variant(NamedTuple):
+    """A strength, and features that take no part and so get zero coefficients."""
+
+    strength: float = STRENGTH
+    without: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Logistic(Classifier):
     intercept: float
@@ -48,34 +60,20 @@ class Logistic(Classifier):
     converged: bool
 
     @classmethod
-    def fit(
-        cls, design: Design, strength: float = STRENGTH, without: Sequence[str] = ()
-    ) -> Logistic:
-        """Fit on the design. The features in ``without`` take no part and get zero coefficients."""
-        used = [i for i, name in enumerate(design.encoding.term_features) if name not in without]
-        vector = F.col(VECTOR)
-        if without:
-            vector = F.expr(f"array({', '.join(f'{VECTOR}[{i}]' for i in used)})")
-
-        model = None
-        if len(used) <= MAX_NEWTON_COLUMNS:
-            model = _fit_by_newton(design, vector, len(used), strength)
-        if model is None or not model.converged:
-            model = _fit_by_lbfgs(design, vector, strength)
-        logger.log(
-            logging.INFO if model.converged else logging.WARNING,
-            "Logistic regression used %d iterations; converged: %s",
-            model.iterations,
-            model.converged,
-        )
-        coefficients = np.zeros(design.width)
-        coefficients[used] = model.coefficients
-        return replace(model, coefficients=coefficients.tolist())
+    def fit(cls, design: Design, strength: float = STRENGTH) -> Logistic:
+        return cls.fit_variants(design, [Variant(strength)])[0]
+
+    @classmethod
+    def fit_variants(cls, design: Design, variants: Sequence[Variant]) -> list[Logistic]:
+        """Fit several models side by side on one cached copy of the encoded rows."""
+        with cached(design.laid_out().for_mllib(with_ones=True)) as rows:
+            return map_concurrently(rows.sparkSession, partial(_fit, design, rows), variants)
 
     def probability(self) -> Column:
         """The probability of winning, as plain arithmetic on ``_vector``."""
-        terms = [f"{VECTOR}[{i}] * {weight!r}D" for i, weight in enumerate(self.coefficients)]
-        return F.expr(f"1 / (1 + exp(-{_balanced_sum([f'({self.intercept!r}D)', *terms])}))")
+        terms = F.zip_with(VECTOR, array_literal(self.coefficients, "double"), lambda a, b: a * b)
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        return 1 / (1 + F.exp(-log_odds))
 
     def score(self, encoded: DataFrame) -> DataFrame:
         return with_computed_once(encoded, {PROBABILITY: self.probability()})
@@ -88,13 +86,33 @@ class Logistic(Classifier):
         return cls(**files.read_json(spark, f"{path}/coefficients.json"))
 
 
-def _fit_by_newton(design: Design, vector: Column, width: int, strength: float) -> Logistic:
-    """The intercept is a last column of ones, which no prior row touches."""
+def _fit(design: Design, rows: DataFrame, variant: Variant) -> Logistic:
+    if variant.without:
+        mask = [float(name not in variant.without) for name in design.encoding.term_features]
+        masking = ElementwiseProduct(scalingVec=[*mask, 1.0], inputCol="all", outputCol="features")
+        rows = masking.transform(rows.withColumnRenamed("features", "all")).select(*rows.columns)
+
+    model = None
+    if design.width <= MAX_NEWTON_COLUMNS:
+        model = _fit_by_newton(rows, design.width, variant.strength)
+    if model is None or not model.converged:
+        model = _fit_by_lbfgs(rows, design.n_rows, variant.strength)
+    logger.log(
+        logging.INFO if model.converged else logging.WARNING,
+        "Logistic regression used %d iterations; converged: %s",
+        model.iterations,
+        model.converged,
+    )
+    return model
+
+
+def _fit_by_newton(rows: DataFrame, width: int, strength: float) -> Logistic:
+    """The intercept is the coefficient of the column of ones, which no prior row touches."""
     one_entry = F.transform(
         F.sequence(F.lit(0), F.lit(width)),
         lambda place: F.when(place == F.col("id"), PRIOR_SCALE).otherwise(0.0),
     )
-    prior_rows = design.rows.sparkSession.range(0, width, 1, 1).select(
+    prior_rows = rows.sparkSession.range(0, width, 1, 1).select(
         array_to_vector(one_entry), F.lit(0.5), F.lit(4 / (strength * PRIOR_SCALE**2))
     )
     fitted = GeneralizedLinearRegression(
@@ -103,29 +121,22 @@ def _fit_by_newton(design: Design, vector: Column, width: int, strength: float)
         weightCol="weight",
         maxIter=MAX_NEWTON_STEPS,
         tol=NEWTON_TOLERANCE,
-    ).fit(design.for_mllib(F.concat(vector, F.array(F.lit(1.0)))).union(prior_rows))
+    ).fit(rows.union(prior_rows))
     solution = fitted.coefficients.toArray().tolist()
     steps = fitted.summary.numIterations
-    converged = steps < MAX_NEWTON_STEPS and bool(np.isfinite(solution).all())
+    converged = steps < MAX_NEWTON_STEPS and all(map(math.isfinite, solution))
     return Logistic(solution[-1], solution[:-1], steps, converged)
 
 
-def _fit_by_lbfgs(design: Design, vector: Column, strength: float) -> Logistic:
+def _fit_by_lbfgs(rows: DataFrame, n_rows: int, strength: float) -> Logistic:
+    """This solver has its own intercept and leaves the column of ones at zero."""
     fitted = LogisticRegression(
-        regParam=1 / (strength * design.n_rows),
+        regParam=1 / (strength * n_rows),
         standardization=False,
         weightCol="weight",
         maxIter=MAX_ITERATIONS,
         tol=1e-13,
-    ).fit(design.for_mllib(vector))
+    ).fit(rows)
     steps = fitted.summary.totalIterations
-    coefficients = fitted.coefficients.toArray().tolist()
+    coefficients = fitted.coefficients.toArray().tolist()[:-1]
     return Logistic(fitted.intercept, coefficients, steps, steps < MAX_ITERATIONS)
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """SQL for the sum of the terms, nested evenly so that a wide model parses as a shallow tree."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"

@@ -11,6 +11,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -29,13 +30,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.errors import FittingError
-from dealcast.models.base import Classifier
-from dealcast.models.design import VECTOR, Design
+from dealcast.models.base import VECTOR, Classifier
+from dealcast.models.design import Design
 from dealcast.schema import PROBABILITY, SEED
+from dealcast.session import cached, map_concurrently
+from dealcast.sources import files
 
 # Gains below this are floating-point noise in a node that is already pure.
 MIN_GAIN = 1e-12
 
+MIN_GROVE_TREES = 60
+
 # The settings of the three tree models. A ``fit`` call can override any of them.
 TREE_SETTINGS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 128}
 FOREST_SETTINGS = {
@@ -43,7 +48,7 @@ FOREST_SETTINGS = {
     "maxDepth": 8,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "sqrt",
-    "maxMemoryInMB": 16,
+    "maxMemoryInMB": 8,
 }
 BOOSTING_SETTINGS = {
     "maxIter": 200,
@@ -105,28 +110,60 @@ class DecisionTree(MllibClassifier):
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
         tree = DecisionTreeRegressor(leafCol="leaf", **{**_BALANCED, **TREE_SETTINGS, **settings})
-        return cls(tree.fit(design.for_mllib()))
+        return cls(tree.fit(design.laid_out().for_mllib()))
 
     def outputs(self) -> dict[str, Column]:
-        return {"leaf_id": F.col("leaf").cast("int"), PROBABILITY: _predicted_share()}
+        return {"leaf_id": F.col("leaf").cast("int"), PROBABILITY: _as_share(F.col("prediction"))}
 
 
 class RandomForest(MllibClassifier):
-    """The mean of class-balanced trees on bootstrap samples."""
+    """The mean of class-balanced trees on bootstrap samples.
 
-    model_class = RandomForestRegressionModel
+    Every partition fills its own histograms for every node, which for small partitions costs more
+    than the rows do. Cores that the rows do not need therefore grow separate *groves* of trees.
+    """
 
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
-        forest = RandomForestRegressor(**{**_BALANCED, **FOREST_SETTINGS, **settings})
-        return cls(forest.fit(design.for_mllib()))
+        settings = {**_BALANCED, **FOREST_SETTINGS, **settings}
+        n_trees, seed = settings.pop("numTrees"), settings.pop("seed")
+        spark = design.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        n_groves = max(1, min(cores // design.min_partitions, n_trees // MIN_GROVE_TREES))
+        rows = design.laid_out(cores // n_groves).for_mllib()
+
+        def grow(grove: int) -> RandomForestRegressionModel:
+            size = len(range(grove, n_trees, n_groves))
+            return RandomForestRegressor(
+                numTrees=size, seed=seed + grove * 2**32, predictionCol=f"grove_{grove}", **settings
+            ).fit(rows)
+
+        with cached(rows):
+            return cls(PipelineModel(map_concurrently(spark, grow, range(n_groves))))
 
     def importances(self) -> list[float]:
         """Each encoded column's share of the impurity decrease."""
-        return self.model.featureImportances.toArray().tolist()
+        shares = [grove.featureImportances.toArray() for grove in self.model.stages]
+        return np.average(shares, axis=0, weights=self._grove_sizes()).tolist()
 
     def outputs(self) -> dict[str, Column]:
-        return {PROBABILITY: _predicted_share()}
+        sizes = self._grove_sizes()
+        votes = sum(F.col(f"grove_{grove}") * size for grove, size in enumerate(sizes))
+        return {PROBABILITY: _as_share(votes / sum(sizes))}
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        writers = {f"{path}/{i}": grove.write() for i, grove in enumerate(self.model.stages)}
+        map_concurrently(spark, lambda folder: writers[folder].overwrite().save(folder), writers)
+        files.write_json(spark, f"{path}/groves.json", len(writers))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        folders = [f"{path}/{i}" for i in range(files.read_json(spark, f"{path}/groves.json"))]
+        groves = map_concurrently(spark, RandomForestRegressionModel.load, folders)
+        return cls(PipelineModel(groves))
+
+    def _grove_sizes(self) -> list[int]:
+        return [grove.getNumTrees for grove in self.model.stages]
 
 
 class GradientBoosting(MllibClassifier):
@@ -137,7 +174,7 @@ class GradientBoosting(MllibClassifier):
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
         boosting = GBTClassifier(**{"seed": SEED, **BOOSTING_SETTINGS, **settings})
-        return cls(boosting.fit(design.for_mllib()))
+        return cls(boosting.fit(design.laid_out().for_mllib()))
 
     def outputs(self) -> dict[str, Column]:
         return {PROBABILITY: _positive_probability()}
@@ -150,15 +187,15 @@ class CustomClassifier(MllibClassifier):
 
     @classmethod
     def fit(cls, design: Design, estimator: Estimator) -> Self:
-        return cls(Pipeline(stages=[estimator.copy()]).fit(design.for_mllib()))
+        return cls(Pipeline(stages=[estimator.copy()]).fit(design.laid_out().for_mllib()))
 
     def outputs(self) -> dict[str, Column]:
         return {PROBABILITY: _positive_probability()}
 
 
-def _predicted_share() -> Column:
-    """A regression's mean label, which arithmetic can leave a hair outside 0 to 1."""
-    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction"))
+def _as_share(mean_label: Column) -> Column:
+    """Arithmetic can leave a regression's mean label a hair outside 0 to 1."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), mean_label))
 
 
 def _positive_probability() -> Column:

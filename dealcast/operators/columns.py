@@ -13,6 +13,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_doubles(columns: Sequence[str]) -> Column:
+    """The named columns as one array of doubles."""
+    values = ", ".join(f"CAST({quoted(name)} AS double)" for name in columns)
+    return F.expr(f"CAST(array({values}) AS array<double>)")
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that later filters use their values rather than their formulas.
 

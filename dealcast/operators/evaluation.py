@@ -141,8 +141,8 @@ def decile_calibration(scores: DataFrame, keys: Sequence[str], tie_breaker: str)
 
 
 def _class_counts(scores: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    won = F.col(TARGET)
-    return scores.groupBy(*keys).agg(F.sum(won).alias("won"), F.sum(1 - won).alias("lost"), *aggregates)
+    won, lost = F.sum(TARGET), F.sum(1 - F.col(TARGET))
+    return scores.groupBy(*keys).agg(won.alias("won"), lost.alias("lost"), *aggregates)
 
 
 def _sum_before(amount: Column, keys: Sequence[str], order: str) -> Column:

@@ -74,8 +74,10 @@ class NeighbourIndex:
         cls, points: DataFrame, n_points: int, width: int, k: int, layout: Layout = Layout()
     ) -> NeighbourIndex:
         """Index points that have a unique struct ``key``, a ``label`` and a ``vector``."""
-        # Of many equal vectors only the k with the lowest keys can ever be neighbours.
-        useful = first_rows(points, ["vector"], ["key"], k, "copy").drop("copy")
+        # Of many equal vectors only the k with the lowest keys can ever be neighbours. The hash
+        # spares the sort from comparing whole vectors.
+        hashed = points.withColumn("hash", F.xxhash64("vector"))
+        useful = first_rows(hashed, ["hash", "vector"], ["key"], k, "copy").drop("hash", "copy")
         if n_points <= layout.block_points:
             stored = materialize(useful.withColumn("cell", F.lit(0)))
             return cls(stored, k, np.zeros((1, width)), np.zeros(1), np.array([n_points]), layout)
@@ -191,7 +193,7 @@ def _cluster(points: DataFrame, n_points: int, layout: Layout) -> np.ndarray:
     """Cell centres from a sample. They affect how much a search can skip, not what it finds."""
     n_cells = min(max(math.ceil(n_points / layout.cell_points), 2), MAX_CELLS)
     share = min(1.0, n_cells * SAMPLES_PER_CELL / n_points)
-    sample = materialize(points.select("vector").sample(fraction=share, seed=SEED))
+    sample = materialize(points.sample(fraction=share, seed=SEED).select("vector"))
     clustering = KMeans(k=n_cells, initMode="random", maxIter=CLUSTERING_STEPS, seed=SEED)
     model = clustering.fit(sample.select(array_to_vector(F.col("vector")).alias("features")))
     return np.array(model.clusterCenters())

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -165,15 +165,21 @@ class Slices:
 
 
 def plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    n_rows: int | None = None,
+    largest_group: int | None = None,
 ) -> Slices:
     """Find the hot groups of ``rows`` and where to cut them along the ascending ``order``.
 
-    This reads the key and sort columns up to twice, so the rows should come from storage.
-    ``n_rows`` saves one of these passes; an upper bound will do.
+    This counts the rows and then samples them, so they should come from storage. Upper bounds on
+    the table or on its largest group, where the caller has them, save these passes.
     """
     spark = rows.sparkSession
     uncut = Slices(rows, tuple(keys), tuple(order))
+    if largest_group is not None and largest_group <= _slice_rows(spark, largest_group):
+        return uncut
     n_rows = rows.count() if n_rows is None else n_rows
     size = _slice_rows(spark, n_rows)
     if n_rows <= size:
@@ -194,7 +200,7 @@ def plan_slices(
     if fixed.num_rows == 0:
         return uncut
     most_cuts = pc.max(pc.list_value_length(fixed[_CUTS])).as_py()
-    return Slices(rows, uncut.keys, uncut.order, spark.createDataFrame(fixed, cuts.schema), most_cuts)
+    return replace(uncut, cuts=spark.createDataFrame(fixed, cuts.schema), most_cuts=most_cuts)
 
 
 def without_slices(rows: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def split_chronologically(
         _precedes(rows, order, firsts[index]) if index in firsts else F.lit(True)
         for index in (n_train, n_refit)
     )
-    return Split(rows, tuple(order), n_train, n_refit - n_train, n_rows - n_refit, in_train, in_refit)
+    n_validation, n_test = n_refit - n_train, n_rows - n_refit
+    return Split(rows, tuple(order), n_train, n_validation, n_test, in_train, in_refit)
 
 
 def number_chronologically(

@@ -7,27 +7,33 @@ task aggregates before anything is shuffled.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.literals import array_literal
 from dealcast.functions.scalars import finite
-from dealcast.operators.columns import quoted
+from dealcast.operators.columns import as_doubles, quoted
 from dealcast.operators.slices import plan_slices
+from dealcast.schema import SEED
+from dealcast.session import cached
 
-# The sketch misplaces a quantile by at most one row in this many.
+# A sketch misplaces a quantile by at most one row in this many.
 SKETCH_ACCURACY = 2_000
 
-# Quantiles this far to either side of the middle enclose the median despite the sketch's error.
-BRACKET_MARGIN = 4 / SKETCH_ACCURACY
+# A median is bracketed by sample quantiles this many standard errors to either side of it.
+BRACKET_ERRORS = 5
+MIN_SAMPLE_ROWS = 2_000
+_MARGINS = [2.0**-power for power in range(10, 1, -1)]
 
 
 @dataclass(frozen=True)
 class NumericSummary:
-    """One column's finite values. The exact median lies within ``bracket``."""
+    """Exact statistics of one column's finite values. The variance is the population's."""
 
     n_missing: int
     count: int
@@ -35,14 +41,20 @@ class NumericSummary:
     variance: float
     lowest: float
     highest: float
-    approx_median: float
-    bracket: tuple[float, float]
+    median: float
+
+
+class _Bracket(NamedTuple):
+    """A range that should hold a column's median, and a guess at that median."""
+
+    low: float = -sys.float_info.max
+    guess: float = 0.0
+    high: float = sys.float_info.max
 
 
 def stack_numbers(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     """A row per column, with its ``position`` in ``columns`` and its finite or null ``value``."""
-    values = ", ".join(f"CAST({quoted(name)} AS double)" for name in columns)
-    stacked = rows.selectExpr(*carried, f"posexplode(array({values})) AS (position, value)")
+    stacked = rows.select(*carried, F.posexplode(as_doubles(columns)).alias("position", "value"))
     return stacked.withColumn("value", finite(F.col("value")))
 
 
@@ -52,57 +64,39 @@ def stack_categories(rows: DataFrame, columns: Sequence[str], *carried: str) ->
     return rows.selectExpr(*carried, *as_text).unpivot(list(carried), None, "feature", "category")
 
 
-def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> dict[str, NumericSummary]:
-    """Summarise, in one pass, each column that has a finite value."""
-    if not columns:
-        return {}
-    quantiles = [0.5 - BRACKET_MARGIN, 0.5, 0.5 + BRACKET_MARGIN]
-    summaries = (
+def sketch_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's ``n_values``, ``n_missing`` and ``approx_median``, by position, in one pass."""
+    return (
         stack_numbers(rows, columns)
         .groupBy("position")
         .agg(
-            F.count("*") - F.count("value"),
-            *(statistic("value") for statistic in (F.count, F.avg, F.var_pop, F.min, F.max)),
-            F.percentile_approx("value", quantiles, SKETCH_ACCURACY).alias("quantiles"),
+            F.count("value").alias("n_values"),
+            (F.count("*") - F.count("value")).alias("n_missing"),
+            F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("approx_median"),
         )
-        .where(F.col("quantiles").isNotNull())
     )
-    return {
-        columns[position]: NumericSummary(*moments, middle, (low, high))
-        for position, *moments, (low, middle, high) in sorted(summaries.collect())
-    }
 
 
-def exact_medians(rows: DataFrame, summaries: Mapping[str, NumericSummary]) -> dict[str, float]:
-    """The exact median of each summarised column; for an even count, the mean of the middle two.
+def summarize_numbers(
+    rows: DataFrame, columns: Sequence[str], n_rows: int
+) -> dict[str, NumericSummary]:
+    """Summarise each column that has a finite value, in two passes.
 
-    Spark's ``median`` keeps all distinct values of a column in one task. Here values are clamped
-    to the sketch's bracket, which moves no middle value and leaves few distinct ones to rank.
+    Spark's ``median`` keeps all distinct values of a column in one task. Here a sample brackets the
+    median, and only the values inside the bracket are ranked; the others are just counted (Floyd
+    and Rivest, Communications of the ACM 18(3), 1975). The counts show if a bracket has missed,
+    and that column is then ranked whole, so the result is always exact.
     """
-    medians = {name: summary.approx_median for name, summary in summaries.items()}
-    unsettled = [name for name, summary in summaries.items() if len(set(summary.bracket)) > 1]
-    if not unsettled:
-        return medians
-
-    lows, highs = zip(*(summaries[name].bracket for name in unsettled))
-    low, high = (array_literal(ends, "double")[F.col("position")] for ends in (lows, highs))
-    counts = (
-        stack_numbers(rows, unsettled)
-        .where(F.col("value").isNotNull())
-        .groupBy("position", F.greatest(low, F.least(high, "value")).alias("value"))
-        .count()
-    )
-    bracket_share = 2 * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY)
-    at_most = sum(math.ceil(summaries[name].count * bracket_share) + 2 for name in unsettled)
-    size, below, total = F.col("count"), F.col("below"), F.col("total")
-    middle = (
-        plan_slices(counts, ["position"], ["value"], at_most)
-        .running_totals(counts, before={"below": size}, overall={"total": size})
-        .where((2 * below <= total) & (2 * (below + size) >= total))
-        .groupBy("position")
-        .agg(F.avg("value"))
-    )
-    return medians | {unsettled[position]: median for position, median in middle.collect()}
+    if not (columns and n_rows):
+        return {}
+    brackets = _sample_brackets(rows, columns, n_rows)
+    summaries = _summarize_within(rows, brackets, n_rows)
+    missed = {
+        name: _Bracket(guess=summary.mean)
+        for name, summary in summaries.items()
+        if not math.isfinite(summary.median)
+    }
+    return summaries | _summarize_within(rows, missed, n_rows) if missed else summaries
 
 
 def category_levels(counts: DataFrame) -> DataFrame:
@@ -131,3 +125,73 @@ def category_levels(counts: DataFrame) -> DataFrame:
         is_fill.alias("is_fill"),
         (size + F.when(is_fill, F.col("n_null")).otherwise(0)).alias("n_filled"),
     )
+
+
+def _sample_brackets(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict[str, _Bracket]:
+    """The fewer values a column has in the sample, the wider the margin that it takes."""
+    share = min(1.0, max(MIN_SAMPLE_ROWS, 3 * n_rows ** (2 / 3)) / n_rows)
+    places = [0.5 + side * margin for margin in _MARGINS for side in (-1, 0, 1)]
+    sketches = (
+        stack_numbers(rows.sample(fraction=share, seed=SEED), columns)
+        .groupBy("position")
+        .agg(
+            F.count("value"),
+            F.expr(f"percentile_approx(value, array{tuple(places)}, {SKETCH_ACCURACY})"),
+        )
+    )
+    brackets = dict.fromkeys(columns, _Bracket())
+    for position, size, quantiles in sketches.collect():
+        if size:
+            needed = BRACKET_ERRORS * 0.5 / math.sqrt(size) + 1 / SKETCH_ACCURACY
+            at = dict(zip(places, quantiles))
+            wide_enough = (
+                _Bracket(at[0.5 - margin], at[0.5], at[0.5 + margin])
+                for margin in _MARGINS
+                if margin >= needed
+            )
+            brackets[columns[position]] = next(wide_enough, _Bracket(guess=at[0.5]))
+    return brackets
+
+
+def _summarize_within(
+    rows: DataFrame, brackets: Mapping[str, _Bracket], n_rows: int
+) -> dict[str, NumericSummary]:
+    """Values outside a bracket rank as infinite, so a median that lies there is not finite."""
+    columns, value = list(brackets), F.col("value")
+    low, guess, high = (
+        array_literal(ends, "double")[F.col("position")] for ends in zip(*brackets.values())
+    )
+    rank_as = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+    # Sums of offsets from about the median lose no digits when they are turned into a variance.
+    offset = value - guess
+    tallies = (
+        stack_numbers(rows, columns)
+        .groupBy("position", rank_as.alias("ranked"))
+        .agg(
+            F.count(value).alias("size"),
+            F.sum(offset).alias("offsets"),
+            F.sum(offset * offset).alias("squares"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+        )
+    )
+    size, below, total = F.col("size"), F.col("below"), F.col("total")
+    is_middle = (2 * below <= total) & (2 * (below + size) >= total)
+    mean_offset = F.sum("offsets") / F.sum(size)
+    with cached(tallies.where(size > 0)) as present:
+        summaries = (
+            plan_slices(present, ["position"], ["ranked"], largest_group=n_rows)
+            .running_totals(present, before={"below": size}, overall={"total": size})
+            .groupBy("position")
+            .agg(
+                n_rows - F.sum(size),
+                F.sum(size),
+                guess + mean_offset,
+                F.greatest(F.sum("squares") / F.sum(size) - mean_offset**2, F.lit(0.0)),
+                F.min("lowest"),
+                F.max("highest"),
+                F.avg(F.when(is_middle, F.col("ranked"))),
+            )
+            .collect()
+        )
+    return {columns[position]: NumericSummary(*fields) for position, *fields in sorted(summaries)}

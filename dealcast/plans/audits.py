@@ -29,9 +29,8 @@ def segment_rates(deals: DataFrame, accounts: DataFrame, users: DataFrame) -> Da
     totals = ("n_deals", "n_won", "won_amount")
     sums = [F.sum(name).alias(name) for name in totals]
     won = F.col(TARGET)
-    counted = deals.withColumns(
-        {"n_deals": F.lit(1), "n_won": won, "won_amount": to_cents(F.when(won == 1, F.col("amount")))}
-    )
+    won_amount = to_cents(F.when(won == 1, F.col("amount")))
+    counted = deals.withColumns({"n_deals": F.lit(1), "n_won": won, "won_amount": won_amount})
 
     def per(key: str) -> DataFrame:
         return counted.groupBy(key).agg(*sums)
@@ -73,9 +72,9 @@ def _leakage(deals: DataFrame, history: WinHistory) -> DataFrame:
     keyed = deals.where(F.col(history.key).isNotNull())
     rows = keyed.select(history.key, *DEAL_ORDER)
     events = known_outcomes(keyed, history.key, "known", "known_won")
-    counted = plan_history(rows, history.key, DEAL_ORDER, {"earlier": F.lit(1)}, events).attach(rows)
+    counts = plan_history(rows, history.key, DEAL_ORDER, {"earlier": F.lit(1)}, events)
     leaking = F.col("earlier") - F.col("known")
-    return counted.agg(
+    return counts.attach(rows).agg(
         F.lit(history.kind).alias("history_kind"),
         F.count("*").alias("n_deals"),
         F.zeroifnull(F.sum("earlier")).alias("n_pairs"),

@@ -116,9 +116,9 @@ def _all_features(rows: DataFrame, crm: CrmTables) -> DataFrame:
     n_rows, prior = size_and_win_rate(rows)
     by_source, by_owner, by_account = concurrently(
         rows.sparkSession,
-        lambda: plan_history(rows, "lead_source", ROW_ORDER, SOURCE_HISTORY.amounts(), None, n_rows),
-        lambda: plan_history(rows, "owner_id", ROW_ORDER, OWNER_HISTORY.amounts(), None, n_rows),
-        lambda: plan_history(rows, "account_id", ROW_ORDER, ACCOUNT_HISTORY.amounts(), _events(crm)),
+        lambda: SOURCE_HISTORY.plan(rows, ROW_ORDER, n_rows=n_rows),
+        lambda: OWNER_HISTORY.plan(rows, ROW_ORDER, n_rows=n_rows),
+        lambda: ACCOUNT_HISTORY.plan(rows, ROW_ORDER, events=_events(crm)),
     )
     rows = by_source.attach(rows)
     rows = by_owner.attach(rows, owner_profiles(crm.users))

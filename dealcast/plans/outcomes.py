@@ -47,6 +47,16 @@ class WinHistory:
         """What a deal adds to the history of later ones. An open deal adds nothing."""
         return {self.opps: flag(F.col(TARGET).isNotNull()), self.wins: F.col(TARGET)}
 
+    def plan(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        events: DataFrame | None = None,
+        n_rows: int | None = None,
+    ) -> History:
+        """Plan the sums of :meth:`amounts`, and of any events under the same key."""
+        return plan_history(rows, self.key, order, self.amounts(), events, n_rows)
+
     def counts(self) -> dict[str, Column]:
         """The summed amounts; null for a deal without the key, which has no such history."""
         keyed = F.col(self.key).isNotNull()
@@ -80,9 +90,7 @@ def with_win_history(
 ) -> DataFrame:
     """Add counts and win rates over the rows that were created earlier."""
     n_rows, prior = size_and_win_rate(rows)
-    counted = _attach(
-        rows, histories, lambda kept: plan_history(rows, kept.key, order, kept.amounts(), None, n_rows)
-    )
+    counted = _attach(rows, histories, lambda history: history.plan(rows, order, n_rows=n_rows))
     return with_win_rates(counted, prior, histories)
 
 

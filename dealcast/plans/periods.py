@@ -44,4 +44,5 @@ def closing_totals(deals: DataFrame, orders: DataFrame, opening: DataFrame | Non
     for more in (as_prior(order_events(orders)), opening):
         if more is not None:
             entries = entries.unionByName(more, allowMissingColumns=True)
-    return entries.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(*sums_of(entries))
+    keyed = entries.where(F.col("account_id").isNotNull())
+    return keyed.groupBy("account_id").agg(*sums_of(entries))

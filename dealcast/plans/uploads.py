@@ -47,7 +47,8 @@ def require_labels(rows: DataFrame) -> None:
 
 def refused_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that hold a bad label, with ``n_bad_target``. One is enough to refuse a file."""
-    return uploads.where(~is_labelled()).groupBy("upload_id").agg(F.count("*").alias("n_bad_target"))
+    bad_rows = uploads.where(~is_labelled())
+    return bad_rows.groupBy("upload_id").agg(F.count("*").alias("n_bad_target"))
 
 
 def upload_summaries(uploads: DataFrame, roles: FeatureRoles) -> DataFrame:

@@ -36,7 +36,7 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. With ``keys``, which must not be null, a later row replaces an earlier."""
+    """A table at ``path``. With ``keys``, which are never null, later rows replace earlier ones."""
 
     spark: SparkSession
     path: str
@@ -96,7 +96,9 @@ class StoredTable:
 
     def _live_commits(self, before: int | None) -> list[_Commit]:
         """The last whole write and everything after it."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
+        commits = self._commits()
+        if before is not None:
+            commits = [commit for commit in commits if commit.version < before]
         start = max((place for place, commit in enumerate(commits) if commit.whole), default=0)
         return commits[start:]
 

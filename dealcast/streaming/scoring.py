@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.decisions import decision
 from dealcast.functions.metrics import CONFUSION, confusion_metrics
 from dealcast.jobs.inputs import split_crm_features
-from dealcast.models import FITTERS, WinModel, prepare_design
+from dealcast.models import FITTERS, fit_model, prepare_design
 from dealcast.models.run_folder import RunFolder
 from dealcast.operators.evaluation import confusion_by
 from dealcast.plans.score_log import MODEL_KEYS, usable_scores, with_threshold
@@ -69,8 +69,8 @@ def stream_upload_scoring(
     run = RunFolder(spark, f"{folder}/run")
     if not run.manifest().document:
         split = split_crm_features(read_crm(spark, source_dir))
-        with prepare_design(split.refit, split.keys) as design:
-            run.save_model(model_name, WinModel(design.encoding, FITTERS[model_name](design)))
+        design = prepare_design(split.refit, split.keys)
+        run.save_model(model_name, fit_model(design, FITTERS[model_name]))
         run.write_manifest({"features": FEATURES, "models": [model_name]})
     return score_arriving_uploads(spark, source_dir, run.path, model_name, folder)
 
