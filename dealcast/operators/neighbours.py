@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -117,13 +117,15 @@ class NeighbourIndex:
     def save(self, path: str) -> None:
         write_table(self.points, f"{path}/points")
         geometry = {name: getattr(self, name).tolist() for name in ("centres", "radii", "sizes")}
-        files.write_json(self.points.sparkSession, f"{path}/cells.json", {"k": self.k, **geometry})
+        saved = {"k": self.k, "layout": asdict(self.layout), **geometry}
+        files.write_json(self.points.sparkSession, f"{path}/cells.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NeighbourIndex:
         saved = files.read_json(spark, f"{path}/cells.json")
         geometry = (np.array(saved[name]) for name in ("centres", "radii", "sizes"))
-        return cls(spark.read.parquet(f"{path}/points"), saved["k"], *geometry)
+        points = spark.read.parquet(f"{path}/points")
+        return cls(points, saved["k"], *geometry, Layout(**saved["layout"]))
 
     def _route(self, queries: DataFrame, n_cells: int) -> DataFrame:
         """Give each query the ``cells`` nearest to it, and an unlimited ``reach``."""

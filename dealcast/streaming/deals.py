@@ -29,7 +29,7 @@ def stream_opportunity_upserts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each deal's current version, label and number of versions in ``current_deals``."""
-    updates = read_stream(spark, source_dir, _UPDATES).dropDuplicates(["update_id"])
+    updates = read_stream(spark, source_dir, _UPDATES).dropDuplicates(["id", "update_id"])
     current = latest_versions(updates, F.count("*").alias("n_versions")).select(
         "id",
         *DEAL_ATTRIBUTES,

@@ -13,9 +13,11 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dealcast.operators.slices import SLICE_ROWS_SETTING
 from dealcast.schema import TABLES
+from dealcast.session import small_frame
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -32,6 +34,16 @@ def day(number: float) -> datetime:
     return datetime(2023, 12, 31) + timedelta(days=number)
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
+def with_text_columns(table: pa.Table, *columns: str) -> pa.Table:
+    fields = (one.with_type(pa.string()) if one.name in columns else one for one in table.schema)
+    return table.cast(pa.schema(fields))
+
+
 def write_source(folder: Path, table: str, records: Sequence[Mapping], part: int = 0) -> None:
     """Add a part file to a source table. Fields that a record leaves out are null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in TABLES[table].items()])
@@ -118,12 +130,6 @@ def file_stamps(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was really run."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}
