@@ -9,15 +9,18 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast import jobs, streaming
 from dealcast.errors import DealcastError, InputError
-from dealcast.jobs import features, scoring, training
+from dealcast.jobs import features, forecasts, scoring, training
 from dealcast.models import fitters_of
+from dealcast.models.knn import NearestNeighbours
 from dealcast.plans.features import FeatureOptions
-from dealcast.schema import MODEL_NAMES
+from dealcast.schema import KNN, MODEL_NAMES
+from dealcast.session import start_session
 from dealcast.sources.csv_folder import ExportFormat
 
 
@@ -31,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("dealcast").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"dealcast {arguments.command}")
-    spark = builder.config(map={"spark.ui.enabled": "false", **dict(arguments.conf)}).getOrCreate()
+    spark = start_session(f"dealcast {arguments.command}", dict(arguments.conf))
     try:
         arguments.run(spark, arguments).show(arguments.show, truncate=24)
     except DealcastError as error:
@@ -67,7 +69,10 @@ def _features(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = training.train_from_exports if arguments.csv else training.train_and_compare_models
     options = {"resume": arguments.resume, **_source_options(arguments)}
-    return job(spark, arguments.source, arguments.run_dir, fitters_of(*arguments.models), **options)
+    fitters = fitters_of(*arguments.models)
+    if KNN in fitters:
+        fitters[KNN] = partial(NearestNeighbours.fit, recall=arguments.knn_recall)
+    return job(spark, arguments.source, arguments.run_dir, fitters, **options)
 
 
 def _evaluate(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -82,6 +87,12 @@ def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     )
 
 
+def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return forecasts.forecast_from_run(
+        spark, arguments.source, arguments.run_dir, arguments.model, arguments.output
+    )
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = find_jobs()[arguments.job]
     folders = [name for name in inspect.signature(job).parameters if name.endswith("_dir")]
@@ -110,6 +121,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a share above 0 and up to 1")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dealcast")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -130,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("run_dir", help="folder for models, holdout, leaderboard and manifest")
     train.add_argument("--models", nargs="+", choices=MODEL_NAMES, default=MODEL_NAMES)
     train.add_argument("--resume", action="store_true", help="keep the models already finished")
+    train.add_argument(
+        "--knn-recall", type=_share, default=1.0, help="share of true neighbours that KNN must find"
+    )
 
     evaluate = command("evaluate", "rank a run's models on labelled deals", _evaluate)
     predict = command("predict", "export one saved model's predictions", _predict)
@@ -139,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         scorer.add_argument("--input", help="CSV or Parquet feature rows; default: the holdout")
         scorer.add_argument("--model", required=scorer is predict, help="the model to report on")
 
+    forecast = command("forecast", "score the open deals with a saved model", _forecast)
+    forecast.add_argument("source", help="folder of the six CRM tables")
+    forecast.add_argument("run_dir", help="folder that a training run has filled")
+    forecast.add_argument("output", help="folder for the scored deals")
+    forecast.add_argument("--model", help="the model to score with; default: the run's winner")
+
     other = command("run", "run any other job by name", _run)
     other.add_argument("job", choices=find_jobs(), metavar="job", help="see the command jobs")
     other.add_argument("source", help="folder of Parquet tables")

@@ -36,6 +36,20 @@ def build_deal_features(
     return _write_features(features, output_folder(spark, output_dir, "features"), "deal_features")
 
 
+def strict_deal_features(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the feature table without its leaks: one row per deal, win rates from known outcomes.
+
+    Models tested on this table show what to expect of them on new deals. Writes
+    ``strict_deal_features``.
+    """
+    options = FeatureOptions(earliest_lead_only=True, leak_free=True)
+    features = closed_deal_features(read_crm(spark, source_dir), options)
+    folder = output_folder(spark, output_dir, "features")
+    return _write_features(features, folder, "strict_deal_features")
+
+
 def build_features_from_exports(
     spark: SparkSession,
     data_dir: str,

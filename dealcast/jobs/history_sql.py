@@ -2,10 +2,13 @@
 
 from dealcast.jobs.features_sql import (
     CLOSED_DEALS_SQL,
+    DEAL_FEATURES_SQL,
+    EARLIEST_LEAD_SQL,
     ORDERS_SQL,
     RUNNING_CONTACTS_SQL,
     RUNNING_ORDERS_SQL,
 )
+from dealcast.plans.outcomes import OUTCOME_FEATURES
 
 PRIOR_CONTACTS_SQL = f"""
 SELECT d.id, d.account_id, d.created_date, d.target, coalesce(c.n, 0) AS prior_contact_count,
@@ -108,3 +111,10 @@ JOIN ({_known_win_rates("account", "account_id", 5)}) USING (id)
 JOIN ({_known_win_rates("owner", "owner_id", 10)}) USING (id)
 JOIN ({_known_win_rates("source", "lead_source", 10)}) USING (id)
 """
+
+STRICT_DEAL_FEATURES_SQL = f"""
+SELECT f.* REPLACE ({", ".join(f"known.{name} AS {name}" for name in OUTCOME_FEATURES)})
+FROM ({DEAL_FEATURES_SQL}) f
+JOIN ({EARLIEST_LEAD_SQL}) e ON e.id = f.id AND e.lead_id IS NOT DISTINCT FROM f.lead_id
+JOIN ({LEAK_FREE_WIN_RATES_SQL}) known ON known.id = f.id
+"""

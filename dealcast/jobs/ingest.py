@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.errors import InputError
 from dealcast.functions.scalars import outcome
 from dealcast.schema import DEAL_ATTRIBUTES, TARGET
 from dealcast.session import concurrently, small_frame
-from dealcast.sources import csv_lines
+from dealcast.sources import csv_lines, files
 from dealcast.sources.csv_lines import EXPORTS, REASON, UNPARSED
 from dealcast.sources.scratch import output_folder
 from dealcast.sources.tables import read_table, table_path, write_table
@@ -26,6 +27,8 @@ def load_crm_csv_exports(
     """
     lines = _read_lines(spark, source_dir, *EXPORTS)
     folder = output_folder(spark, output_dir, "ingest")
+    if files.same_place(spark, folder, source_dir):
+        raise InputError(f"Loading into {source_dir} itself would replace its CRM tables")
     present, n_rejected, *profiles = concurrently(
         spark,
         lambda: {name for (name,) in lines.select("file_name").distinct().collect()},

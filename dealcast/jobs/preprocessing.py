@@ -135,6 +135,31 @@ def numeric_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return _per_numeric_feature(tested)
 
 
+def category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how far each categorical feature's mix has moved between fitting and test period.
+
+    ``moved_share`` is the share of test rows that would need another value to restore the fitting
+    mix. ``top_category``, which may be null, is the value whose share changed most.
+    """
+    split = split_uploads(spark, source_dir)
+    rows = split.rows.withColumn("fitted", split.in_refit)
+    counts = (
+        stack_categories(rows, DEAL_ROLES.categorical, "fitted")
+        .groupBy("feature", "category")
+        .agg(F.count_if("fitted").alias("n_fit"), F.count_if(~F.col("fitted")).alias("n_test"))
+    )
+    n_fit, n_test = F.col("n_fit"), F.col("n_test")
+    change = F.try_divide(n_test, F.lit(split.n_test)) - F.try_divide(n_fit, F.lit(split.n_refit))
+    top = F.min(F.struct(-F.abs(change), "category", change.alias("change")))
+    return counts.groupBy("feature").agg(
+        F.count(F.when(n_fit > 0, F.col("category"))).alias("n_fit_levels"),
+        F.count(F.when(n_fit == 0, F.col("category"))).alias("n_new_levels"),
+        (F.sum(F.abs(change)) / 2).alias("moved_share"),
+        top["category"].alias("top_category"),
+        top["change"].alias("top_share_change"),
+    )
+
+
 def _per_numeric_feature(by_position: DataFrame) -> DataFrame:
     """Name the rows of a per-feature aggregate, adding null rows for features that have none."""
     names = ({"position": place, "feature": name} for place, name in enumerate(DEAL_ROLES.numeric))

@@ -80,3 +80,17 @@ SELECT feature, fit_null_share, avg((x IS NULL)::INT) AS test_null_share, fit_me
 FROM numbers LEFT JOIN fitted USING (feature)
 WHERE is_test GROUP BY feature, fit_null_share, fit_mean, spread, lowest, highest
 """
+
+CATEGORY_DRIFT_SQL = f"""
+WITH {ENCODING_TABLES_SQL}, changes AS (
+    SELECT feature, category, count(*) FILTER (NOT is_test) AS n_fit,
+           count(*) FILTER (is_test) / (SELECT count(*) FROM labelled WHERE is_test)
+               - n_fit / (SELECT nullif(count(*), 0) FROM labelled WHERE NOT is_test) AS change
+    FROM categories GROUP BY feature, category
+)
+SELECT feature, count(category) FILTER (n_fit > 0) AS n_fit_levels,
+       count(category) FILTER (n_fit = 0) AS n_new_levels, sum(abs(change)) / 2 AS moved_share,
+       first(category ORDER BY abs(change) DESC, category NULLS FIRST) AS top_category,
+       first(change ORDER BY abs(change) DESC, category NULLS FIRST) AS top_share_change
+FROM changes GROUP BY feature
+"""

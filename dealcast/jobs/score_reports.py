@@ -119,7 +119,7 @@ def training_leaderboard(
     tuned = best_thresholds(spark, source_dir).select(
         *MODEL_KEYS, F.col("threshold").alias("saved_threshold")
     )
-    scores = with_threshold(_read_scores(spark, source_dir, "test"), materialize(tuned))
+    scores = with_threshold(_read_scores(spark, source_dir, "test"), tuned)
     board = materialize(_leaderboard(scores, ranking.TRAINING_RANKING).select(*LEADERBOARD_COLUMNS))
     folder = output_folder(spark, output_dir, "leaderboard")
     _write_leaderboard(board, f"{folder}/training_leaderboard")

@@ -17,19 +17,23 @@ from dealcast.schema import DEAL_ROLES, TARGET, FeatureRoles
 from dealcast.sources.scratch import shared_folder
 
 # Iterative fits start hundreds of stages, so a task should be worth its overhead yet fit memory.
-MIN_PARTITION_ROWS = 6_000
+MIN_PARTITION_ROWS = 16_000
 MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Design:
-    """Labelled rows, the ``keys`` that identify them and their encoding."""
+    """Labelled rows, the ``keys`` that identify them and their encoding.
+
+    ``core_share`` is the part of the cluster that one fit should plan for.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     encoding: Encoding
     n_won: int
     n_lost: int
+    core_share: float = 1.0
 
     @property
     def n_rows(self) -> int:
@@ -40,8 +44,8 @@ class Design:
         return len(self.encoding.terms)
 
     @property
-    def min_partitions(self) -> int:
-        return math.ceil(self.n_rows / MAX_PARTITION_ROWS)
+    def cores(self) -> int:
+        return math.ceil(self.core_share * self.rows.sparkSession.sparkContext.defaultParallelism)
 
     def laid_out(self, cores: int | None = None) -> Design:
         """The rows spread evenly by their keys, for a fit that passes over them many times.
@@ -49,9 +53,9 @@ class Design:
         Seeded sampling then draws the same rows however the input was stored, and again when a
         lost partition is recomputed.
         """
-        cores = cores or self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_rows / MIN_PARTITION_ROWS))
-        spread = self.rows.repartition(max(worthwhile, self.min_partitions), *self.keys)
+        worthwhile = min(cores or self.cores, math.ceil(self.n_rows / MIN_PARTITION_ROWS))
+        needed = math.ceil(self.n_rows / MAX_PARTITION_ROWS)
+        spread = self.rows.repartition(max(worthwhile, needed), *self.keys)
         return replace(self, rows=spread.sortWithinPartitions(*self.keys))
 
     def for_mllib(self, with_ones: bool = False) -> DataFrame:

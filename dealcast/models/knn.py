@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from dealcast.models.base import VECTOR, Classifier
 from dealcast.models.design import Design
-from dealcast.operators.neighbours import Layout, NeighbourIndex
+from dealcast.operators.neighbours import APPROXIMATE_LAYOUT, Layout, NeighbourIndex
 from dealcast.schema import PROBABILITY, TARGET
+from dealcast.sources import files
 from dealcast.sources.scratch import materialize
 
 N_NEIGHBOURS = 31
@@ -18,20 +19,24 @@ N_NEIGHBOURS = 31
 
 @dataclass(frozen=True)
 class NearestNeighbours(Classifier):
-    """The model is its fitting rows, which stay a distributed table, saved or not."""
+    """The model is its fitting rows, which stay a distributed table, saved or not.
+
+    With a ``recall`` below 1, only about that share of a deal's voters are its true nearest rows,
+    and the search leaves most of a large table aside.
+    """
 
     index: NeighbourIndex
+    recall: float = 1.0
 
     @classmethod
-    def fit(
-        cls, design: Design, k: int = N_NEIGHBOURS, layout: Layout = Layout()
-    ) -> NearestNeighbours:
+    def fit(cls, design: Design, k: int = N_NEIGHBOURS, recall: float = 1.0) -> NearestNeighbours:
+        layout = APPROXIMATE_LAYOUT if recall < 1 else Layout()
         points = design.rows.select(
             F.struct(*design.keys).alias("key"),
             F.col(TARGET).alias("label"),
             design.encoding.vector().alias("vector"),
         )
-        return cls(NeighbourIndex.build(points, design.n_rows, design.width, k, layout))
+        return cls(NeighbourIndex.build(points, design.n_rows, design.width, k, layout), recall)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Votes weigh ``1 / distance``. If some neighbours are at distance 0, only they vote."""
@@ -44,7 +49,7 @@ class NearestNeighbours(Classifier):
             F.avg(F.when(distance == 0, label)), F.try_divide(F.sum(label * weight), F.sum(weight))
         )
         votes = (
-            self.index.nearest(queries)
+            self.index.about_nearest(queries, self.recall)
             .groupBy(F.col("query").alias("_query"))
             .agg(
                 F.min(distance).alias("nearest_distance"),
@@ -56,7 +61,9 @@ class NearestNeighbours(Classifier):
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.index.save(path)
+        files.write_json(spark, f"{path}/search.json", {"recall": self.recall})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NearestNeighbours:
-        return cls(NeighbourIndex.load(spark, path))
+        search = files.read_json(spark, f"{path}/search.json")
+        return cls(NeighbourIndex.load(spark, path), search["recall"])

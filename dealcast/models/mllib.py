@@ -7,6 +7,7 @@ classification trees would merge sibling leaves that vote alike, and so coarsen
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar, Self
@@ -39,6 +40,8 @@ from dealcast.sources import files
 # Gains below this are floating-point noise in a node that is already pure.
 MIN_GAIN = 1e-12
 
+# A forest's fit has use for one core per this many rows, and a grove has at least this many trees.
+FOREST_ROWS_PER_CORE = 50_000
 MIN_GROVE_TREES = 60
 
 # The settings of the three tree models. A ``fit`` call can override any of them.
@@ -127,10 +130,9 @@ class RandomForest(MllibClassifier):
     def fit(cls, design: Design, **settings: Any) -> Self:
         settings = {**_BALANCED, **FOREST_SETTINGS, **settings}
         n_trees, seed = settings.pop("numTrees"), settings.pop("seed")
-        spark = design.rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        n_groves = max(1, min(cores // design.min_partitions, n_trees // MIN_GROVE_TREES))
-        rows = design.laid_out(cores // n_groves).for_mllib()
+        cores_needed = math.ceil(design.n_rows / FOREST_ROWS_PER_CORE)
+        n_groves = max(1, min(design.cores // cores_needed, n_trees // MIN_GROVE_TREES))
+        rows = design.laid_out(design.cores // n_groves).for_mllib()
 
         def grow(grove: int) -> RandomForestRegressionModel:
             size = len(range(grove, n_trees, n_groves))
@@ -139,7 +141,7 @@ class RandomForest(MllibClassifier):
             ).fit(rows)
 
         with cached(rows):
-            return cls(PipelineModel(map_concurrently(spark, grow, range(n_groves))))
+            return cls(PipelineModel(map_concurrently(rows.sparkSession, grow, range(n_groves))))
 
     def importances(self) -> list[float]:
         """Each encoded column's share of the impurity decrease."""

@@ -55,6 +55,17 @@ class Manifest:
         """The models that the run trained."""
         return self._list("models", str)
 
+    @property
+    def winner(self) -> str | None:
+        name = self.document.get("winner_by_accuracy")
+        return name if isinstance(name, str) else None
+
+    @property
+    def feature_options(self) -> dict[str, Any]:
+        """The options under which the run's features were built."""
+        options = self.document.get("feature_options")
+        return options if isinstance(options, dict) else {}
+
     def threshold(self, model_name: str) -> float:
         """The threshold in the model's first result, or 0.5 if that gives none."""
         name, threshold = LEADERBOARD_HEADERS["model_name"], LEADERBOARD_HEADERS["threshold"]

@@ -11,49 +11,59 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distances are computed about this many at a time, which keeps them in the processor's cache.
-CHUNK_DISTANCES = 1 << 20
+# Intermediate matrices hold about this many numbers.
+CHUNK_NUMBERS = 1 << 21
 
-# A generous bound on the relative error of squared distances taken from a matrix product.
-PRODUCT_ERROR = 1e-11
+# A generous bound on the relative error of squared distances computed in double precision.
+DOUBLE_ERROR = 1e-11
 
+# Squared lengths outside this range would underflow or overflow in single precision.
+SINGLE_RANGE = (1e-20, 1e30)
 
-def nearest_cells(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
-    """For each vector, the numbers of its ``count`` nearest centres, the nearest first."""
+
+def home_cells(vectors: pa.Array, centres: np.ndarray) -> pa.Array:
+    """For each vector, the ``cell`` with the nearest centre and its ``radius`` from that centre."""
     rows = _matrix(vectors, centres.shape[1])
-    nearest = np.empty((len(rows), count), dtype=np.int32)
+    cells = np.empty(len(rows), dtype=np.int32)
+    for chunk in _chunks(len(rows), len(centres)):
+        cells[chunk] = _squared_distances(rows[chunk], centres).argmin(axis=1)
+    radii = np.sqrt(_squared_norms(rows - centres[cells]))
+    return pa.StructArray.from_arrays([cells, radii], ["cell", "radius"])
+
+
+def cell_ranks(vectors: pa.Array, cells: pa.Array, centres: np.ndarray) -> pa.Array:
+    """For each vector, how many centres are at least as near as that of the given cell."""
+    rows, cells = _matrix(vectors, centres.shape[1]), cells.to_numpy(zero_copy_only=False)
+    ranks = np.empty(len(rows), dtype=np.int32)
     for chunk in _chunks(len(rows), len(centres)):
         squared = _squared_distances(rows[chunk], centres)
-        ranked = squared.argmin(axis=1)[:, None] if count == 1 else squared.argsort(axis=1)
-        nearest[chunk] = ranked[:, :count]
-    return _lists(np.full(len(rows), count), nearest.ravel())
+        ranks[chunk] = (squared <= np.take_along_axis(squared, cells[chunk, None], 1)).sum(axis=1)
+    return pa.array(ranks)
 
 
 def cells_within_reach(
-    vectors: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray
+    vectors: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray, max_cells: int
 ) -> pa.Array:
-    """For each vector, every cell that could hold a point no farther away than its reach.
+    """For each vector, the cells that could hold a point no farther away than its reach.
 
     A cell's points lie within its radius and on its own side of the plane between its centre and
-    the vector's nearest one. Either fact bounds their distance from below.
+    the vector's nearest one. Either fact bounds their distance from below. A vector with a finite
+    reach takes only those among its ``max_cells`` nearest cells.
     """
     rows, reach = _matrix(vectors, centres.shape[1]), reach.to_numpy(zero_copy_only=False)
     possible = np.empty((len(rows), len(centres)), dtype=bool)
     extent = (np.linalg.norm(centres, axis=1) + radii).max()
     for chunk in _chunks(len(rows), len(centres)):
         squared = _squared_distances(rows[chunk], centres)
-        slack = PRODUCT_ERROR * (_squared_norms(rows[chunk])[:, None] + extent**2)
+        slack = DOUBLE_ERROR * (_squared_norms(rows[chunk])[:, None] + extent**2)
         limit = reach[chunk, None]
         apart = np.sqrt(_squared_distances(centres[squared.argmin(axis=1)], centres) + slack)
         beyond_ball = squared - slack > (limit + radii) ** 2
         beyond_plane = squared - squared.min(axis=1)[:, None] - slack > 2 * limit * apart
-        possible[chunk] = ~(beyond_ball | beyond_plane)
-    return _lists(possible.sum(axis=1), possible.nonzero()[1])
-
-
-def distance_to_centre(vectors: pa.Array, cells: pa.Array, centres: np.ndarray) -> pa.Array:
-    offsets = _matrix(vectors, centres.shape[1]) - centres[cells.to_numpy(zero_copy_only=False)]
-    return pa.array(np.sqrt(_squared_norms(offsets)))
+        too_many = np.isfinite(limit) & (squared > _kth_smallest(squared, max_cells)[:, None])
+        possible[chunk] = ~(beyond_ball | beyond_plane | too_many)
+    offsets = np.concatenate([[0], np.cumsum(possible.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, possible.nonzero()[1].astype(np.int32))
 
 
 def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) -> pa.Table:
@@ -70,7 +80,9 @@ def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) ->
 
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
     for query, point in _shortlists(sources, targets, reach, k):
-        distance = np.sqrt(_squared_norms(sources[query] - targets[point]))
+        distance = np.empty(len(query))
+        for pairs in _chunks(len(query), width):
+            distance[pairs] = np.sqrt(_squared_norms(sources[query[pairs]] - targets[point[pairs]]))
         order = np.lexsort((point, distance, query))
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         best = order[(rank < k) & (distance[order] <= reach[query])]
@@ -90,28 +102,49 @@ def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) ->
 def _shortlists(
     sources: np.ndarray, targets: np.ndarray, reach: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of row numbers, ascending by source, that include each source's nearest targets."""
-    if len(targets) == 0:
+    """Pairs of row numbers, ascending by source, that include each source's nearest targets.
+
+    The product is taken in single precision, which is twice as fast, and the shortlist is widened
+    by the most that rounding can have changed. Targets are dealt into groups. The k-th smallest of
+    the groups' minima bounds the k-th smallest of all, and only groups below it are looked into.
+    """
+    if not (len(sources) and len(targets)):
         return
+    # Measured from the middle of the block, vectors are short and their products lose few digits.
+    middle = np.median(targets[:: max(len(targets) // 256, 1)], axis=0)
+    sources, targets = sources - middle, targets - middle
     source_norms, target_norms = _squared_norms(sources), _squared_norms(targets)
-    slack = PRODUCT_ERROR * (source_norms + target_norms.max())
-    # The product of these gives squared distances less the source's own squared norm.
-    left = np.column_stack([sources, np.ones(len(sources))])
-    right = np.vstack([-2 * targets.T, target_norms])
-    # The k-th smallest of the minima of many groups is a cheap upper bound on the k-th smallest.
+    longest = target_norms.max()
+    fits = SINGLE_RANGE[0] < longest and max(longest, source_norms.max()) < SINGLE_RANGE[1]
+    precision = np.finfo(np.float32 if fits else np.float64)
+
+    # The product of these gives squared distances less the source's own squared length.
     n_groups = min(len(targets), 16 * k)
-    grouped, kth = len(targets) // n_groups * n_groups, min(k, n_groups) - 1
+    left = np.column_stack([sources, np.ones(len(sources))]).astype(precision.dtype)
+    right = np.column_stack([-2 * targets, target_norms]).astype(precision.dtype)
+    right = np.pad(right, ((0, -len(targets) % n_groups), (0, 0)))
+    rounding = 2 * (left.shape[1] + 2) * float(precision.eps)
+
     for chunk in _chunks(len(sources), len(targets)):
-        shifted = left[chunk] @ right
-        minima = shifted[:, :grouped].reshape(len(shifted), -1, n_groups).min(axis=1)
-        limit = np.partition(minima, kth, axis=1)[:, kth]
-        limit = np.minimum(limit, reach[chunk] ** 2 - source_norms[chunk]) + slack[chunk]
-        source, target = np.divmod(np.flatnonzero(shifted <= limit[:, None]), len(targets))
-        yield source + chunk.start, target
+        shifted = left[chunk] @ right.T
+        shifted[:, len(targets) :] = np.inf
+        groups = shifted.reshape(len(shifted), -1, n_groups)
+        minima = groups.min(axis=1)
+        own = source_norms[chunk]
+        squared = np.minimum(_kth_smallest(minima, min(k, n_groups)) + own, reach[chunk] ** 2)
+        # No target that matters is longer than the source and its distance to the k-th together.
+        length = np.minimum(np.sqrt(own) + np.sqrt(np.abs(squared)), np.sqrt(longest))
+        slack = rounding * length * (2 * np.sqrt(own) + length) + float(precision.tiny)
+        limit = squared - own + slack + DOUBLE_ERROR * (own + np.abs(squared))
+        source, group = np.nonzero(~(minima > limit[:, None]))
+        hit, layer = np.nonzero(~(groups[source, :, group] > limit[source, None]))
+        target = layer * n_groups + group[hit]
+        real = target < len(targets)
+        yield source[hit[real]] + chunk.start, target[real]
 
 
 def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
-    step = max(CHUNK_DISTANCES // n_columns, 64)
+    step = max(CHUNK_NUMBERS // n_columns, 128)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
@@ -119,9 +152,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values.astype(np.int32))
+def _kth_smallest(rows: np.ndarray, k: int) -> np.ndarray:
+    return np.partition(rows, k - 1, axis=1)[:, k - 1]
 
 
 def _squared_norms(rows: np.ndarray) -> np.ndarray:

@@ -9,6 +9,31 @@ from pyspark.sql import functions as F
 
 from dealcast.operators.slices import SLICE, plan_slices, without_slices
 
+# The most that a lookup table may hold to be broadcast.
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 1024**2
+
+
+def with_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a table that is usually tiny, so that a few keys hold all of the rows.
+
+    A table that proves small is computed once and broadcast, and the rows stay where they are.
+    A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
+    """
+    head = one_per_key.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+        one_per_key = F.broadcast(rows.sparkSession.createDataFrame(head, one_per_key.schema))
+    return rows.join(one_per_key, list(keys), "left")
+
+
+def touched_by(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs among the changes.
+
+    An outer or anti join from the changes would shuffle the whole table. This way round Spark can
+    broadcast their keys while these are few, and the table is only scanned.
+    """
+    return table.join(changes.select(key).distinct(), key, "left_semi")
+
 
 def with_children(parents: DataFrame, children: DataFrame, key: str, child_id: str) -> DataFrame:
     """Left-join parents to their children: a row per child, or one row without any.

@@ -1,9 +1,10 @@
 """The k-nearest-neighbour join by Euclidean distance, exact or to a chosen recall.
 
 Points are clustered into *cells*, and a query is sent only to some of them (Lu et al., Efficient
-processing of k nearest neighbor joins using MapReduce, VLDB 2012). The exact search visits a
-query's own cell and then every cell that could still hold something nearer. The approximate search
-visits a fixed number of the nearest cells, measured beforehand to give the wanted recall.
+processing of k nearest neighbor joins using MapReduce, VLDB 2012). A query first visits its own
+cell, whose k-th nearest point sets its *reach*. The exact search then visits every cell that could
+hold something within reach. The approximate search visits only the nearest few of these, as many
+as a sample shows to be needed for the wanted recall.
 
 A cell's points and its visitors are both dealt into blocks of bounded size, so a crowded cell
 becomes many tasks. A block returns at most k rows per query; other pairs never leave it.
@@ -54,6 +55,10 @@ class Layout:
     min_block_queries: int = 1_024
 
 
+# Small cells let the approximate search skip more of the points.
+APPROXIMATE_LAYOUT = Layout(cell_points=2_048)
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Stored points of ``key``, ``label``, ``vector`` and ``cell``, with each cell's geometry.
@@ -83,36 +88,22 @@ class NeighbourIndex:
             return cls(stored, k, np.zeros((1, width)), np.zeros(1), np.array([n_points]), layout)
 
         centres = _cluster(points, n_points, layout)
-        cell = _on_batches(distances.nearest_cells, "array<int>", centres, 1)("vector")[0]
-        radius = _on_batches(distances.distance_to_centre, "double", centres)("vector", "cell")
-        stored = materialize(useful.withColumn("cell", cell))
+        stored = materialize(_with_home_cell(useful, centres))
         radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=int)
-        geometry = stored.withColumn("radius", radius).groupBy("cell")
-        for number, farthest, size in geometry.agg(F.max("radius"), F.count("*")).collect():
-            radii[number], sizes[number] = farthest, size
-        return cls(stored, k, centres, radii, sizes, layout)
+        geometry = stored.groupBy("cell").agg(F.max("radius"), F.count("*"))
+        for cell, radius, size in geometry.collect():
+            radii[cell], sizes[cell] = radius, size
+        return cls(stored.drop("radius"), k, centres, radii, sizes, layout)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Exactly the k nearest points of each query, the lower key winning ties."""
-        routed = self._route(queries, 1)
-        found = self._best(self._search(routed))
-        if len(self.centres) == 1:
-            return found
-        found = materialize(found)
-        kth = found.where(F.col("rank") == self.k).select("query", "distance")
-        reach = F.least("reach", "distance")
-        bounded = routed.join(kth, "query", "left").withColumn("reach", reach)
-        return self._search_further(bounded, found)
+        return self._nearest_among(queries, len(self.centres))
 
     def about_nearest(self, queries: DataFrame, recall: float) -> DataFrame:
         """k points for each query, of which about the share ``recall`` are its true nearest."""
-        if len(self.centres) == 1:
+        if recall >= 1 or len(self.centres) == 1:
             return self.nearest(queries)
-        routed = self._route(queries, self._cells_for_recall(queries, recall))
-        found = materialize(self._best(self._search(routed)))
-        # A query whose cells hold fewer than k points goes on to all the others.
-        short = routed.join(found.where(F.col("rank") == self.k), "query", "left_anti")
-        return self._search_further(short, found)
+        return self._nearest_among(queries, self._cells_for_recall(queries, recall))
 
     def save(self, path: str) -> None:
         write_table(self.points, f"{path}/points")
@@ -127,33 +118,38 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{path}/points")
         return cls(points, saved["k"], *geometry, Layout(**saved["layout"]))
 
-    def _route(self, queries: DataFrame, n_cells: int) -> DataFrame:
-        """Give each query the ``cells`` nearest to it, and an unlimited ``reach``."""
+    def _nearest_among(self, queries: DataFrame, max_cells: int) -> DataFrame:
+        """The k nearest points within each query's ``max_cells`` nearest cells.
+
+        A query whose own cell holds fewer than k points has no limit to its reach or its cells.
+        """
         queries = queries.select("query", "vector", F.lit(math.inf).alias("reach"))
         if len(self.centres) == 1:
-            return queries.withColumn("cells", F.array(F.lit(0)))
-        cells = _on_batches(distances.nearest_cells, "array<int>", self.centres, n_cells)
-        return materialize(queries.withColumn("cells", cells("vector")))
-
-    def _search_further(self, routed: DataFrame, found: DataFrame) -> DataFrame:
-        """Improve on ``found`` from the unvisited cells within the queries' reach."""
-        within = _on_batches(distances.cells_within_reach, "array<int>", self.centres, self.radii)
-        unvisited = F.array_except(within("vector", "reach"), "cells")
-        rerouted = materialize(routed.withColumn("cells", unvisited))
-        if rerouted.isEmpty():
-            return found
-        return self._best(found.drop("rank").unionByName(self._search(rerouted)))
-
-    def _search(self, routed: DataFrame) -> DataFrame:
-        """Up to k candidates from each block that a query visits."""
+            return self._best(self._search(queries.withColumn("cell", F.lit(0))))
+
+        at_home = materialize(_with_home_cell(queries, self.centres).drop("radius"))
+        found = materialize(self._best(self._search(at_home)))
+        kth = found.where(F.col("rank") == self.k).select("query", "distance")
+        within_reach = _on_batches(
+            distances.cells_within_reach, "array<int>", self.centres, self.radii, max_cells
+        )
+        routed = materialize(
+            at_home.join(kth, "query", "left")
+            .select("query", "vector", "cell", F.least("reach", "distance").alias("reach"))
+            .withColumn("cells", F.array_remove(within_reach("vector", "reach"), F.col("cell")))
+        )
         visits = routed.select("query", "vector", "reach", F.explode("cells").alias("cell"))
+        return self._best(found.drop("rank").unionByName(self._search(visits)))
+
+    def _search(self, visits: DataFrame) -> DataFrame:
+        """Up to k points within a query's ``reach`` from each block of the ``cell`` it visits."""
         grid, n_tasks = self._plan_blocks(dict(visits.groupBy("cell").count().collect()))
         shards, lanes = F.col("shards"), F.col("lanes")
         visitors = _deal(visits, grid, n_tasks, _every(shards), _one(lanes, "query"))
         points = _deal(self.points, grid, n_tasks, _one(shards, "key"), _every(lanes))
         schema = StructType(
             [
-                routed.schema["query"],
+                visits.schema["query"],
                 *(self.points.schema[name] for name in ("key", "label", "cell")),
                 StructField("distance", DoubleType()),
             ]
@@ -185,10 +181,17 @@ class NeighbourIndex:
     def _cells_for_recall(self, queries: DataFrame, recall: float) -> int:
         """How many of a query's nearest cells hold the share ``recall`` of true neighbours."""
         share = min(1.0, CALIBRATION_QUERIES / max(queries.count(), 1))
-        sample = self._route(queries.sample(fraction=share, seed=SEED), len(self.centres))
-        neighbours = self._best(self._search(sample)).join(sample, "query")
-        depth = F.array_position("cells", F.col("cell"))
-        return math.ceil(neighbours.agg(F.percentile(depth, recall)).first()[0] or 1)
+        sample = materialize(queries.sample(fraction=share, seed=SEED))
+        neighbours = self.nearest(sample).select("query", "cell").join(sample, "query")
+        rank = _on_batches(distances.cell_ranks, "int", self.centres)("vector", "cell")
+        ranks = neighbours.select(rank.alias("rank"))
+        return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 1)
+
+
+def _with_home_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` whose centre is nearest to the row's vector, and the ``radius`` from it."""
+    home = _on_batches(distances.home_cells, "cell int, radius double", centres)("vector")
+    return rows.withColumn("home", home).select(*rows.columns, "home.*")
 
 
 def _cluster(points: DataFrame, n_points: int, layout: Layout) -> np.ndarray:

@@ -92,35 +92,36 @@ def quarter_snapshots(accounts: DataFrame, events: DataFrame, first: date, last:
     """Every account's totals just before each quarter start from ``first`` to ``last``.
 
     Events are summed per account and quarter before the shuffle, so even the busiest account
-    brings only one row per snapshot to its window.
+    brings only one row per snapshot to its window. Quarters without events repeat the one before.
     """
     start, end = _quarter_number(first), _quarter_number(last)
-    time = F.col("created_date")
+    time, quarter, amounts = F.col("created_date"), F.col("quarter"), amounts_of(events)
     first_counted_in = F.greatest(F.year(time) * 4 + F.quarter(time), F.lit(start))
-    amounts = amounts_of(events)
+    openings = accounts.select(
+        F.col("id").alias("account_id"), F.lit(start).alias("quarter"), F.lit(True).alias("known")
+    )
     changes = (
         events.where(time < F.lit(last).cast("timestamp_ntz"))
-        .groupBy("account_id", first_counted_in.alias("quarter"))
-        .agg(F.struct(*sums_of(events)).alias("change"))
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("quarter", "change"))).alias("changes"))
+        .withColumn("quarter", first_counted_in)
+        .unionByName(openings, allowMissingColumns=True)
+        .groupBy("account_id", "quarter")
+        .agg(*sums_of(events), F.bool_or("known").alias("known"))
     )
-    quarter = F.col("quarter")
-    grid = (
-        accounts.select(F.col("id").alias("account_id"))
-        .join(changes, "account_id", "left")
-        .repartition("account_id")
-        .withColumn("quarter", F.explode(F.sequence(F.lit(start), F.lit(end))))
-        .withColumn("change", F.try_element_at("changes", quarter))
+    in_order = Window.partitionBy("account_id").orderBy("quarter")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.withColumns(
+        {
+            **{name: F.sum(name).over(so_far) for name in amounts},
+            "known": F.bool_or("known").over(so_far),
+            "next_change": F.lead(quarter, default=end + 1).over(in_order),
+        }
     )
-    so_far = Window.partitionBy("account_id").orderBy("quarter")
+    until_next_change = F.explode(F.sequence(quarter, F.col("next_change") - 1))
     snapshot_date = F.make_date(F.floor(quarter / 4), quarter % 4 * 3 + 1, F.lit(1))
-    return in_money(
-        grid.select(
-            "account_id",
-            snapshot_date.cast("timestamp_ntz").alias("snapshot_date"),
-            *(F.zeroifnull(F.sum(f"change.{name}").over(so_far)).alias(name) for name in amounts),
-        )
+    return (
+        in_money(totals.where("known"))
+        .withColumn("quarter", until_next_change)
+        .select("account_id", snapshot_date.cast("timestamp_ntz").alias("snapshot_date"), *amounts)
     )
 
 

@@ -64,15 +64,15 @@ def leakage_audit(deals: DataFrame) -> DataFrame:
     A known deal was also created earlier. A deal's leaking pairs are therefore the difference of
     two running counts, and no pair is ever formed.
     """
-    audits = map_concurrently(deals.sparkSession, partial(_leakage, deals), WIN_HISTORIES)
-    return reduce(DataFrame.union, audits)
+    audit = partial(_leakage, deals, deals.count())
+    return reduce(DataFrame.union, map_concurrently(deals.sparkSession, audit, WIN_HISTORIES))
 
 
-def _leakage(deals: DataFrame, history: WinHistory) -> DataFrame:
+def _leakage(deals: DataFrame, n_deals: int, history: WinHistory) -> DataFrame:
     keyed = deals.where(F.col(history.key).isNotNull())
     rows = keyed.select(history.key, *DEAL_ORDER)
     events = known_outcomes(keyed, history.key, "known", "known_won")
-    counts = plan_history(rows, history.key, DEAL_ORDER, {"earlier": F.lit(1)}, events)
+    counts = plan_history(rows, history.key, DEAL_ORDER, {"earlier": F.lit(1)}, events, 2 * n_deals)
     leaking = F.col("earlier") - F.col("known")
     return counts.attach(rows).agg(
         F.lit(history.kind).alias("history_kind"),

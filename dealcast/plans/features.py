@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.operators.history import plan_history
+from dealcast.operators.joins import touched_by
 from dealcast.plans.activity import account_events, as_prior, in_money
 from dealcast.plans.deals import (
     account_profiles,
@@ -75,14 +76,10 @@ def refreshed_features(stored: DataFrame, changed: DataFrame, crm: CrmTables) ->
     rates depend on every deal, so they are recomputed from the feature rows.
     """
     rebuilt = _deal_rows(closed_deals(changed), crm, FeatureOptions())
-    accounts = rebuilt.select("account_id").distinct()
-    theirs = crm._replace(
-        contacts=crm.contacts.join(accounts, "account_id", "left_semi"),
-        orders=crm.orders.join(accounts, "account_id", "left_semi"),
-    )
+    events = materialize(touched_by(_events(crm), changed, "account_id"))
     standing = [name for name in FEATURE_TABLE_COLUMNS if name not in OUTCOME_FEATURES]
     kept = stored.join(changed.select("id"), "id", "left_anti").select(*standing)
-    rows = materialize(kept.union(_standing_features(rebuilt, theirs).select(*standing)))
+    rows = materialize(kept.union(_standing_features(rebuilt, crm, events).select(*standing)))
     return with_win_history(rows, ROW_ORDER).select(*FEATURE_TABLE_COLUMNS)
 
 
@@ -95,7 +92,7 @@ def _features(deals: DataFrame, crm: CrmTables, options: FeatureOptions) -> Data
     rows = _deal_rows(deals, crm, options)
     if options.leak_free:
         known = with_known_win_history(rows, closed_deals(crm.opportunities), ROW_ORDER)
-        featured = _standing_features(materialize(known), crm)
+        featured = _standing_features(materialize(known), crm, _events(crm))
     else:
         featured = _all_features(rows, crm)
     return featured.select(*FEATURE_TABLE_COLUMNS)
@@ -126,9 +123,9 @@ def _all_features(rows: DataFrame, crm: CrmTables) -> DataFrame:
     return _derive(with_win_rates(rows, prior))
 
 
-def _standing_features(rows: DataFrame, crm: CrmTables) -> DataFrame:
+def _standing_features(rows: DataFrame, crm: CrmTables, events: DataFrame) -> DataFrame:
     """The 28 features that do not depend on other deals."""
-    activity = plan_history(rows, "account_id", ROW_ORDER, events=_events(crm))
+    activity = plan_history(rows, "account_id", ROW_ORDER, events=events)
     return _derive(activity.attach(with_owner(rows, crm.users), account_profiles(crm.accounts)))
 
 

@@ -97,11 +97,15 @@ def with_win_history(
 def with_known_win_history(
     rows: DataFrame, deals: DataFrame, order: Sequence[str] = DEAL_ORDER
 ) -> DataFrame:
-    """Add counts and win rates over the closed ``deals`` known when each row was created."""
+    """Add counts and win rates over the closed ``deals`` known when each row was created.
+
+    Every deal has at least one of the ``rows``, so one count bounds all three timelines.
+    """
+    n_rows = 2 * rows.count()
 
     def plan(history: WinHistory) -> History:
         events = known_outcomes(deals, history.key, history.opps, history.wins)
-        return plan_history(rows, history.key, order, events=events)
+        return plan_history(rows, history.key, order, events=events, n_rows=n_rows)
 
     counted, (_, prior) = concurrently(
         rows.sparkSession,

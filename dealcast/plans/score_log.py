@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealcast.functions.decisions import DEFAULT_THRESHOLD, is_probability
+from dealcast.operators.joins import with_lookup
 from dealcast.schema import TARGET
 
 MODEL_KEYS = ("run_id", "model_name")
@@ -17,10 +18,7 @@ def usable_scores(log: DataFrame) -> DataFrame:
 
 
 def with_threshold(scores: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add each model's ``threshold``: its ``saved_threshold``, or else 0.5.
-
-    There is one threshold per run and model. Spark broadcasts them while their size allows it.
-    """
-    return scores.join(thresholds, list(MODEL_KEYS), "left").withColumn(
+    """Add each model's ``threshold``: its ``saved_threshold``, or else 0.5."""
+    return with_lookup(scores, thresholds, MODEL_KEYS).withColumn(
         "threshold", F.coalesce("saved_threshold", F.lit(DEFAULT_THRESHOLD))
     )

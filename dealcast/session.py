@@ -19,6 +19,24 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_TASKS = 8
 
+# The jobs give the same results in any session, but run faster with these settings.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A hot key's join is split even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training repeats the same plans. These two let them share compiled code, cached or streamed.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of each column expression costs about twenty JVM calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with :data:`SESSION_SETTINGS`, which ``settings`` add to or override."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent pieces of Spark work side by side and return their results in order.

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def same_place(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one location."""
+    located = (_locate(spark, path) for path in paths)
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The names of the folders directly under ``parent`` that hold the given file."""
     file_system, pattern = _locate(spark, f"{parent}/*/{file_name}")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.functions.scalars import to_cents
 from dealcast.operators.history import totals_as_of
+from dealcast.operators.joins import touched_by
 from dealcast.plans import activity
 from dealcast.plans.deals import DEAL_ORDER
-from dealcast.session import cached
+from dealcast.session import cached, concurrently
 from dealcast.sources.crm import NEEDED_COLUMNS
 from dealcast.sources.scratch import output_folder
 from dealcast.sources.stored import StoredTable
-from dealcast.streaming.batches import catch_up, catch_up_into, read_stream
+from dealcast.streaming.batches import FIRST_BATCH, catch_up, catch_up_into, read_stream
 
 _DEAL = ("id", "account_id", "created_date")
 _TOTALS = ("order_count", "order_value")
@@ -56,31 +59,39 @@ def stream_prior_orders(
     event_log = StoredTable(spark, f"{folder}/order_events")
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(batch):
+        with ExitStack() as caches:
+            caches.enter_context(cached(batch))
             new_deals = batch.where(F.col("id").isNotNull()).select(*_DEAL)
             new_events = batch.where(F.col("id").isNull()).select(*events.columns)
-            rows = _first_totals(new_deals, new_events, event_log.read(before=version))
-            stored = table.read(before=version)
-            if stored is not None:
-                rows = rows.union(_corrections(stored, new_events))
-            table.add(rows, version)
-            event_log.add(new_events, version)
+
+            def of_accounts_in(arrivals: DataFrame, stored: StoredTable) -> DataFrame:
+                rows = touched_by(stored.read(before=version), arrivals, "account_id")
+                return caches.enter_context(cached(rows))
+
+            if version == FIRST_BATCH:
+                changed = _first_totals(new_deals, new_events)
+            else:
+                known_events = new_events.unionByName(of_accounts_in(new_deals, event_log))
+                corrected = _corrections(of_accounts_in(new_events, table), new_events)
+                changed = _first_totals(new_deals, known_events).union(corrected)
+            concurrently(
+                spark,
+                lambda: table.add(changed, version),
+                lambda: event_log.add(new_events, version),
+            )
 
     catch_up(deals.unionByName(events, allowMissingColumns=True), folder, store)
     empty = deals.selectExpr("*", "0L AS prior_order_count", "0D AS prior_order_value")
     return table.read_or_empty(empty.schema)
 
 
-def _first_totals(deals: DataFrame, events: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """New deals' totals over the orders of their own batch and of all earlier ones."""
-    if earlier is not None:
-        events = events.unionByName(_of_same_accounts(earlier, deals))
+def _first_totals(deals: DataFrame, events: DataFrame) -> DataFrame:
     return _as_stored(totals_as_of(deals, events, "account_id", DEAL_ORDER))
 
 
 def _corrections(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The stored deals that some of the new orders precede, with those orders added."""
-    added = totals_as_of(_of_same_accounts(stored, events), events, "account_id", DEAL_ORDER)
+    added = totals_as_of(stored, events, "account_id", DEAL_ORDER)
     return _as_stored(
         added.where(F.col("order_count") > 0).withColumns(
             {
@@ -91,10 +102,6 @@ def _corrections(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _of_same_accounts(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    return rows.join(batch.select("account_id").distinct(), "account_id", "left_semi")
-
-
 def _as_stored(totals: DataFrame) -> DataFrame:
     named = (F.col(name).alias(f"prior_{name}") for name in _TOTALS)
     return activity.in_money(totals.select(*_DEAL, *named))

@@ -14,6 +14,9 @@ from dealcast.sources.tables import conform, read_as_stored, table_path
 BATCH_BYTES_SETTING = "spark.dealcast.stream.batchBytes"
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# Version 0 of a stored table is left for what it holds before the stream starts.
+FIRST_BATCH = 1
+
 
 def read_stream_as_stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A source table as a stream of its files, with the columns that it has now."""
@@ -32,13 +35,13 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, *columns: str)
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Pass each new batch and its version, counted from 1, to ``handle`` until none is left.
+    """Pass each new batch and its version to ``handle`` until none is left.
 
     A batch of an aggregation holds the groups that have changed.
     """
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
+        .foreachBatch(lambda batch, batch_id: handle(batch, FIRST_BATCH + batch_id))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

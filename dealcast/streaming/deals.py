@@ -11,36 +11,53 @@ from dealcast.plans.updates import (
     PREVIOUS,
     VERSION_ORDER,
     as_first_versions,
-    latest_versions,
+    counted_versions,
     superseding_versions,
+    unseen_versions,
 )
 from dealcast.schema import DEAL_ATTRIBUTES, TARGET
 from dealcast.session import cached, concurrently
 from dealcast.sources.scratch import output_folder
 from dealcast.sources.stored import StoredTable
 from dealcast.sources.tables import read_table
-from dealcast.streaming.batches import catch_up, catch_up_into, read_stream
+from dealcast.streaming.batches import catch_up, read_stream
 
 _UPDATES = "crm_opportunity_updates"
 _OUTCOME_COLUMNS = ("id", "lead_source", "stage_name")
+_CURRENT_DEALS = {
+    "id": "bigint",
+    **DEAL_ATTRIBUTES,
+    "update_id": "bigint",
+    "modified_at": "timestamp_ntz",
+    TARGET: "int",
+    "n_versions": "bigint",
+}
+_CURRENT_DEALS_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _CURRENT_DEALS.items())
 
 
 def stream_opportunity_upserts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each deal's current version, label and number of versions in ``current_deals``."""
-    updates = read_stream(spark, source_dir, _UPDATES).dropDuplicates(["id", "update_id"])
-    current = latest_versions(updates, F.count("*").alias("n_versions")).select(
-        "id",
-        *DEAL_ATTRIBUTES,
-        "update_id",
-        "modified_at",
-        outcome(F.col("stage_name")).alias(TARGET),
-        "n_versions",
-    )
+    """Keep each deal's current version, label and number of versions in ``current_deals``.
+
+    A repeat can come at any time, so every ``update_id`` is remembered. They are kept in the table
+    ``seen_updates`` rather than in Spark's state, which would send all copies to one task.
+    """
     folder = output_folder(spark, output_dir, "current-deals")
-    table = StoredTable(spark, f"{folder}/current_deals", keys=("id",))
-    return catch_up_into(current, folder, table)
+    deals = StoredTable(spark, f"{folder}/current_deals", keys=("id",))
+    seen = StoredTable(spark, f"{folder}/seen_updates")
+
+    def store(batch: DataFrame, version: int) -> None:
+        with cached(unseen_versions(batch, seen.read(before=version))) as unseen:
+            changed = _as_current(counted_versions(unseen, deals.read(before=version)))
+            concurrently(
+                spark,
+                lambda: deals.add(changed, version),
+                lambda: seen.add(unseen.select("update_id"), version),
+            )
+
+    catch_up(read_stream(spark, source_dir, _UPDATES), folder, store)
+    return deals.read_or_empty(_CURRENT_DEALS_SCHEMA)
 
 
 def stream_source_win_rates(
@@ -75,6 +92,10 @@ def stream_source_win_rates(
     return rates.read().where(F.col("lead_source").isNotNull())
 
 
+def _as_current(counted: DataFrame) -> DataFrame:
+    return counted.withColumn(TARGET, outcome(F.col("stage_name"))).select(*_CURRENT_DEALS)
+
+
 def _with_outcome(versions: DataFrame) -> DataFrame:
     return versions.withColumn(TARGET, outcome(F.col("stage_name"))).drop("stage_name")
 

@@ -4,25 +4,27 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from dealcast.session import start_session
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        # A zone with daylight saving, which no result may depend on.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
+    session = start_session(
+        "dealcast tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            # A zone with daylight saving, which no result may depend on.
+            "spark.sql.session.timeZone": "America/New_York",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,7 +1,11 @@
+import numpy as np
 import pyarrow.csv
 
 from dealcast.cli import find_jobs, main
+from dealcast.plans.features import FeatureOptions, all_deal_features
+from dealcast.sources.crm import read_crm
 from dealcast.sources.csv_lines import EXPORTS
+from tests import brute_force
 from tests.helpers import assert_same_rows, csv_records, read_source
 
 
@@ -26,6 +30,24 @@ def test_from_csv_exports_to_predictions(spark, small_dir, tmp_path):
     assert len(csv_records(reports / "naive_bayes_predictions")) == int(summary["n_rows"])
 
 
+def test_a_forecast_builds_features_as_its_run_did(spark, small_dir, tmp_path, capsys):
+    run, output = str(tmp_path / "run"), str(tmp_path / "forecast")
+    assert main(["forecast", small_dir, run, output]) == 1
+    assert "names no winner" in capsys.readouterr().err
+    assert main(["train", small_dir, run, "--leak-free", "--models", "Logistic Regression"]) == 0
+    assert main(["forecast", small_dir, run, output]) == 0
+
+    rows = all_deal_features(read_crm(spark, small_dir), FeatureOptions(leak_free=True)).toPandas()
+    closed = rows[rows.target.notna()].sort_values(["created_date", "id", "lead_id"])
+    still_open = rows[rows.target.isna()]
+    scores = brute_force.logistic_scores(brute_force.fifths(closed, 0, 4), still_open)
+    expected = still_open.assign(score=scores).groupby("id").score.mean()
+    found = spark.read.parquet(f"{output}/open_deal_scores").orderBy("id").toPandas()
+    assert found.id.tolist() == expected.index.tolist()
+    np.testing.assert_allclose(found.won_probability, expected, rtol=1e-6, atol=1e-9)
+    np.testing.assert_allclose(found.expected_amount, found.won_probability * found.amount)
+
+
 def test_any_job_runs_by_name(spark, small_dir, tmp_path):
     result = str(tmp_path / "result")
     assert main(["run", "split_profile", small_dir, "--result", result]) == 0

@@ -6,7 +6,7 @@ from dealcast.errors import InputError
 from dealcast.jobs import ingest
 from dealcast.jobs.features import build_features_from_exports
 from dealcast.sources.csv_folder import ExportFormat, read_export_folder, read_lines
-from tests.helpers import rows_of, settings, write_source
+from tests.helpers import read_source, rows_of, settings, write_source
 
 EXPORTS = {
     "opportunity.csv/a.csv": """\
@@ -119,3 +119,11 @@ def test_loading_again_replaces_the_tables_and_the_quarantine(spark, tmp_path):
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("file_name", "reason")
     expected = [("order.csv", "unclosed quote"), ("user.csv", "more fields than names")]
     assert rows_of(quarantine) == expected
+
+
+def test_loading_never_replaces_the_source_tables(spark, tmp_path):
+    write_source(tmp_path, "crm_csv_lines", [])
+    write_source(tmp_path, "crm_orders", [{"id": 1}])
+    with pytest.raises(InputError, match="would replace its CRM tables"):
+        ingest.load_crm_csv_exports(spark, str(tmp_path), f"file:{tmp_path}/out/..")
+    assert read_source(tmp_path, "crm_orders").num_rows == 1

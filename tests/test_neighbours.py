@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dealcast.jobs.classifiers import approx_nearest_deals
-from dealcast.models import fit_model, prepare_design
+from dealcast.jobs.classifiers import approx_knn_scores, approx_nearest_deals
+from dealcast.models import WinModel, fit_model, knn, prepare_design
 from dealcast.models.knn import NearestNeighbours
 from dealcast.operators.neighbours import Layout, NeighbourIndex
 from dealcast.schema import FeatureRoles
@@ -55,6 +55,13 @@ def test_the_exact_search_handles_ties_copies_and_outliers(spark, tmp_path, layo
     np.testing.assert_array_equal(distances, np.sort(expected, axis=1)[:, :31])
 
 
+def test_queries_deep_inside_their_own_cell_visit_no_other(spark):
+    points = np.array([[0.0], [1.0], [2.0], [1_000.0], [1_001.0], [1_002.0]])
+    index = build_index(spark, points, 2, Layout(cell_points=3, block_points=3))
+    ids, _ = as_matrices(index.nearest(as_queries(spark, points[[0, 5]])), 2)
+    assert ids.tolist() == [[0, 1], [5, 4]]
+
+
 @pytest.mark.parametrize("recall, at_least", [(0.95, 0.9), (0.01, 0.0)])
 def test_the_approximate_search_fills_every_list_and_meets_its_recall(
     spark, medium_dir, recall, at_least
@@ -72,6 +79,22 @@ def test_the_approximate_search_fills_every_list_and_meets_its_recall(
     assert (distances <= np.sort(expected, axis=1)[:, [30]] * (1 + 1e-12)).mean() >= at_least
 
 
+def test_approximate_votes_are_close_to_the_exact_ones(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(knn, "APPROXIMATE_LAYOUT", Layout(cell_points=100, block_points=500))
+    uploads = brute_force.labelled_uploads(medium_dir)
+    fitting, test = brute_force.fifths(uploads, 0, 4), brute_force.fifths(uploads, 4, 5)
+    points, queries = (brute_force.encode(fitting, rows).to_numpy() for rows in (fitting, test))
+    distances = all_distances(queries, points)
+    weights = (distances <= np.sort(distances, axis=1)[:, [30]]) / np.maximum(distances, 1e-12)
+    exact = (weights * fitting.target.to_numpy()).sum(axis=1) / weights.sum(axis=1)
+
+    scores = approx_knn_scores(spark, medium_dir, str(tmp_path)).toPandas().set_index("row_id")
+    assert len(scores) == len(test)
+    assert 0 < np.abs(scores.won_probability[test.row_id] - exact).mean() < 0.03
+    saved = WinModel.load(spark, f"{tmp_path}/models/knn").classifier
+    assert saved.recall == 0.95 and len(saved.index.centres) > 1
+
+
 def test_similar_deals_come_with_true_distances_and_targets(spark, awkward_dir):
     uploads = brute_force.labelled_uploads(awkward_dir).set_index("row_id")
     fitting, test = brute_force.fifths(uploads, 0, 4), brute_force.fifths(uploads, 4, 5)

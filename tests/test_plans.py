@@ -9,12 +9,14 @@ from dealcast.jobs import audits, features, history, score_reports
 from dealcast.jobs.inputs import split_uploads
 from dealcast.models import fit_model, prepare_design
 from dealcast.models.logistic import Logistic
+from dealcast.operators import joins
 from dealcast.operators.history import totals_as_of
 from dealcast.plans.features import closed_deal_features
+from dealcast.plans.updates import counted_versions, superseding_versions, unseen_versions
 from dealcast.sources import csv_lines
 from dealcast.sources.crm import read_crm
 from dealcast.sources.tables import read_table
-from tests.helpers import as_on_a_cluster, settings
+from tests.helpers import as_on_a_cluster, assert_same_rows, settings
 
 # The JVM only interprets a method of more bytecode than this, which is about ten times slower.
 JIT_LIMIT = 8_000
@@ -37,6 +39,11 @@ def nodes(plan):
         yield from nodes(children.apply(place))
 
 
+def shuffled_rows(collected):
+    shuffles = (node for node in nodes(physical(collected)) if node.nodeName() == "Exchange")
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+
+
 def largest_generated_method(rows):
     debug = getattr(rows.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(physical(rows)))
@@ -85,8 +92,33 @@ def test_masses_of_equal_events_are_not_shuffled(spark):
     events = spark.range(50_000).selectExpr("id < 0 AS key", "50L AS time", "1 AS n")
     totals = totals_as_of(rows, events, "key", ["time", "id"]).groupBy().agg(F.sum("n"))
     assert totals.collect() == [(49 * 50_000,)]
-    shuffles = [node for node in nodes(physical(totals)) if node.nodeName() == "Exchange"]
-    assert sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles) < 500
+    assert shuffled_rows(totals) < 500
+
+
+def test_masses_of_copies_of_one_update_are_not_shuffled(spark):
+    copies = spark.range(50_000).selectExpr("1 AS id", "id % 2 AS update_id", "0 AS modified_at")
+    counted = counted_versions(unseen_versions(copies, None), None)
+    assert [(row.update_id, row.n_versions) for row in counted.collect()] == [(1, 2)]
+    assert shuffled_rows(counted) < 500
+
+
+def test_a_few_updates_do_not_shuffle_the_stored_table(spark):
+    stored = spark.range(50_000).selectExpr("id", "0L AS update_id", "0 AS modified_at")
+    updates = spark.range(5).selectExpr("id", "id AS update_id", "0 AS modified_at")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        newer = superseding_versions(updates, stored)
+        assert sorted(row.id for row in newer.collect()) == [1, 2, 3, 4]
+    assert shuffled_rows(newer) < 500
+
+
+@pytest.mark.parametrize("bound", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
+def test_thresholds_are_broadcast_only_while_they_are_few(spark, small_dir, monkeypatch, bound):
+    broadcast = score_reports.confusion_matrices(spark, small_dir)
+    monkeypatch.setattr(joins, bound, 3)
+    shuffled = score_reports.confusion_matrices(spark, small_dir)
+    assert "Broadcast" in physical(broadcast).toString()
+    assert "Broadcast" not in physical(shuffled).toString()
+    assert_same_rows(broadcast, shuffled)
 
 
 def test_filters_and_columns_reach_the_scan(spark, medium_dir):

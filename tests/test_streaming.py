@@ -8,7 +8,7 @@ from dealcast.errors import FeatureError
 from dealcast.schema import TABLES
 from dealcast.sources.stored import StoredTable
 from dealcast.streaming import activity, deals, ingest, results_sql, scoring
-from dealcast.streaming.batches import BATCH_BYTES_SETTING
+from dealcast.streaming.batches import BATCH_BYTES_SETTING, catch_up, read_stream
 from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
@@ -86,6 +86,16 @@ def test_a_stop_after_a_write_neither_loses_nor_repeats_rows(
     assert len(list((output / "checkpoint" / "commits").glob("[0-9]*"))) == 4
 
 
+def test_joins_inside_a_batch_can_split_hot_keys(spark, small_dir, tmp_path):
+    adaptive = []
+
+    def look(batch, version):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    catch_up(read_stream(spark, small_dir, "crm_orders"), str(tmp_path), look)
+    assert adaptive == ["true"]
+
+
 def test_every_rejected_order_line_has_a_reason(spark, medium_dir, tmp_path):
     orders = ingest.stream_order_csv_ingest(spark, medium_dir, str(tmp_path))
     quarantine = StoredTable(spark, f"{tmp_path}/quarantine").read()
