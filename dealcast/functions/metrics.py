@@ -1,10 +1,13 @@
 """Classification metrics over the confusion counts ``tn``, ``fp``, ``fn`` and ``tp``.
 
-Won is the positive class, and a ratio that is undefined counts as 0.
+Won is the positive class, and a ratio that is undefined counts as 0. The formulas are SQL text,
+which reaches the JVM in one call where column arithmetic takes several per operation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ METRICS = ("accuracy", "auc", "precision_won", "recall_won", "f1_won", "mcc")
 REPORT_METRICS = ("precision_value", "recall_value", "f1_value")
 REPORT_PLACES = 4
 
+_WON, _LOST, _ROWS = "(tp + fn)", "(tn + fp)", "(tn + fp + fn + tp)"
+
 
 def confusion_counts(won: Column, lost: Column, predicted_won: Column) -> list[Column]:
     """The four aggregates, over rows that each stand for ``won`` won and ``lost`` lost deals."""
@@ -29,20 +34,18 @@ def confusion_counts(won: Column, lost: Column, predicted_won: Column) -> list[C
 
 def confusion_metrics() -> dict[str, Column]:
     """Everything that follows from the four counts, by output column name."""
-    tn, fp, fn, tp = map(F.col, CONFUSION)
-    won, lost = tp + fn, tn + fp
-    accuracy = _share(tp + tn, won + lost)
-    majority = majority_accuracy(won, lost)
-    precision, recall, f1 = _class_scores(tp, fp, fn)
+    accuracy = F.expr(_share("tp + tn", _ROWS))
+    majority = majority_accuracy(F.expr(_WON), F.expr(_LOST))
+    precision, recall, f1 = map(F.expr, _class_scores("tp", "fp", "fn"))
     return {
-        "n_rows": won + lost,
-        "n_won": won,
-        "n_lost": lost,
+        "n_rows": F.expr(_ROWS),
+        "n_won": F.expr(_WON),
+        "n_lost": F.expr(_LOST),
         "accuracy": accuracy,
         "precision_won": precision,
         "recall_won": recall,
         "f1_won": f1,
-        "mcc": _matthews(*(count.cast("double") for count in (tn, fp, fn, tp))),
+        "mcc": F.expr(_matthews()),
         "majority_accuracy": majority,
         "gain": accuracy - majority,
     }
@@ -55,44 +58,22 @@ def majority_accuracy(won: Column, lost: Column) -> Column:
 
 def confusion_rows() -> Column:
     """A generator of the two rows of the confusion matrix, lost first."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(actual).alias("actual_class"),
-                    F.col(as_lost).alias("predicted_lost"),
-                    F.col(as_won).alias("predicted_won"),
-                )
-                for actual, as_lost, as_won in ((0, "tn", "fp"), (1, "fn", "tp"))
-            )
-        )
-    )
+    columns = ("actual_class", "predicted_lost", "predicted_won")
+    return _rows(columns, ("0", "tn", "fp"), ("1", "fn", "tp"))
 
 
 def class_report_rows() -> Column:
     """A generator of five rows: each class, accuracy, and the plain and weighted averages."""
-    tn, fp, fn, tp = map(F.col, CONFUSION)
-    n_lost, n_won = tn + fp, tp + fn
-    total = n_lost + n_won
-    lost, won = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
-    rows = (
-        (LOST, lost, n_lost),
-        (WON, won, n_won),
-        ("accuracy", [_share(tp + tn, total)] * 3, total),
-        ("macro avg", [(a + b) / 2 for a, b in zip(lost, won)], total),
-        ("weighted avg", [_share(a * n_lost + b * n_won, total) for a, b in zip(lost, won)], total),
-    )
-    return F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.lit(title).alias("report_row"),
-                    *(value.alias(name) for name, value in zip(REPORT_METRICS, values)),
-                    support.alias("support"),
-                )
-                for title, values, support in rows
-            )
-        )
+    lost, won = _class_scores("tn", "fn", "fp"), _class_scores("tp", "fp", "fn")
+    plain = (f"({a} + {b}) / 2" for a, b in zip(lost, won))
+    weighted = (_share(f"{a} * {_LOST} + {b} * {_WON}", _ROWS) for a, b in zip(lost, won))
+    return _rows(
+        ("report_row", *REPORT_METRICS, "support"),
+        (f"'{LOST}'", *lost, _LOST),
+        (f"'{WON}'", *won, _WON),
+        ("'accuracy'", *[_share("tp + tn", _ROWS)] * 3, _ROWS),
+        ("'macro avg'", *plain, _ROWS),
+        ("'weighted avg'", *weighted, _ROWS),
     )
 
 
@@ -101,21 +82,25 @@ def for_display(*metrics: str) -> dict[str, Column]:
     return {name: F.bround(name, REPORT_PLACES) for name in metrics}
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def _rows(columns: Sequence[str], *rows: Sequence[str]) -> Column:
+    values = ", ".join(value for row in rows for value in row)
+    return F.expr(f"stack({len(rows)}, {values})").alias(*columns)
+
+
+def _share(part: str, whole: str) -> str:
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def _class_scores(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
+def _class_scores(hits: str, false_alarms: str, misses: str) -> list[str]:
     """Precision, recall and F1 of one class."""
     return [
-        _share(hits, hits + false_alarms),
-        _share(hits, hits + misses),
-        _share(2 * hits, 2 * hits + false_alarms + misses),
+        _share(hits, f"{hits} + {false_alarms}"),
+        _share(hits, f"{hits} + {misses}"),
+        _share(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
     ]
 
 
-def _matthews(tn: Column, fp: Column, fn: Column, tp: Column) -> Column:
-    """Takes doubles, because the product of the margins outgrows a bigint at 110,000 rows."""
-    predicted_margins = (tp + fp) * (tn + fn)
-    actual_margins = (tp + fn) * (tn + fp)
-    return _share(tp * tn - fp * fn, F.sqrt(predicted_margins * actual_margins))
+def _matthews() -> str:
+    """In doubles, because the product of the margins outgrows a bigint at 110,000 rows."""
+    margins = f"(double(tp + fp) * (tn + fn)) * (double({_WON}) * {_LOST})"
+    return _share("double(tp) * tn - double(fp) * fn", f"sqrt({margins})")

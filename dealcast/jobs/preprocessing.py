@@ -73,7 +73,7 @@ def encode_design_matrix(
     split = split_uploads(spark, source_dir)
     path = f"{output_folder(spark, output_dir, 'encoding')}/encoding.json"
     fit_encoding(split.refit, DEAL_ROLES, split.n_refit).save(spark, path)
-    vector = Encoding.load(spark, path).vector()
+    vector = Encoding.load(spark, path).vector
     return split.rows.select(
         "row_id", (~split.in_refit).alias("is_test"), TARGET, vector.alias("features")
     )

@@ -47,7 +47,7 @@ class WinModel:
     def score(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, or all, followed by the classifier's outputs."""
         require_features(rows, self.encoding.roles)
-        encoded = rows.select(*(kept or ["*"]), self.encoding.vector().alias(VECTOR))
+        encoded = rows.select(*(kept or ["*"]), self.encoding.vector.alias(VECTOR))
         return self.classifier.score(encoded).drop(VECTOR)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -25,7 +25,7 @@ MAX_PARTITION_ROWS = 500_000
 class Design:
     """Labelled rows, the ``keys`` that identify them and their encoding.
 
-    ``core_share`` is the part of the cluster that one fit should plan for.
+    ``core_share`` is the part of the cluster that a fit may fill even if its rows need less.
     """
 
     rows: DataFrame
@@ -45,7 +45,7 @@ class Design:
 
     @property
     def cores(self) -> int:
-        return math.ceil(self.core_share * self.rows.sparkSession.sparkContext.defaultParallelism)
+        return self.rows.sparkSession.sparkContext.defaultParallelism
 
     def laid_out(self, cores: int | None = None) -> Design:
         """The rows spread evenly by their keys, for a fit that passes over them many times.
@@ -70,7 +70,7 @@ class Design:
             )
         # MLlib cuts the lineage of a long fit only if the context knows a checkpoint folder.
         shared_folder(self.rows.sparkSession)
-        vector = self.encoding.vector()
+        vector = self.encoding.vector
         if with_ones:
             vector = F.concat(vector, F.array(F.lit(1.0)))
         class_size = F.when(F.col(TARGET) == 1, self.n_won).otherwise(self.n_lost)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +75,7 @@ class Encoding:
         levels = [one.feature for one in self.categorical for _ in one.levels]
         return [one.feature for one in self.numeric] + levels
 
+    @cached_property
     def vector(self) -> Column:
         """The encoded row as an array of doubles: numbers first, then categories."""
         return F.concat(self._scaled_numbers(), *(one.one_hot() for one in self.categorical))

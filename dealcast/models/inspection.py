@@ -99,7 +99,7 @@ def loss_curve(boosting: GradientBoosting, design: Design, test: DataFrame) -> D
     """
     spark = test.sparkSession
     encoded_test = test.select(
-        array_to_vector(design.encoding.vector()).alias("features"), F.col(TARGET).alias("label")
+        array_to_vector(design.encoding.vector).alias("features"), F.col(TARGET).alias("label")
     )
     class_size = F.when(F.col(TARGET) == 1, design.n_won).otherwise(design.n_lost)
     fit_losses, test_losses, (baseline,) = concurrently(

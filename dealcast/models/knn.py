@@ -34,7 +34,7 @@ class NearestNeighbours(Classifier):
         points = design.rows.select(
             F.struct(*design.keys).alias("key"),
             F.col(TARGET).alias("label"),
-            design.encoding.vector().alias("vector"),
+            design.encoding.vector.alias("vector"),
         )
         return cls(NeighbourIndex.build(points, design.n_rows, design.width, k, layout), recall)
 

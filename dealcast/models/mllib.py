@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from abc import abstractmethod
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -62,6 +63,12 @@ BOOSTING_SETTINGS = {
 }
 _BALANCED = {"weightCol": "weight", "minInfoGain": MIN_GAIN, "seed": SEED}
 
+# PySpark 4.1 lists a model's parameters by reading every attribute that is not a plain property.
+# Each fit and each load would thus wrap every tree, which for the forest takes 27,000 JVM calls.
+for _ensemble in (RandomForestRegressionModel, GBTClassificationModel):
+    if isinstance(_ensemble.trees, cached_property):
+        _ensemble.trees = property(_ensemble.trees.func)
+
 
 @dataclass(frozen=True)
 class MllibClassifier(Classifier):
@@ -130,9 +137,10 @@ class RandomForest(MllibClassifier):
     def fit(cls, design: Design, **settings: Any) -> Self:
         settings = {**_BALANCED, **FOREST_SETTINGS, **settings}
         n_trees, seed = settings.pop("numTrees"), settings.pop("seed")
-        cores_needed = math.ceil(design.n_rows / FOREST_ROWS_PER_CORE)
-        n_groves = max(1, min(design.cores // cores_needed, n_trees // MIN_GROVE_TREES))
-        rows = design.laid_out(design.cores // n_groves).for_mllib()
+        needed = min(math.ceil(design.n_rows / FOREST_ROWS_PER_CORE), design.cores)
+        cores = max(needed, math.floor(design.core_share * design.cores))
+        n_groves = max(1, min(cores // needed, n_trees // MIN_GROVE_TREES))
+        rows = design.laid_out(cores // n_groves).for_mllib()
 
         def grow(grove: int) -> RandomForestRegressionModel:
             size = len(range(grove, n_trees, n_groves))

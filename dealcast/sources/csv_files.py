@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealcast.functions.parsing import closes_quotes
+
 _WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -34,8 +36,12 @@ LEADERBOARD_HEADERS = {
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV as text columns. Fields may span lines; all files must share one header."""
-    return spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    """Headered CSV as text columns. All files must share one header.
+
+    A file whose fields may span lines cannot be split across tasks, so a scan first looks for any.
+    """
+    spanning = not spark.read.text(path).where(~closes_quotes(F.col("value"))).isEmpty()
+    return spark.read.csv(path, header=True, escape='"', multiLine=spanning, enforceSchema=False)
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

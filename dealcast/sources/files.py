@@ -30,7 +30,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def same_place(spark: SparkSession, *paths: str) -> bool:
     """Whether the paths are spellings of one location."""
     located = (_locate(spark, path) for path in paths)
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    qualified = (file_system.makeQualified(location) for file_system, location in located)
+    return len({location.toString().rstrip("/") for location in qualified}) == 1
 
 
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:

@@ -159,6 +159,11 @@ def test_groves_add_up_to_the_requested_forest(designs):
     assert len({grove.getSeed() for grove in groves}) == len(groves)
 
 
+def test_the_trees_of_an_ensemble_are_wrapped_only_on_request(designs):
+    model = GradientBoosting.fit(designs[0], maxIter=2).model
+    assert "trees" not in vars(model) and len(model.trees) == 2
+
+
 def test_fitting_needs_rows_of_both_classes(spark):
     rows = frame(spark, "id int, x int, target int", (1, 1, 1), (2, 2, 1))
     roles = FeatureRoles(("x",), ())

@@ -5,6 +5,7 @@ import pytest
 from dealcast.errors import InputError
 from dealcast.jobs import ingest
 from dealcast.jobs.features import build_features_from_exports
+from dealcast.sources.csv_files import read_csv
 from dealcast.sources.csv_folder import ExportFormat, read_export_folder, read_lines
 from tests.helpers import read_source, rows_of, settings, write_source
 
@@ -94,6 +95,16 @@ def test_a_file_that_is_split_across_tasks_keeps_its_header(spark, tmp_path):
         assert lines.groupBy("header_text").count().collect() == [("id", 2_000)]
 
 
+@pytest.mark.parametrize("note, is_split", [("a, b", True), ("two\nlines", False)])
+def test_an_upload_is_split_across_tasks_unless_fields_span_lines(spark, tmp_path, note, is_split):
+    path = tmp_path / "upload.csv"
+    path.write_text("id,note\n" + "".join(f'{number},"{note}"\n' for number in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        rows = read_csv(spark, str(path))
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(rows) == sorted((str(number), note) for number in range(500))
+
+
 def test_loading_again_replaces_the_tables_and_the_quarantine(spark, tmp_path):
     texts = [
         ("order.csv", "1,9k"),

@@ -15,7 +15,7 @@ from tests.helpers import as_on_a_cluster, copy_sources, frame, read_source, wit
 
 
 def vectors(rows, encoding):
-    return [vector for (vector,) in rows.select(encoding.vector()).collect()]
+    return [vector for (vector,) in rows.select(encoding.vector).collect()]
 
 
 def test_numbers_take_the_interpolated_median_and_the_population_spread(spark):
