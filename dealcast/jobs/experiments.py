@@ -15,7 +15,7 @@ from dealcast.models.base import VECTOR
 from dealcast.models.logistic import Logistic, Variant
 from dealcast.operators.evaluation import measure
 from dealcast.plans.deals import closed_deals
-from dealcast.plans.outcomes import OUTCOME_FEATURES, with_known_win_history
+from dealcast.plans.outcomes import OUTCOME_FEATURES, with_win_history
 from dealcast.schema import FEATURES, PROBABILITY, TARGET
 from dealcast.session import concurrently, map_concurrently, small_frame
 from dealcast.sources.crm import read_crm
@@ -129,7 +129,7 @@ def leak_free_model_comparison(spark: SparkSession, source_dir: str) -> DataFram
     def leak_free_rows() -> DataFrame:
         standing = split.rows.drop(*OUTCOME_FEATURES)
         deals = closed_deals(crm.opportunities)
-        return materialize(with_known_win_history(standing, deals, split.order))
+        return materialize(with_win_history(standing, split.order, known=deals))
 
     as_built, leak_free = concurrently(
         spark,

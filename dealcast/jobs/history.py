@@ -81,7 +81,7 @@ def leak_free_win_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the three win rates only from outcomes known when each closed deal was created."""
     deals = read_closed_deals(spark, source_dir)
     rows = deals.select(*DEAL_ORDER, TARGET, *(history.key for history in outcomes.WIN_HISTORIES))
-    return outcomes.with_known_win_history(rows, deals).select(
+    return outcomes.with_win_history(rows, known=deals).select(
         "id", TARGET, *outcomes.OUTCOME_FEATURES
     )
 

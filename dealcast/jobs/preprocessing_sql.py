@@ -49,7 +49,13 @@ labelled AS (
     FROM categories c JOIN levels l ON l.feature = c.feature
 )"""
 
-NUMERIC_SCALING_SQL = f"WITH {ENCODING_TABLES_SQL} FROM scaling"
+_EVERY_NUMERIC_FEATURE = f"(SELECT unnest({_NUMERIC}) AS feature)"
+
+NUMERIC_SCALING_SQL = f"""
+WITH {ENCODING_TABLES_SQL}
+SELECT * REPLACE (coalesce(n_missing, 0) AS n_missing, coalesce(dropped, true) AS dropped)
+FROM {_EVERY_NUMERIC_FEATURE} LEFT JOIN scaling USING (feature)
+"""
 
 CATEGORY_LEVELS_SQL = f"WITH {ENCODING_TABLES_SQL} FROM levels"
 
@@ -72,13 +78,15 @@ WITH {ENCODING_TABLES_SQL}, fitted AS (
     SELECT feature, avg((x IS NULL)::INT) AS fit_null_share, avg(x) AS fit_mean,
            stddev_pop(x) AS spread, min(x) AS lowest, max(x) AS highest
     FROM numbers WHERE NOT is_test GROUP BY feature
+), drift AS (
+    SELECT feature, fit_null_share, avg((x IS NULL)::INT) AS test_null_share, fit_mean,
+           avg(x) AS test_mean,
+           CASE WHEN lowest < highest THEN (avg(x) - fit_mean) / spread END AS mean_shift,
+           avg((x < lowest OR x > highest)::INT) AS outside_share
+    FROM numbers LEFT JOIN fitted USING (feature)
+    WHERE is_test GROUP BY feature, fit_null_share, fit_mean, spread, lowest, highest
 )
-SELECT feature, fit_null_share, avg((x IS NULL)::INT) AS test_null_share, fit_mean,
-       avg(x) AS test_mean,
-       CASE WHEN lowest < highest THEN (avg(x) - fit_mean) / spread END AS mean_shift,
-       avg((x < lowest OR x > highest)::INT) AS outside_share
-FROM numbers LEFT JOIN fitted USING (feature)
-WHERE is_test GROUP BY feature, fit_null_share, fit_mean, spread, lowest, highest
+FROM {_EVERY_NUMERIC_FEATURE} LEFT JOIN drift USING (feature)
 """
 
 CATEGORY_DRIFT_SQL = f"""

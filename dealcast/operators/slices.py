@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealcast.operators.columns import with_computed_once
+from dealcast.operators.columns import quoted, with_computed_once
 from dealcast.schema import SEED
 
 SLICE = "_slice"
@@ -145,13 +145,13 @@ class Slices:
 
     def _bisect(self, rows: DataFrame, how: str) -> DataFrame:
         """Find each row among its group's cuts, by a binary search in generated code."""
-        position, passed = F.struct(*self.order), F.col("_passed")
+        position = f"struct({', '.join(map(quoted, self.order))})"
         rows = self._with_group(rows).join(F.broadcast(self.cuts), _GROUP, how)
         rows = rows.withColumn("_passed", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
-            beyond = F.get(_CUTS, passed + (2**bit - 1)) < position
-            rows = rows.withColumn("_passed", passed + F.when(beyond, 2**bit).otherwise(0))
-        found = {SLICE: passed, _ON_CUT: F.get(_CUTS, passed).eqNullSafe(position)}
+            beyond = f"get({_CUTS}, _passed + {2**bit - 1}) < {position}"
+            rows = rows.withColumn("_passed", F.expr(f"_passed + IF({beyond}, {2**bit}, 0)"))
+        found = {SLICE: F.col("_passed"), _ON_CUT: F.expr(f"get({_CUTS}, _passed) <=> {position}")}
         return with_computed_once(rows, found).drop("_passed", _CUTS)
 
     def _per_slice(self, aggregates: Mapping[str, Column]) -> DataFrame:

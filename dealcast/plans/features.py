@@ -27,8 +27,7 @@ from dealcast.plans.outcomes import (
     OUTCOME_FEATURES,
     OWNER_HISTORY,
     SOURCE_HISTORY,
-    size_and_win_rate,
-    with_known_win_history,
+    size_and_prior,
     with_win_history,
     with_win_rates,
 )
@@ -90,12 +89,8 @@ def open_rows(features: DataFrame) -> DataFrame:
 
 def _features(deals: DataFrame, crm: CrmTables, options: FeatureOptions) -> DataFrame:
     rows = _deal_rows(deals, crm, options)
-    if options.leak_free:
-        known = with_known_win_history(rows, closed_deals(crm.opportunities), ROW_ORDER)
-        featured = _standing_features(materialize(known), crm, _events(crm))
-    else:
-        featured = _all_features(rows, crm)
-    return featured.select(*FEATURE_TABLE_COLUMNS)
+    known = closed_deals(crm.opportunities) if options.leak_free else None
+    return _all_features(rows, crm, known).select(*FEATURE_TABLE_COLUMNS)
 
 
 def _deal_rows(deals: DataFrame, crm: CrmTables, options: FeatureOptions) -> DataFrame:
@@ -104,18 +99,18 @@ def _deal_rows(deals: DataFrame, crm: CrmTables, options: FeatureOptions) -> Dat
     return materialize(with_leads(deals.select(*_DEAL_COLUMNS), crm.leads))
 
 
-def _all_features(rows: DataFrame, crm: CrmTables) -> DataFrame:
+def _all_features(rows: DataFrame, crm: CrmTables, known: DataFrame | None) -> DataFrame:
     """Shuffle the rows once per key: by source, by owner and by account.
 
     Each profile joins during the shuffle of its own key, and contacts, orders and the account's
     outcomes share one. The account comes last because it widens the rows most.
     """
-    n_rows, prior = size_and_win_rate(rows)
+    n_rows, prior = size_and_prior(rows, known)
     by_source, by_owner, by_account = concurrently(
         rows.sparkSession,
-        lambda: SOURCE_HISTORY.plan(rows, ROW_ORDER, n_rows=n_rows),
-        lambda: OWNER_HISTORY.plan(rows, ROW_ORDER, n_rows=n_rows),
-        lambda: ACCOUNT_HISTORY.plan(rows, ROW_ORDER, events=_events(crm)),
+        lambda: SOURCE_HISTORY.plan(rows, ROW_ORDER, known, n_rows=n_rows),
+        lambda: OWNER_HISTORY.plan(rows, ROW_ORDER, known, n_rows=n_rows),
+        lambda: ACCOUNT_HISTORY.plan(rows, ROW_ORDER, known, events=_events(crm)),
     )
     rows = by_source.attach(rows)
     rows = by_owner.attach(rows, owner_profiles(crm.users))

@@ -8,9 +8,9 @@ period alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from dealcast.operators.history import History, plan_history
 from dealcast.operators.splits import split_chronologically
 from dealcast.plans.deals import DEAL_ORDER
 from dealcast.schema import TARGET
-from dealcast.session import concurrently, map_concurrently
+from dealcast.session import concurrently
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,24 @@ class WinHistory:
         self,
         rows: DataFrame,
         order: Sequence[str],
+        known: DataFrame | None = None,
         events: DataFrame | None = None,
         n_rows: int | None = None,
     ) -> History:
-        """Plan the sums of :meth:`amounts`, and of any events under the same key."""
-        return plan_history(rows, self.key, order, self.amounts(), events, n_rows)
+        """Plan the sums of :meth:`amounts`, and of any other ``events`` under the same key.
+
+        Args:
+            known: closed deals that count once their outcome was known, in place of the rows.
+                Each of them has at least one of the rows.
+            n_rows: the number of rows, if it is known and there are no other events.
+        """
+        if known is None:
+            return plan_history(rows, self.key, order, self.amounts(), events, n_rows)
+        timeline = known_outcomes(known, self.key, self.opps, self.wins)
+        if events is not None:
+            timeline = timeline.unionByName(events, allowMissingColumns=True)
+        bound = None if n_rows is None else 2 * n_rows
+        return plan_history(rows, self.key, order, events=timeline, n_rows=bound)
 
     def counts(self) -> dict[str, Column]:
         """The summed amounts; null for a deal without the key, which has no such history."""
@@ -83,36 +96,33 @@ def size_and_win_rate(rows: DataFrame) -> tuple[int, float | None]:
     return tuple(rows.agg(F.count("*"), F.avg(TARGET)).first())
 
 
+def size_and_prior(rows: DataFrame, known: DataFrame | None) -> tuple[int, float | None]:
+    """The number of rows, and their win rate or else that of the ``known`` deals' train period."""
+    if known is None:
+        return size_and_win_rate(rows)
+    n_rows, (_, prior) = concurrently(
+        rows.sparkSession,
+        rows.count,
+        lambda: size_and_win_rate(split_chronologically(known, DEAL_ORDER).train),
+    )
+    return n_rows, prior
+
+
 def with_win_history(
     rows: DataFrame,
     order: Sequence[str] = DEAL_ORDER,
     histories: Sequence[WinHistory] = WIN_HISTORIES,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """Add counts and win rates over the rows that were created earlier."""
-    n_rows, prior = size_and_win_rate(rows)
-    counted = _attach(rows, histories, lambda history: history.plan(rows, order, n_rows=n_rows))
-    return with_win_rates(counted, prior, histories)
-
-
-def with_known_win_history(
-    rows: DataFrame, deals: DataFrame, order: Sequence[str] = DEAL_ORDER
-) -> DataFrame:
-    """Add counts and win rates over the closed ``deals`` known when each row was created.
+    """Add counts and win rates over the rows that were created earlier.
 
-    Every deal has at least one of the ``rows``, so one count bounds all three timelines.
+    With ``known``, they are over those of these closed deals whose outcome was known at the time.
     """
-    n_rows = 2 * rows.count()
-
-    def plan(history: WinHistory) -> History:
-        events = known_outcomes(deals, history.key, history.opps, history.wins)
-        return plan_history(rows, history.key, order, events=events, n_rows=n_rows)
-
-    counted, (_, prior) = concurrently(
-        rows.sparkSession,
-        lambda: _attach(rows, WIN_HISTORIES, plan),
-        lambda: size_and_win_rate(split_chronologically(deals, DEAL_ORDER).train),
-    )
-    return with_win_rates(counted, prior)
+    n_rows, prior = size_and_prior(rows, known)
+    plans = (partial(history.plan, rows, order, known, n_rows=n_rows) for history in histories)
+    planned = concurrently(rows.sparkSession, *plans)
+    counted = reduce(lambda so_far, history: history.attach(so_far), planned, rows)
+    return with_win_rates(counted, prior, histories)
 
 
 def with_win_rates(
@@ -135,10 +145,3 @@ def known_outcomes(deals: DataFrame, key: str, closed: str, won: str) -> DataFra
         F.lit(1).alias(closed),
         F.col(TARGET).alias(won),
     )
-
-
-def _attach(
-    rows: DataFrame, histories: Sequence[WinHistory], plan: Callable[[WinHistory], History]
-) -> DataFrame:
-    planned = map_concurrently(rows.sparkSession, plan, histories)
-    return reduce(lambda counted, history: history.attach(counted), planned, rows)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from dealcast.schema import TABLES
 from dealcast.session import start_session
 from tests.awkward_tables import write_awkward_tables
+from tests.helpers import write_source
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,11 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(small_dir, tmp_path_factory) -> str:
     return write_awkward_tables(small_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_source(folder, table, [])
+    return str(folder)
