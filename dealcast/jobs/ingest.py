@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.errors import InputError
@@ -36,7 +36,7 @@ def load_crm_csv_exports(
         *(partial(_load_export, lines, folder, file_name) for file_name in EXPORTS),
     )
     records = (
-        {"file_name": file_name, "n_rejected": n_rejected.get(file_name, 0), **column.asDict()}
+        {"file_name": file_name, "n_rejected": n_rejected.get(file_name, 0), **column}
         for file_name, profile in zip(EXPORTS, profiles)
         if file_name in present
         for column in profile
@@ -82,7 +82,7 @@ def _write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     return write_table(malformed.select(*lines.columns, REASON), f"{folder}/quarantine")
 
 
-def _load_export(lines: DataFrame, folder: str, file_name: str) -> list[Row]:
+def _load_export(lines: DataFrame, folder: str, file_name: str) -> list[dict]:
     """Write one export's table, and profile its columns from what was written."""
     columns = csv_lines.export_columns(file_name)
     parsed = csv_lines.parse_lines(lines.where(F.col("file_name") == file_name), columns)
@@ -90,15 +90,17 @@ def _load_export(lines: DataFrame, folder: str, file_name: str) -> list[Row]:
         csv_lines.accepted(parsed).select(*columns, "line_id", UNPARSED),
         table_path(folder, EXPORTS[file_name]),
     )
-    profiles = []
-    for name in columns:
-        n_unparsed = F.count_if(F.array_contains(UNPARSED, name))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("n_accepted"),
-                (F.count("*") - F.count(name) - n_unparsed).alias("n_missing"),
-                n_unparsed.alias("n_unparsed"),
-            )
-        )
-    return table.agg(F.array(*profiles)).first()[0]
+    n_accepted, filled, unparsed = table.agg(
+        F.count("*"),
+        F.array(*map(F.count, columns)),
+        F.array(*(F.count_if(F.array_contains(UNPARSED, name)) for name in columns)),
+    ).first()
+    return [
+        {
+            "column_name": name,
+            "n_accepted": n_accepted,
+            "n_missing": n_accepted - n_filled - n_unparsed,
+            "n_unparsed": n_unparsed,
+        }
+        for name, n_filled, n_unparsed in zip(columns, filled, unparsed)
+    ]

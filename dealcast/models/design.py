@@ -48,7 +48,7 @@ class Design:
         return self.rows.sparkSession.sparkContext.defaultParallelism
 
     def laid_out(self, cores: int | None = None) -> Design:
-        """The rows spread evenly by their keys, for a fit that passes over them many times.
+        """The rows spread evenly by their keys, for a fit that samples them many times.
 
         Seeded sampling then draws the same rows however the input was stored, and again when a
         lost partition is recomputed.

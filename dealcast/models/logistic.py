@@ -65,8 +65,11 @@ class Logistic(Classifier):
 
     @classmethod
     def fit_variants(cls, design: Design, variants: Sequence[Variant]) -> list[Logistic]:
-        """Fit several models side by side on one cached copy of the encoded rows."""
-        with cached(design.laid_out().for_mllib(with_ones=True)) as rows:
+        """Fit several models side by side on one cached copy of the encoded rows.
+
+        Nothing is drawn at random, so the rows stay in the partitions that they were read in.
+        """
+        with cached(design.for_mllib(with_ones=True)) as rows:
             return map_concurrently(rows.sparkSession, partial(_fit, design, rows), variants)
 
     def probability(self) -> Column:

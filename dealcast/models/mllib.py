@@ -35,7 +35,7 @@ from dealcast.errors import FittingError
 from dealcast.models.base import VECTOR, Classifier
 from dealcast.models.design import Design
 from dealcast.schema import PROBABILITY, SEED
-from dealcast.session import cached, map_concurrently
+from dealcast.session import map_concurrently
 from dealcast.sources import files
 
 # Gains below this are floating-point noise in a node that is already pure.
@@ -52,6 +52,8 @@ FOREST_SETTINGS = {
     "maxDepth": 8,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "sqrt",
+    # Histograms of this size stay in the processor's cache. Raise it if the rows spill to disk,
+    # since the forest then needs fewer passes over them.
     "maxMemoryInMB": 8,
 }
 BOOSTING_SETTINGS = {
@@ -148,8 +150,7 @@ class RandomForest(MllibClassifier):
                 numTrees=size, seed=seed + grove * 2**32, predictionCol=f"grove_{grove}", **settings
             ).fit(rows)
 
-        with cached(rows):
-            return cls(PipelineModel(map_concurrently(rows.sparkSession, grow, range(n_groves))))
+        return cls(PipelineModel(map_concurrently(rows.sparkSession, grow, range(n_groves))))
 
     def importances(self) -> list[float]:
         """Each encoded column's share of the impurity decrease."""

@@ -29,8 +29,8 @@ def with_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str]) ->
 def touched_by(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs among the changes.
 
-    An outer or anti join from the changes would shuffle the whole table. This way round Spark can
-    broadcast their keys while these are few, and the table is only scanned.
+    An outer or anti join from the changes would shuffle the whole table. In this direction Spark
+    can broadcast their keys while these are few, and the table is only scanned.
     """
     return table.join(changes.select(key).distinct(), key, "left_semi")
 

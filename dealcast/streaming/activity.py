@@ -86,6 +86,7 @@ def stream_prior_orders(
 
 
 def _first_totals(deals: DataFrame, events: DataFrame) -> DataFrame:
+    """New deals' totals over the orders that have arrived so far."""
     return _as_stored(totals_as_of(deals, events, "account_id", DEAL_ORDER))
 
 

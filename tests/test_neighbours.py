@@ -62,6 +62,14 @@ def test_queries_deep_inside_their_own_cell_visit_no_other(spark):
     assert ids.tolist() == [[0, 1], [5, 4]]
 
 
+def test_blocks_may_be_dealt_no_points_or_no_queries(spark):
+    points = np.arange(8.0)[:, None] ** 2
+    index = build_index(spark, points, 2, Layout(4, 1, 1, 1))
+    ids, _ = as_matrices(index.nearest(as_queries(spark, points)), len(points))
+    assert ids.tolist() == [[0, 1], *([own, own - 1] for own in range(1, 8))]
+    assert index.about_nearest(as_queries(spark, points).limit(0), 0.9).isEmpty()
+
+
 @pytest.mark.parametrize("recall, at_least", [(0.95, 0.9), (0.01, 0.0)])
 def test_the_approximate_search_fills_every_list_and_meets_its_recall(
     spark, medium_dir, recall, at_least
