@@ -68,7 +68,7 @@ class Design:
                 f"The fitting rows need both classes but hold {self.n_won} won "
                 f"and {self.n_lost} lost deals"
             )
-        # MLlib cuts the lineage of a long fit only if the context knows a checkpoint folder.
+        # The lineage of a long fit can be cut only if the context knows a checkpoint folder.
         shared_folder(self.rows.sparkSession)
         vector = self.encoding.vector
         if with_ones:

@@ -3,6 +3,9 @@
 The single tree and the forest are fitted as regressions on the 0/1 label. Its variance is half the
 Gini impurity, so the splits are the same, and a leaf's mean is its share of wins. MLlib's
 classification trees would merge sibling leaves that vote alike, and so coarsen the probabilities.
+
+The two ensembles checkpoint their rows first. Each of their hundreds of jobs would otherwise ship
+the whole plan behind the rows to its tasks.
 """
 
 from __future__ import annotations
@@ -142,7 +145,7 @@ class RandomForest(MllibClassifier):
         needed = min(math.ceil(design.n_rows / FOREST_ROWS_PER_CORE), design.cores)
         cores = max(needed, math.floor(design.core_share * design.cores))
         n_groves = max(1, min(cores // needed, n_trees // MIN_GROVE_TREES))
-        rows = design.laid_out(cores // n_groves).for_mllib()
+        rows = design.laid_out(cores // n_groves).for_mllib().checkpoint()
 
         def grow(grove: int) -> RandomForestRegressionModel:
             size = len(range(grove, n_trees, n_groves))
@@ -185,7 +188,7 @@ class GradientBoosting(MllibClassifier):
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
         boosting = GBTClassifier(**{"seed": SEED, **BOOSTING_SETTINGS, **settings})
-        return cls(boosting.fit(design.laid_out().for_mllib()))
+        return cls(boosting.fit(design.laid_out().for_mllib().checkpoint()))
 
     def outputs(self) -> dict[str, Column]:
         return {PROBABILITY: _positive_probability()}
