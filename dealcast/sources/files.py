@@ -80,3 +80,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary_folder` early. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written the suffix of their real format."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not location.getFileSystem(file_system.getConf()).rename(status.getPath(), renamed):
+                raise OSError(f"{name} could not be renamed in {folder}")

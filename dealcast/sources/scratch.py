@@ -6,6 +6,8 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,10 @@ from dealcast.errors import ConfigurationError
 from dealcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A local property of the Spark context, so that concurrent pieces of one job share their scope.
+_SCOPE_PROPERTY = "dealcast.scratchScope"
 
 logger = logging.getLogger(__name__)
 _choosing_folder = threading.Lock()
@@ -51,10 +57,56 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy survives lost executors, cuts the lineage, lets later passes read only the columns
     they need, and tells Spark its true size when a join strategy is chosen. It is removed when
-    the application ends.
+    the enclosing :func:`scratch_scope` ends, or else with the application.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        files.remove_temporary_folder(rows.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every table that was materialized inside it."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files.remove_temporary_folder(spark, folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, not at some later garbage collection.
+
+    A chain of materialized steps then needs disk for its largest step instead of for their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as a materialized table does."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
