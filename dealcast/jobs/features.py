@@ -16,7 +16,7 @@ from dealcast.schema import DEAL_ROLES, FEATURES, TARGET
 from dealcast.session import concurrently
 from dealcast.sources import files
 from dealcast.sources.crm import read_crm, read_crm_table
-from dealcast.sources.csv_folder import ExportFormat, read_export_folder
+from dealcast.sources.csv_folder import PLAIN_LINES, ExportFormat, read_export_folder
 from dealcast.sources.scratch import output_folder
 from dealcast.sources.tables import write_table
 
@@ -55,7 +55,7 @@ def build_features_from_exports(
     data_dir: str,
     output_dir: str | None = None,
     options: FeatureOptions = FeatureOptions(),
-    export_format: ExportFormat = ExportFormat(),
+    export_format: ExportFormat = PLAIN_LINES,
     strict: bool = False,
 ) -> DataFrame:
     """Build the same table straight from a folder of the CRM's six CSV exports.
@@ -63,14 +63,10 @@ def build_features_from_exports(
     Malformed lines and records that cannot be placed go to ``quarantine`` with file and reason.
     With ``strict``, an undated closed deal, contact or order fails the job instead.
     """
-    crm, quarantine = read_export_folder(spark, data_dir, export_format, strict)
+    exports = read_export_folder(spark, data_dir, export_format, strict)
     folder = output_folder(spark, output_dir, "features")
-    features, _ = concurrently(
-        spark,
-        lambda: _write_features(closed_deal_features(crm, options), folder, "deal_features"),
-        lambda: write_table(quarantine, f"{folder}/quarantine"),
-    )
-    return features
+    exports.write_quarantine(folder)
+    return _write_features(closed_deal_features(exports.crm, options), folder, "deal_features")
 
 
 def open_deal_features(
@@ -88,9 +84,9 @@ def open_deal_features(
 def enrich_closed_deals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label the closed deals and attach their account's and their owner's profile."""
     closed = read_closed_deals(spark, source_dir)
-    closed = deals.with_owner(closed, read_crm_table(spark, source_dir, "crm_users"))
-    closed = deals.with_account(closed, read_crm_table(spark, source_dir, "crm_accounts"))
-    return closed.withColumns(deals.profile_features()).select(
+    owned = deals.with_owner(closed, read_crm_table(spark, source_dir, "crm_users"))
+    profiled = deals.with_account(owned, read_crm_table(spark, source_dir, "crm_accounts"), closed)
+    return profiled.withColumns(deals.profile_features()).select(
         "id",
         TARGET,
         "account_type",

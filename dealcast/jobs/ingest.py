@@ -1,21 +1,27 @@
-"""Loading the raw lines of the CRM's CSV exports into typed tables."""
+"""Loading the CRM's CSV exports, as raw lines or as whole files, into typed tables."""
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealcast.errors import InputError
+from dealcast.functions.literals import array_literal
 from dealcast.functions.scalars import outcome
 from dealcast.schema import DEAL_ATTRIBUTES, TARGET
 from dealcast.session import concurrently, small_frame
 from dealcast.sources import csv_lines, files
-from dealcast.sources.csv_lines import EXPORTS, REASON, UNPARSED
-from dealcast.sources.scratch import output_folder
+from dealcast.sources.csv_folder import ExportFormat, read_export_folder
+from dealcast.sources.csv_lines import EXPORTS, REASON, TEXTS, UNPARSED
+from dealcast.sources.scratch import materialized, output_folder
 from dealcast.sources.tables import read_table, table_path, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def load_crm_csv_exports(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
@@ -23,23 +29,38 @@ def load_crm_csv_exports(
     """Load the six exports into typed tables and report missing and unparsable values per column.
 
     The output folder gets one table per export, named and typed like the CRM's own, and
-    ``quarantine`` with the malformed lines.
+    ``quarantine`` with the malformed lines. The lines are scanned and split once; each table then
+    reads only its own fields and is counted while it is written.
     """
     lines = _read_lines(spark, source_dir, *EXPORTS)
     folder = output_folder(spark, output_dir, "ingest")
     if files.same_place(spark, folder, source_dir):
         raise InputError(f"Loading into {source_dir} itself would replace its CRM tables")
-    present, n_rejected, *profiles = concurrently(
-        spark,
-        lambda: {name for (name,) in lines.select("file_name").distinct().collect()},
-        lambda: dict(_write_quarantine(lines, folder).groupBy("file_name").count().collect()),
-        *(partial(_load_export, lines, folder, file_name) for file_name in EXPORTS),
+
+    export = F.array_position(array_literal(EXPORTS, "string"), F.col("file_name")).cast("int")
+    declared = (list(csv_lines.export_columns(file_name)) for file_name in EXPORTS)
+    columns = F.element_at(array_literal(declared, "array<string>"), export)
+    malformed = F.col(REASON).isNotNull()
+    split = csv_lines.split_lines(lines).select(
+        "line_id",
+        F.when(~malformed, csv_lines.field_texts(columns)).alias(TEXTS),
+        F.when(malformed, F.struct(*lines.columns, REASON)).alias("line"),
+        F.when(malformed, 0).otherwise(export).alias("part"),
     )
+    with materialized(split, partition_by=["part"]) as split:
+        n_rejected, *profiles = concurrently(
+            spark,
+            partial(_write_quarantine, split.where("part = 0").select("line.*"), folder),
+            *(
+                partial(_load_export, split.where(F.col("part") == part), folder, file_name)
+                for part, file_name in enumerate(EXPORTS, 1)
+            ),
+        )
     records = (
         {"file_name": file_name, "n_rejected": n_rejected.get(file_name, 0), **column}
         for file_name, profile in zip(EXPORTS, profiles)
-        if file_name in present
         for column in profile
+        if column["n_accepted"] or file_name in n_rejected
     )
     schema = (
         "file_name string, column_name string, n_accepted bigint, n_rejected bigint, "
@@ -63,44 +84,75 @@ def ingest_opportunity_csv(
         outcome(F.col("stage_name")).alias(TARGET),
         F.size(UNPARSED).alias("n_unparsed"),
     )
+    malformed = csv_lines.rejected(csv_lines.split_lines(lines)).select(*lines.columns, REASON)
     folder = output_folder(spark, output_dir, "ingest")
     stored, _ = concurrently(
         spark,
         partial(write_table, records, f"{folder}/opportunity_records"),
-        partial(_write_quarantine, lines, folder),
+        partial(_write_quarantine, malformed, folder),
     )
     return stored
 
 
+def load_export_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_format: ExportFormat = ExportFormat(),
+    strict: bool = False,
+) -> DataFrame:
+    """Load a folder of export files, and tell for each file what became of its records.
+
+    The output folder gets one table per export, named like the CRM's own, and ``quarantine`` with
+    the records that were rejected or set aside.
+    """
+    exports = read_export_folder(spark, data_dir, export_format, strict)
+    folder = output_folder(spark, output_dir, "ingest")
+    concurrently(
+        spark,
+        partial(exports.write_quarantine, folder),
+        *(
+            partial(write_table, exports.table(file_name), table_path(folder, table))
+            for file_name, table in EXPORTS.items()
+        ),
+    )
+    return exports.file_counts()
+
+
 def _read_lines(spark: SparkSession, source_dir: str, *file_names: str) -> DataFrame:
     lines = read_table(spark, source_dir, "crm_csv_lines")
     return lines.where(F.col("file_name").isin(*file_names))
 
 
-def _write_quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    malformed = csv_lines.rejected(csv_lines.split_lines(lines))
-    return write_table(malformed.select(*lines.columns, REASON), f"{folder}/quarantine")
-
-
-def _load_export(lines: DataFrame, folder: str, file_name: str) -> list[dict]:
-    """Write one export's table, and profile its columns from what was written."""
-    columns = csv_lines.export_columns(file_name)
-    parsed = csv_lines.parse_lines(lines.where(F.col("file_name") == file_name), columns)
-    table = write_table(
-        csv_lines.accepted(parsed).select(*columns, "line_id", UNPARSED),
-        table_path(folder, EXPORTS[file_name]),
+def _write_quarantine(malformed: DataFrame, folder: str) -> Counter[str]:
+    """Write the malformed lines, log their reasons, and return their number for each export."""
+    quarantine = write_table(malformed, f"{folder}/quarantine")
+    totals = Counter()
+    for file_name, reason, size in sorted(quarantine.groupBy("file_name", REASON).count().collect()):
+        logger.warning("%s: %d line(s) rejected: %s", file_name, size, reason)
+        totals[file_name] += size
+    return totals
+
+
+def _load_export(split: DataFrame, folder: str, file_name: str) -> list[dict]:
+    """Write one export's table, and profile its columns on the way."""
+    columns, counts = csv_lines.export_columns(file_name), Observation()
+    table = csv_lines.with_typed_columns(split, columns).select(*columns, "line_id", UNPARSED)
+    unparsed = (F.count_if(F.array_contains(UNPARSED, name)) for name in columns)
+    observed = table.observe(
+        counts,
+        F.count("*").alias("n_accepted"),
+        *(F.count(name).alias(f"filled {name}") for name in columns),
+        *(count.alias(f"unparsed {name}") for name, count in zip(columns, unparsed)),
     )
-    n_accepted, filled, unparsed = table.agg(
-        F.count("*"),
-        F.array(*map(F.count, columns)),
-        F.array(*(F.count_if(F.array_contains(UNPARSED, name)) for name in columns)),
-    ).first()
+    write_table(observed, table_path(folder, EXPORTS[file_name]))
+    found = counts.get
     return [
         {
             "column_name": name,
-            "n_accepted": n_accepted,
-            "n_missing": n_accepted - n_filled - n_unparsed,
-            "n_unparsed": n_unparsed,
+            "n_accepted": found["n_accepted"],
+            "n_missing": found["n_accepted"] - found[f"filled {name}"] - found[f"unparsed {name}"],
+            "n_unparsed": found[f"unparsed {name}"],
         }
-        for name, n_filled, n_unparsed in zip(columns, filled, unparsed)
+        for name in columns
     ]

@@ -35,6 +35,17 @@ def touched_by(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return table.join(changes.select(key).distinct(), key, "left_semi")
 
 
+def with_parent(
+    rows: DataFrame, parents: DataFrame, key: str, row_id: str, basis: DataFrame | None = None
+) -> DataFrame:
+    """Left-join rows to their one parent. A key with very many rows, null too, joins in slices.
+
+    Hot keys are looked for in ``basis``: the same rows as they are stored, before other joins.
+    """
+    slices = plan_slices(rows if basis is None else basis, [key], [row_id])
+    return without_slices(slices.lookup(slices.assign(rows), parents))
+
+
 def with_children(parents: DataFrame, children: DataFrame, key: str, child_id: str) -> DataFrame:
     """Left-join parents to their children: a row per child, or one row without any.
 

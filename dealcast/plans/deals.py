@@ -18,7 +18,7 @@ from dealcast.functions.scalars import (
     offset_ratio,
     outcome,
 )
-from dealcast.operators.joins import with_children
+from dealcast.operators.joins import with_children, with_parent
 from dealcast.schema import LOST, TARGET, WON
 
 DEAL_ORDER = ("created_date", "id")
@@ -61,12 +61,12 @@ def owner_profiles(users: DataFrame) -> DataFrame:
     )
 
 
-def with_account(deals: DataFrame, accounts: DataFrame) -> DataFrame:
-    return deals.join(account_profiles(accounts), "account_id", "left")
+def with_account(deals: DataFrame, accounts: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    return with_parent(deals, account_profiles(accounts), "account_id", "id", basis)
 
 
 def with_owner(deals: DataFrame, users: DataFrame) -> DataFrame:
-    return deals.join(owner_profiles(users), "owner_id", "left")
+    return with_parent(deals, owner_profiles(users), "owner_id", "id")
 
 
 def with_every_lead(deals: DataFrame, leads: DataFrame) -> DataFrame:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealcast.functions.parsing import closes_quotes
+from dealcast.errors import InputError
+from dealcast.functions.parsing import quotes_whole_fields, unquote
+from dealcast.operators.columns import quoted, with_computed_once
+from dealcast.sources.csv_lines import REASON, TEXTS, reject_where, rejected, split_lines
+from dealcast.sources.csv_records import open_records
+from dealcast.sources.scratch import materialize
+
+EXCERPT_CHARS = 80
 
 _WRITE_OPTIONS = {
     "escape": '"',
@@ -36,12 +44,36 @@ LEADERBOARD_HEADERS = {
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV as text columns. All files must share one header.
+    """Headered CSV as stored text columns; empty fields are null. Fields may hold line breaks.
+
+    A record that is cut off inside quotes would swallow the records after it, so no damage is
+    tolerated: every record is returned, or none.
 
-    A file whose fields may span lines cannot be split across tasks, so a scan first looks for any.
+    Raises:
+        InputError: if the files' headers differ or repeat a name, or if a record has an unclosed
+            quote, text after a closing quote, or another number of fields than its header.
     """
-    spanning = not spark.read.text(path).where(~closes_quotes(F.col("value"))).isEmpty()
-    return spark.read.csv(path, header=True, escape='"', multiLine=spanning, enforceSchema=False)
+    with open_records(spark, path, multiline=True) as lines:
+        headers = [header for (header,) in lines.select("header_text").distinct().take(2)]
+        if not headers:
+            return _without_records(spark, path)
+        names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader(headers)))]
+        if len(headers) > 1 or len({name.lower() for name in names}) < len(names):
+            raise InputError(f"The files at {path} must share one header of distinct names")
+
+        rows = split_lines(lines)
+        rows = reject_where(rows, ~quotes_whole_fields(F.col("line_text")), "text after a quote")
+        rows = reject_where(rows, F.size("_fields") < len(names), "fewer fields than names")
+        excerpt = F.when(F.col(REASON).isNotNull(), F.left("line_text", F.lit(EXCERPT_CHARS)))
+        rows = with_computed_once(rows, {TEXTS: F.transform("_fields", unquote), "excerpt": excerpt})
+        values = (f"nullif(get({TEXTS}, {place}), '') AS c{place}" for place in range(len(names)))
+        stored = materialize(rows.selectExpr(REASON, "excerpt", *values))
+
+    damage = sorted(rejected(stored).groupBy(REASON).agg(F.count("*"), F.min("excerpt")).collect())
+    if damage:
+        found = "; ".join(f"{n} with {reason}, such as {text!r}" for reason, n, text in damage)
+        raise InputError(f"{path} holds damaged records: {found}")
+    return stored.selectExpr(*(f"c{place} AS {quoted(name)}" for place, name in enumerate(names)))
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -62,6 +94,9 @@ def write_report(rows: DataFrame, path: str, header: bool = True) -> None:
     write_csv(rows.coalesce(1), path, header)
 
 
-def as_line(*fields: Column) -> Column:
-    """The fields as one CSV record."""
-    return F.to_csv(F.struct(*fields), _WRITE_OPTIONS)
+def _without_records(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of files that hold only a header, unless its open quote hides their records."""
+    rows = spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True)
+    if not rows.isEmpty():
+        raise InputError(f"The header of {path} has an unclosed quote")
+    return rows

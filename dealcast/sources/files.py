@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,9 +44,11 @@ def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[st
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path is named as Parquet or is a folder of Parquet part files."""
-    file_system, pattern = _locate(spark, f"{path}/*.parquet")
-    return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(pattern))
+    """Whether the path is named as Parquet or is a folder with Parquet files at any depth."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    named = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet")
+    return bool(named.load(path, recursiveFileLookup=True).inputFiles())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -91,10 +95,22 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written the suffix of their real format."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
-        if name.endswith(old):
-            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
-            if not location.getFileSystem(file_system.getConf()).rename(status.getPath(), renamed):
+    _rename_all(spark, f"{folder}/*{old}", lambda name: name.removesuffix(old) + new)
+
+
+def name_partitions_by_value(spark: SparkSession, folder: str, column: str) -> None:
+    """Rename the ``column=value`` folders that Spark has just written to ``value``."""
+    _rename_all(spark, f"{folder}/{column}=*", lambda name: name.removeprefix(f"{column}="))
+
+
+def _rename_all(spark: SparkSession, pattern: str, new_name: Callable[[str], str]) -> None:
+    folder, _, wanted = pattern.rpartition("/")
+    lister, location = _locate(spark, folder)
+    # The path's own file system also moves the checksums that it keeps beside the files.
+    file_system = location.getFileSystem(lister.getConf())
+    for status in lister.listStatus(location):
+        path = status.getPath()
+        if fnmatchcase(name := path.getName(), wanted):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, new_name(name))
+            if not file_system.rename(path, renamed):
                 raise OSError(f"{name} could not be renamed in {folder}")

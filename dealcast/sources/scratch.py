@@ -6,7 +6,7 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +63,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a ``with`` block."""
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, optionally in partitions."""
     folder = scratch_folder(rows.sparkSession)
     try:
-        yield _store(rows, folder)
+        yield _store(rows, folder, partition_by)
     finally:
         files.remove_temporary_folder(rows.sparkSession, folder)
 
@@ -107,6 +107,6 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -5,9 +5,8 @@ import pytest
 from dealcast.errors import InputError
 from dealcast.jobs import ingest
 from dealcast.jobs.features import build_features_from_exports
-from dealcast.sources.csv_files import read_csv
-from dealcast.sources.csv_folder import ExportFormat, read_export_folder, read_lines
-from tests.helpers import read_source, rows_of, settings, write_source
+from dealcast.sources.csv_folder import ExportFormat, read_export_folder
+from tests.helpers import csv_records, read_source, rows_of, write_source
 
 EXPORTS = {
     "opportunity.csv/a.csv": """\
@@ -86,23 +85,37 @@ def test_text_ids_and_line_breaks_inside_fields(spark, tmp_path):
     assert found == [("deal-a", " Web", 0, 1), ("deal-b", 'two\n"lines"', 1, 1)]
 
 
-def test_a_file_that_is_split_across_tasks_keeps_its_header(spark, tmp_path):
-    path = tmp_path / "order.csv"
-    path.write_text("id\n" + "".join(f"{number}\n" for number in range(2_000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        lines = read_lines(spark, str(path))
-        assert lines.rdd.getNumPartitions() > 1
-        assert lines.groupBy("header_text").count().collect() == [("id", 2_000)]
+def test_every_record_of_every_file_is_accounted_for(spark, tmp_path):
+    exports = EXPORTS | {"opportunity.csv/c d.csv": "", "user.csv": "id,role\nu,Rep\nU,Rep\n,Rep\nu,Rep"}
+    data_dir = data_folder(tmp_path, exports)
+    for _ in range(2):
+        counts = ingest.load_export_folder(spark, data_dir, f"{tmp_path}/out")
+    assert {path.rpartition("/")[2]: tuple(rest) for path, _, *rest in counts.collect()} == {
+        "a.csv": (5, 3, 1, 0, 0, 1, 0),
+        "b.csv": (3, 0, 1, 0, 0, 1, 1),
+        "c%20d.csv": (0, 0, 0, 0, 0, 0, 0),
+        "account.csv": (1, 1, 0, 0, 0, 0, 0),
+        "user.csv": (4, 2, 0, 1, 0, 0, 1),
+        "lead.csv": (0, 0, 0, 0, 0, 0, 0),
+        "contact.csv": (2, 2, 0, 0, 0, 0, 0),
+        "order.csv": (1, 1, 0, 0, 0, 0, 0),
+    }
+    deals = spark.read.parquet(f"{tmp_path}/out/crm_opportunities.parquet")
+    assert rows_of(deals.select("id")) == [("#REF",), ("1",), ("2",)]
+    assert [tuple(line.values()) for line in csv_records(tmp_path / "out/quarantine_counts")] == [
+        ("opportunity.csv", "id repeats with other values", "2"),
+        ("opportunity.csv", "more fields than names", "1"),
+        ("opportunity.csv", "unclosed quote", "1"),
+        ("user.csv", "no id", "1"),
+    ]
 
 
-@pytest.mark.parametrize("note, is_split", [("a, b", True), ("two\nlines", False)])
-def test_an_upload_is_split_across_tasks_unless_fields_span_lines(spark, tmp_path, note, is_split):
-    path = tmp_path / "upload.csv"
-    path.write_text("id,note\n" + "".join(f'{number},"{note}"\n' for number in range(500)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        rows = read_csv(spark, str(path))
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert rows_of(rows) == sorted((str(number), note) for number in range(500))
+def test_a_repeated_header_is_quarantined_and_the_helpful_flag_is_named(spark, tmp_path, caplog):
+    exports = EXPORTS | {"user.csv": "id,role\n20,Rep\nid,role\n"}
+    build_features_from_exports(spark, data_folder(tmp_path, exports), f"{tmp_path}/out")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").where("file_name = 'user.csv'")
+    assert rows_of(quarantine.select("reason", "record")) == [("no id", "id,role")]
+    assert "user.csv: 1 record(s) set aside: no id; if the ids are text" in caplog.text
 
 
 def test_loading_again_replaces_the_tables_and_the_quarantine(spark, tmp_path):
