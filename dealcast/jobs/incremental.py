@@ -20,7 +20,7 @@ from dealcast.plans.updates import PREVIOUS, as_first_versions, superseding_vers
 from dealcast.schema import DEAL_ATTRIBUTES
 from dealcast.session import concurrently
 from dealcast.sources.crm import read_crm, read_crm_table
-from dealcast.sources.scratch import materialize, output_folder
+from dealcast.sources.scratch import materialize, materialized, output_folder
 from dealcast.sources.stored import StoredTable
 from dealcast.sources.tables import read_table
 
@@ -36,14 +36,14 @@ def merge_opportunity_updates(
     table as it was first copied. Only the deals that change are written.
     """
     folder = output_folder(spark, output_dir, "merge")
-    table = StoredTable(spark, f"{folder}/opportunities", keys=("id",))
+    table = StoredTable(spark, f"{folder}/opportunities", keys=("id",), lookup="id")
     if not table.versions():
         copy = as_first_versions(read_crm_table(spark, source_dir, "crm_opportunities"))
         origin = {"change_kind": F.lit("untouched"), "previous_stage": F.col("stage_name")}
         table.replace(copy.withColumns(origin), version=0)
 
-    current = table.read()
     updates = read_table(spark, source_dir, "crm_opportunity_updates")
+    current = table.read(near=updates)
     was_copied = F.col(f"{PREVIOUS}.change_kind") != "inserted"
     changes = superseding_versions(updates, current.drop(*DEAL_ATTRIBUTES)).withColumns(
         {
@@ -51,7 +51,9 @@ def merge_opportunity_updates(
             "previous_stage": F.col(f"{PREVIOUS}.previous_stage"),
         }
     )
-    table.add(changes.select(*current.columns), table.next_version())
+    with materialized(changes.select(*current.columns)) as changes:
+        if not changes.isEmpty():
+            table.add(changes, table.next_version())
     return table.read().drop("update_id")
 
 

@@ -3,6 +3,9 @@
 Each write goes to a new numbered folder and counts only once its marker file exists. A write that
 stops half-way is therefore invisible, and repeating a number changes nothing. Superseded folders
 are left for the storage's retention policy, since a reader may still be using them.
+
+A table with a ``lookup`` column is stored in the order of that column's hash bucket, in small row
+groups. A batch then reads only the row groups that hold its own buckets.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,29 +21,45 @@ from dealcast.operators.joins import latest_per_key
 from dealcast.session import small_frame
 from dealcast.sources import files
 
-# After this many upserts in a row the table is written whole again, which keeps reads short.
+# When a read would need more folders than this, a write takes the most recent ones in.
 COMPACT_AFTER = 32
 
+N_BUCKETS = 65_536
+ROW_GROUP_ROWS = 32_768
+
 _MARKER = "_COMMITTED"
 _VERSION = "_version"
+_BUCKET = "_bucket"
 
 
 class _Commit(NamedTuple):
+    """A folder with everything that the versions from ``first`` to ``version`` wrote."""
+
     version: int
-    whole: bool
+    first: int
 
     @property
     def folder(self) -> str:
-        return f"{self.version:010d}-{'whole' if self.whole else 'part'}"
+        covered = "whole" if self.first == 0 else "part" if self.first == self.version else self.first
+        return f"{self.version:010d}-{covered}"
+
+    @classmethod
+    def of_folder(cls, name: str) -> _Commit:
+        version, covered = name.split("-")
+        return cls(int(version), int({"whole": 0, "part": version}.get(covered, covered)))
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. With ``keys``, which are never null, later rows replace earlier ones."""
+    """A table at ``path``. With ``keys``, which are never null, later rows replace earlier ones.
+
+    ``lookup`` names the column by which batches find their rows. A key must keep its value there.
+    """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...] = ()
+    lookup: str | None = None
 
     def versions(self) -> list[int]:
         return [commit.version for commit in self._commits()]
@@ -48,19 +67,15 @@ class StoredTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table now, or as it was before a version; None if nothing was stored by then."""
-        commits = self._live_commits(before)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame | None:
+        """The table now, or as it was before a version; None if nothing was stored by then.
+
+        With ``near``, only the rows that share a bucket with one of its ``lookup`` values.
+        """
+        commits = _live(self._commits(), before)
         if not commits:
             return None
-        if not self.keys or len(commits) == 1:
-            return self._load(commits).drop(_VERSION)
-        changes = self._load([commit for commit in commits if not commit.whole])
-        columns = changes.drop(_VERSION).columns
-        latest = latest_per_key(changes, self.keys, [_VERSION]).select(*columns)
-        if not commits[0].whole:
-            return latest
-        return self._overlay(self._load(commits[:1]), latest, changed_keys=changes)
+        return self._combine(commits, F.lit(True) if near is None else self._in_buckets_of(near))
 
     def read_or_empty(self, schema: StructType | str, before: int | None = None) -> DataFrame:
         """As :meth:`read`, with no rows of the given schema in place of None."""
@@ -69,38 +84,71 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store the rows as the whole table."""
-        self._commit(rows, _Commit(version, whole=True))
+        if version not in self.versions():
+            self._write(rows, _Commit(version, first=0))
 
     def add(self, rows: DataFrame, version: int) -> None:
-        """Append the rows or, if the table has keys, upsert them. They hold each key once."""
-        if self.keys and len(self._live_commits(version)) >= COMPACT_AFTER:
-            self.replace(self._overlay(self.read(version), rows, changed_keys=rows), version)
-        else:
-            self._commit(rows, _Commit(version, whole=False))
+        """Append the rows or, if the table has keys, upsert them. They hold each key once.
+
+        A folder is taken in only by a write that covers as many versions as it does, so the number
+        of times that a row is rewritten grows with the logarithm of the table's age.
+        """
+        commits = self._commits()
+        if any(commit.version == version for commit in commits):
+            return
+        live, absorbed, first = _live(commits, version), [], version
+        if len(live) >= COMPACT_AFTER:
+            while live and (not absorbed or live[-1].version - live[-1].first <= version - first):
+                absorbed.insert(0, live.pop())
+                first = absorbed[0].first
+            rows = self._overlay(self._combine(absorbed, F.lit(True)), rows, changed_keys=rows)
+        self._write(rows, _Commit(version, first if live else 0))
+
+    def _combine(self, commits: list[_Commit], wanted: Column) -> DataFrame:
+        """The oldest folder is usually most of the table, so only the others are aggregated."""
+        if not self.keys or len(commits) == 1:
+            return self._load(commits, wanted).drop(_VERSION)
+        changes = self._load(commits[1:], wanted)
+        columns = changes.drop(_VERSION).columns
+        latest = latest_per_key(changes, self.keys, [_VERSION]).select(*columns)
+        return self._overlay(self._load(commits[:1], wanted), latest, changed_keys=changes)
 
     def _overlay(self, base: DataFrame, rows: DataFrame, changed_keys: DataFrame) -> DataFrame:
-        untouched = base.join(changed_keys.select(*self.keys), list(self.keys), "left_anti")
-        return untouched.select(*rows.columns).union(rows)
+        if self.keys:
+            base = base.join(changed_keys.select(*self.keys), list(self.keys), "left_anti")
+        return base.select(*rows.columns).union(rows)
 
-    def _commit(self, rows: DataFrame, commit: _Commit) -> None:
-        if commit.version in self.versions():
-            return
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.lookup), F.lit(N_BUCKETS))
+
+    def _in_buckets_of(self, rows: DataFrame) -> Column:
+        buckets = rows.agg(F.collect_set(self._bucket())).first()[0]
+        return F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
         folder = f"{self.path}/{commit.folder}"
-        stamped = rows.withColumn(_VERSION, F.lit(commit.version).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(folder)
+        stamped, options = rows.withColumn(_VERSION, F.lit(commit.version).cast("bigint")), {}
+        if self.lookup:
+            # Rebalancing sizes the files to the data and splits the bucket of a hot key.
+            bucketed = stamped.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            stamped = bucketed.sortWithinPartitions(_BUCKET, self.lookup)
+            options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        stamped.write.mode("overwrite").options(**options).parquet(folder)
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def _commits(self) -> list[_Commit]:
-        names = (name.split("-") for name in files.folders_holding(self.spark, self.path, _MARKER))
-        return sorted(_Commit(int(number), kind == "whole") for number, kind in names)
+        return sorted(map(_Commit.of_folder, files.folders_holding(self.spark, self.path, _MARKER)))
+
+    def _load(self, commits: list[_Commit], wanted: Column) -> DataFrame:
+        folders = (f"{self.path}/{commit.folder}" for commit in commits)
+        return self.spark.read.parquet(*folders).where(wanted).drop(_BUCKET)
 
-    def _live_commits(self, before: int | None) -> list[_Commit]:
-        """The last whole write and everything after it."""
-        commits = self._commits()
-        if before is not None:
-            commits = [commit for commit in commits if commit.version < before]
-        start = max((place for place, commit in enumerate(commits) if commit.whole), default=0)
-        return commits[start:]
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
+def _live(commits: list[_Commit], before: int | None) -> list[_Commit]:
+    """The commits before a version that no later one among them has taken in or replaced."""
+    live = []
+    for commit in reversed(commits):
+        if before is None or commit.version < before:
+            live.append(commit)
+            before = commit.first
+    return live[::-1]

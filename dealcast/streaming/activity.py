@@ -55,8 +55,8 @@ def stream_prior_orders(
         read_stream(spark, source_dir, "crm_orders", *NEEDED_COLUMNS["crm_orders"])
     )
     folder = output_folder(spark, output_dir, "prior-orders")
-    table = StoredTable(spark, f"{folder}/prior_orders", keys=("id",))
-    event_log = StoredTable(spark, f"{folder}/order_events")
+    table = StoredTable(spark, f"{folder}/prior_orders", keys=("id",), lookup="account_id")
+    event_log = StoredTable(spark, f"{folder}/order_events", lookup="account_id")
 
     def store(batch: DataFrame, version: int) -> None:
         with ExitStack() as caches:
@@ -65,7 +65,7 @@ def stream_prior_orders(
             new_events = batch.where(F.col("id").isNull()).select(*events.columns)
 
             def of_accounts_in(arrivals: DataFrame, stored: StoredTable) -> DataFrame:
-                rows = touched_by(stored.read(before=version), arrivals, "account_id")
+                rows = touched_by(stored.read(version, near=arrivals), arrivals, "account_id")
                 return caches.enter_context(cached(rows))
 
             if version == FIRST_BATCH:

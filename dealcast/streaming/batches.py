@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dealcast.sources import files
+from dealcast.sources.scratch import scratch_scope
 from dealcast.sources.stored import StoredTable
 from dealcast.sources.tables import conform, read_as_stored, table_path
 
@@ -37,11 +38,17 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, *columns: str)
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each new batch and its version to ``handle`` until none is left.
 
-    A batch of an aggregation holds the groups that have changed.
+    A batch of an aggregation holds the groups that have changed. Its intermediate tables are
+    removed as soon as it is done.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, FIRST_BATCH + batch_id)
+
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: handle(batch, FIRST_BATCH + batch_id))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -44,12 +44,12 @@ def stream_opportunity_upserts(
     ``seen_updates`` rather than in Spark's state, which would send all copies to one task.
     """
     folder = output_folder(spark, output_dir, "current-deals")
-    deals = StoredTable(spark, f"{folder}/current_deals", keys=("id",))
-    seen = StoredTable(spark, f"{folder}/seen_updates")
+    deals = StoredTable(spark, f"{folder}/current_deals", keys=("id",), lookup="id")
+    seen = StoredTable(spark, f"{folder}/seen_updates", lookup="update_id")
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(unseen_versions(batch, seen.read(before=version))) as unseen:
-            changed = _as_current(counted_versions(unseen, deals.read(before=version)))
+        with cached(unseen_versions(batch, seen.read(version, near=batch))) as unseen:
+            changed = _as_current(counted_versions(unseen, deals.read(version, near=unseen)))
             concurrently(
                 spark,
                 lambda: deals.add(changed, version),
@@ -69,7 +69,7 @@ def stream_source_win_rates(
     outcome is withdrawn from ``source_win_rates`` and the new one is added.
     """
     folder = output_folder(spark, output_dir, "source-win-rates")
-    deals = StoredTable(spark, f"{folder}/deal_outcomes", keys=("id",))
+    deals = StoredTable(spark, f"{folder}/deal_outcomes", keys=("id",), lookup="id")
     rates = StoredTable(spark, f"{folder}/source_win_rates")
     if not rates.versions():
         opportunities = read_table(spark, source_dir, "crm_opportunities", *_OUTCOME_COLUMNS)
@@ -78,7 +78,7 @@ def stream_source_win_rates(
         _store_rates(rates, first.select(F.inline(F.array(_entry("", 1)))), version=0)
 
     def store(batch: DataFrame, version: int) -> None:
-        with cached(superseding_versions(batch, deals.read(before=version))) as changes:
+        with cached(superseding_versions(batch, deals.read(version, near=batch))) as changes:
             entries = changes.select(F.inline(F.array(_entry(f"{PREVIOUS}.", -1), _entry("", 1))))
             ledger = entries.unionByName(rates.read(before=version).drop("win_rate"))
             concurrently(

@@ -55,8 +55,10 @@ def test_updates_may_come_in_any_order_twice_and_after_a_stop(
         job(spark, older, output)
     assert rows_of(stored.read()) == before_the_stop
 
-    for _ in range(2):
-        assert_same_rows(job(spark, older, output), run_sql(sql, small_dir))
+    assert_same_rows(job(spark, older, output), run_sql(sql, small_dir))
+    written = file_stamps(tmp_path / "output")
+    assert_same_rows(job(spark, older, output), run_sql(sql, small_dir))
+    assert file_stamps(tmp_path / "output") == written
 
 
 def test_any_periods_give_the_same_history_and_repeating_them_writes_nothing(
