@@ -152,7 +152,7 @@ def _measure_each(
     models: Sequence[Logistic], design: Design, rows: DataFrame, n_rows: int
 ) -> list[dict]:
     """Each model's metrics, empty without rows. The rows are read and encoded once for all."""
-    encoded = rows.select(TARGET, design.encoding.vector.alias(VECTOR))
+    encoded = rows.select(TARGET, design.encoding.compact.alias(VECTOR))
     every_score = F.posexplode(F.array(*(model.probability() for model in models)))
     scores = materialize(encoded.select(TARGET, every_score.alias("place", "score")))
     measured = measure(scores, ["place"], n_rows * len(models)).collect()

@@ -13,6 +13,7 @@ from dealcast.plans.uploads import require_features
 from dealcast.sources import files
 
 VECTOR = "_vector"
+DESCRIPTOR = "model.json"
 
 
 class Classifier(ABC):
@@ -24,8 +25,8 @@ class Classifier(ABC):
         Classifier.kinds[cls.__name__] = cls
 
     @abstractmethod
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Add ``won_probability``, and any outputs of its own, to rows that have ``_vector``."""
+    def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
+        """Add ``won_probability``, and any outputs of its own, to rows with a compact ``_vector``."""
 
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
@@ -47,18 +48,18 @@ class WinModel:
     def score(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns, or all, followed by the classifier's outputs."""
         require_features(rows, self.encoding.roles)
-        encoded = rows.select(*(kept or ["*"]), self.encoding.vector.alias(VECTOR))
-        return self.classifier.score(encoded).drop(VECTOR)
+        encoded = rows.select(*(kept or ["*"]), self.encoding.compact.alias(VECTOR))
+        return self.classifier.score(encoded, self.encoding).drop(VECTOR)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model. Its descriptor is blank until the end, so half a model never loads."""
-        files.write_text(spark, f"{path}/model.json", "")
+        files.write_text(spark, f"{path}/{DESCRIPTOR}", "")
         self.encoding.save(spark, f"{path}/encoding.json")
         self.classifier.save(spark, f"{path}/classifier")
-        files.write_json(spark, f"{path}/model.json", {"kind": type(self.classifier).__name__})
+        files.write_json(spark, f"{path}/{DESCRIPTOR}", {"kind": type(self.classifier).__name__})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WinModel:
-        kind = Classifier.kinds[files.read_json(spark, f"{path}/model.json")["kind"]]
+        kind = Classifier.kinds[files.read_json(spark, f"{path}/{DESCRIPTOR}")["kind"]]
         encoding = Encoding.load(spark, f"{path}/encoding.json")
         return cls(encoding, kind.load(spark, f"{path}/classifier"))

@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +16,21 @@ from dealcast.schema import DEAL_ROLES, TARGET, FeatureRoles
 from dealcast.sources.scratch import shared_folder
 
 # Iterative fits start hundreds of stages, so a task should be worth its overhead yet fit memory.
+# Rows are spread over more than the usual partitions only when their bytes need it.
 MIN_PARTITION_ROWS = 16_000
-MAX_PARTITION_ROWS = 500_000
+USUAL_PARTITIONS = 64
+MAX_PARTITION_BYTES = 256 * 1024**2
 
 
 @dataclass(frozen=True)
 class Design:
-    """Labelled rows, the ``keys`` that identify them and their encoding.
-
-    ``core_share`` is the part of the cluster that a fit may fill even if its rows need less.
-    """
+    """Labelled rows, the ``keys`` that identify them and their encoding."""
 
     rows: DataFrame
     keys: tuple[str, ...]
     encoding: Encoding
     n_won: int
     n_lost: int
-    core_share: float = 1.0
 
     @property
     def n_rows(self) -> int:
@@ -41,20 +38,18 @@ class Design:
 
     @property
     def width(self) -> int:
-        return len(self.encoding.terms)
-
-    @property
-    def cores(self) -> int:
-        return self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.encoding.block_starts[-1]
 
-    def laid_out(self, cores: int | None = None) -> Design:
+    def laid_out(self, min_rows: int = MIN_PARTITION_ROWS, n_trees: int = 1) -> Design:
         """The rows spread evenly by their keys, for a fit that samples them many times.
 
-        Seeded sampling then draws the same rows however the input was stored, and again when a
-        lost partition is recomputed.
+        The layout follows from the rows alone. Seeded sampling therefore draws the same rows on any
+        cluster, however the input was stored, and again when a lost partition is recomputed.
         """
-        worthwhile = min(cores or self.cores, math.ceil(self.n_rows / MIN_PARTITION_ROWS))
-        needed = math.ceil(self.n_rows / MAX_PARTITION_ROWS)
+        # A tree fit holds a row's sparse vector, a bin per column and a sample count per tree.
+        row_bytes = 12 * len(self.encoding.roles.names) + 4 * (self.width + n_trees)
+        worthwhile = min(USUAL_PARTITIONS, math.ceil(self.n_rows / min_rows))
+        needed = math.ceil(self.n_rows * row_bytes / MAX_PARTITION_BYTES)
         spread = self.rows.repartition(max(worthwhile, needed), *self.keys)
         return replace(self, rows=spread.sortWithinPartitions(*self.keys))
 
@@ -70,15 +65,13 @@ class Design:
             )
         # The lineage of a long fit can be cut only if the context knows a checkpoint folder.
         shared_folder(self.rows.sparkSession)
-        vector = self.encoding.vector
-        if with_ones:
-            vector = F.concat(vector, F.array(F.lit(1.0)))
         class_size = F.when(F.col(TARGET) == 1, self.n_won).otherwise(self.n_lost)
-        return self.rows.select(
-            array_to_vector(vector).alias("features"),
+        encoded = self.rows.select(
+            self.encoding.compact.alias("vector"),
             F.col(TARGET).cast("double").alias("label"),
             (F.lit(self.n_rows / 2) / class_size).alias("weight"),
         )
+        return self.encoding.as_mllib_features(encoded, "vector", with_ones)
 
 
 def prepare_design(

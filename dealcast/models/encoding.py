@@ -1,16 +1,21 @@
 """The fitted preprocessing that turns features into the vector that every classifier takes.
 
 Numbers are median-filled and standardised; categories are mode-filled and one-hot encoded. The
-fitted encoding is a handful of constants, so applying it is one projection, in batch or stream.
+fitted encoding is a set of constants, so applying it is one projection, in batch or stream. Models
+get only the place of each category's 1, so a row's size does not depend on the number of levels.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +28,11 @@ from dealcast.schema import FeatureRoles
 from dealcast.session import concurrently
 from dealcast.sources import files
 
-# Every level is a column of the vector. More than this means an identifier got in as a category.
-MAX_LEVELS = 100_000
+# The place of a category value that the fitting rows did not have.
+UNSEEN = -1
+
+# A value is looked for among about this many levels, however many the feature has.
+BUCKET_LEVELS = 8
 
 
 @dataclass(frozen=True)
@@ -40,19 +48,31 @@ class NumericScaling:
 
 @dataclass(frozen=True)
 class CategoryLevels:
-    """One categorical feature's fill value and its levels in code point order."""
+    """One categorical feature's fill value, its levels in code point order, and their shares."""
 
     feature: str
     fill_value: str
     levels: list[str]
+    shares: list[float]
+
+    def place(self, first: int = 0) -> Column:
+        """The number of the row's level, counted from ``first``, or :data:`UNSEEN`."""
+        n_buckets = math.ceil(len(self.levels) / BUCKET_LEVELS)
+        levels, places = [[] for _ in range(n_buckets)], [[UNSEEN] for _ in range(n_buckets)]
+        for place, level in enumerate(self.levels, first):
+            own = zlib.crc32(level.encode()) % n_buckets
+            levels[own].append(level)
+            places[own].append(place)
+        value = F.coalesce(F.col(quoted(self.feature)).cast("string"), F.lit(self.fill_value))
+        bucket = (F.crc32(value) % n_buckets).cast("int")
+        found = F.array_position(F.get(array_literal(levels, "array<string>"), bucket), value)
+        return F.get(F.get(array_literal(places, "array<int>"), bucket), found.cast("int"))
 
     def one_hot(self) -> Column:
         """A window onto a run of zeros with one 1, placed by the level. Unseen values miss it."""
         size = len(self.levels)
-        value = F.coalesce(F.col(quoted(self.feature)).cast("string"), F.lit(self.fill_value))
-        place = F.array_position(array_literal(self.levels, "string"), value).cast("int")
         ruler = array_literal([0.0] * (size - 1) + [1.0] + [0.0] * size, "double")
-        return F.slice(ruler, size + 1 - place, size)
+        return F.slice(ruler, size - self.place(), size)
 
 
 @dataclass(frozen=True)
@@ -80,6 +100,43 @@ class Encoding:
         """The encoded row as an array of doubles: numbers first, then categories."""
         return F.concat(self._scaled_numbers(), *(one.one_hot() for one in self.categorical))
 
+    @property
+    def block_starts(self) -> list[int]:
+        """Where each categorical feature's entries begin in the vector, and where the last ends."""
+        sizes = (len(one.levels) for one in self.categorical)
+        return list(accumulate(sizes, initial=len(self.numeric)))
+
+    @cached_property
+    def compact(self) -> Column:
+        """The encoded row as a struct of its ``numbers`` and the ``places`` of its ones."""
+        places = (one.place(first) for one, first in zip(self.categorical, self.block_starts))
+        places = F.array(*places).cast("array<int>").alias("places")
+        return F.struct(self._scaled_numbers().alias("numbers"), places)
+
+    def as_mllib_features(self, rows: DataFrame, compact: str, with_one: bool = False) -> DataFrame:
+        """Replace a :attr:`compact` column by the sparse vector ``features``.
+
+        ``with_one`` appends a constant 1. The sizes are declared, so MLlib scans nothing for them.
+        """
+        kept, starts = [name for name in rows.columns if name != compact], self.block_starts
+        numbers = array_to_vector(F.col(f"{compact}.numbers"))
+        columns = {"_numbers": _declared(numbers, "_numbers", num_attrs=starts[0])}
+        for block, one in enumerate(self.categorical):
+            # An unseen value takes one more level, whose entry the encoder then drops.
+            size, place = len(one.levels), f"{compact}.places[{block}]"
+            level = F.expr(f"IF({place} = {UNSEEN}, {size}, {place} - {starts[block]})")
+            name = f"_level{block}"
+            columns[name] = _declared(level, name, type="nominal", num_vals=size + 1)
+        levels = list(columns)[1:]
+        blocks = [f"{name}_hot" for name in levels]
+        rows = rows.select(*kept, *columns.values(), F.lit(1.0).alias("_one"))
+        if levels:
+            rows = OneHotEncoder(inputCols=levels, outputCols=blocks).fit(rows).transform(rows)
+        parts = ["_numbers"] * bool(self.numeric) + blocks + ["_one"] * with_one
+        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        features = _declared(F.col("features"), "features", num_attrs=starts[-1] + with_one)
+        return rows.select(features, *kept)
+
     def _scaled_numbers(self) -> Column:
         """A loop over an array. One formula per feature would be too much code for the JIT."""
         constants = array_literal(
@@ -124,18 +181,23 @@ def fit_scalings(rows: DataFrame, features: Sequence[str], n_rows: int) -> list[
 def fit_levels(rows: DataFrame, features: Sequence[str]) -> list[CategoryLevels]:
     if not features:
         return []
-    stacked = stack_categories(rows, features).where(F.col("category").isNotNull())
-    counts = stacked.groupBy("feature", "category").count().limit(MAX_LEVELS + 1).collect()
-    if len(counts) > MAX_LEVELS:
-        raise FittingError(f"{', '.join(features)} have over {MAX_LEVELS:,} values to encode")
     sizes = {name: {} for name in features}
-    for feature, category, size in counts:
+    counts = stack_categories(rows, features).groupBy("feature", "category").count()
+    for feature, category, size in zip(*counts.toArrow().to_pydict().values()):
         sizes[feature][category] = size
-    return [
-        CategoryLevels(name, max(sorted(by_level), key=by_level.get), sorted(by_level))
-        for name, by_level in sizes.items()
-        if by_level
-    ]
+    return [_levels(name, by_level) for name, by_level in sizes.items() if by_level.keys() - {None}]
+
+
+def _levels(feature: str, sizes: dict[str | None, int]) -> CategoryLevels:
+    n_rows, n_missing = sum(sizes.values()), sizes.pop(None, 0)
+    levels = sorted(sizes)
+    fill_value = max(levels, key=sizes.get)
+    sizes[fill_value] += n_missing
+    return CategoryLevels(feature, fill_value, levels, [sizes[one] / n_rows for one in levels])
+
+
+def _declared(column: Column, name: str, **attributes: object) -> Column:
+    return column.alias(name, metadata={"ml_attr": attributes})
 
 
 def _scaling(feature: str, summary: NumericSummary) -> NumericScaling:

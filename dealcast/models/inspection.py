@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from dealcast.models.base import WinModel
+from dealcast.functions.literals import array_literal
+from dealcast.models.base import VECTOR, WinModel
 from dealcast.models.design import Design
 from dealcast.models.encoding import Encoding
 from dealcast.models.logistic import Logistic
 from dealcast.models.mllib import DecisionTree, GradientBoosting, RandomForest
-from dealcast.schema import TARGET
+from dealcast.plans.uploads import require_features
+from dealcast.schema import PROBABILITY, TARGET
 from dealcast.session import concurrently, small_frame
-
-# The lines of MLlib's description of a tree that open a node: a split or a leaf.
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: ")
+from dealcast.sources.scratch import scratch_folder, scratch_scope
 
 
 class _Node(NamedTuple):
@@ -46,7 +45,12 @@ def tree_rules(tree: DecisionTree, design: Design) -> DataFrame:
 
     The root's path is ``T``; a child appends ``L`` where ``term <= split_value``, else ``R``.
     """
-    nodes = list(_nodes(_NODE_LINE.finditer(tree.model.toDebugString), "T"))
+    spark = design.rows.sparkSession
+    with scratch_scope(spark):
+        saved = f"{scratch_folder(spark)}/tree"
+        tree.save(spark, saved)
+        table = {row["id"]: row for row in spark.read.parquet(f"{saved}/data").collect()}
+    nodes = list(_nodes(table, 0, "T"))
     leaves = [node.path for node in nodes if node.column is None]
     scored = WinModel(design.encoding, tree).score(design.rows, TARGET)
     per_leaf = scored.groupBy("leaf_id").agg(F.count("*"), F.sum(TARGET)).collect()
@@ -69,7 +73,7 @@ def tree_rules(tree: DecisionTree, design: Design) -> DataFrame:
         "node_path string, term string, split_value double, "
         "n_rows bigint, n_won bigint, won_probability double"
     )
-    return small_frame(design.rows.sparkSession, map(describe, nodes), schema)
+    return small_frame(spark, map(describe, nodes), schema)
 
 
 def feature_importances(spark: SparkSession, forest: RandomForest, encoding: Encoding) -> DataFrame:
@@ -98,9 +102,8 @@ def loss_curve(boosting: GradientBoosting, design: Design, test: DataFrame) -> D
     ``baseline_loss`` is the test loss of always predicting the fitting rows' win rate.
     """
     spark = test.sparkSession
-    encoded_test = test.select(
-        array_to_vector(design.encoding.vector).alias("features"), F.col(TARGET).alias("label")
-    )
+    encoded = test.select(design.encoding.compact.alias(VECTOR), F.col(TARGET).alias("label"))
+    encoded_test = design.encoding.as_mllib_features(encoded, VECTOR)
     class_size = F.when(F.col(TARGET) == 1, design.n_won).otherwise(design.n_lost)
     fit_losses, test_losses, (baseline,) = concurrently(
         spark,
@@ -117,12 +120,40 @@ def loss_curve(boosting: GradientBoosting, design: Design, test: DataFrame) -> D
     return small_frame(spark, records, schema)
 
 
-def _nodes(lines: Iterator[re.Match], path: str) -> Iterator[_Node]:
-    """The subtree that starts at the next line, in the order in which MLlib numbers leaves."""
-    column, split_value = next(lines).groups()
-    if column is None:
+def main_reasons(model: WinModel, rows: DataFrame, keys: Sequence[str], n_reasons: int) -> DataFrame:
+    """For each row, the features that move a logistic model's log odds most, ties by name.
+
+    A ``contribution`` is measured from the feature's mean effect over the fitting rows. That is 0
+    for a standardised number, and follows from the saved shares of the levels for a category.
+    """
+    encoding, logistic = model.encoding, model.classifier
+    require_features(rows, encoding.roles)
+    means = {one.feature: 0.0 for one in encoding.numeric}
+    for one, (start, end) in zip(encoding.categorical, pairwise(encoding.block_starts)):
+        means[one.feature] = math.sumprod(one.shares, logistic.coefficients[start:end])
+    means |= {name: 0.0 for name in encoding.roles.names if name not in means}
+    features = ({"name": name, "mean": mean} for name, mean in means.items())
+
+    def reason(feature: Column, term: Column) -> Column:
+        contribution = F.zeroifnull(term) - feature["mean"]
+        named = feature["name"].alias("feature"), contribution.alias("contribution")
+        return F.struct((-F.abs(contribution)).alias("order"), *named)
+
+    listed = array_literal(features, "struct<name string, mean double>")
+    reasons = F.slice(F.sort_array(F.zip_with(listed, logistic.terms(), reason)), 1, n_reasons)
+    scored = logistic.score(rows.select(*keys, encoding.compact.alias(VECTOR)), encoding)
+    return scored.select(*keys, PROBABILITY, F.posexplode(reasons)).select(
+        *keys, (F.col("pos") + 1).alias("reason_rank"), "col.feature", "col.contribution", PROBABILITY
+    )
+
+
+def _nodes(table: Mapping[int, Row], number: int, path: str) -> Iterator[_Node]:
+    """A subtree of a saved model's node table, in the order in which MLlib numbers leaves."""
+    node = table[number]
+    if node["leftChild"] < 0:
         yield _Node(path, None, None)
     else:
-        yield _Node(path, int(column), float(split_value))
-        yield from _nodes(lines, path + "L")
-        yield from _nodes(lines, path + "R")
+        split = node["split"]
+        yield _Node(path, split["featureIndex"], split["leftCategoriesOrThreshold"][0])
+        yield from _nodes(table, node["leftChild"], path + "L")
+        yield from _nodes(table, node["rightChild"], path + "R")

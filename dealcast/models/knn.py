@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dealcast.models.base import VECTOR, Classifier
 from dealcast.models.design import Design
-from dealcast.operators.neighbours import APPROXIMATE_LAYOUT, Layout, NeighbourIndex
+from dealcast.models.encoding import Encoding
+from dealcast.operators.approximate_neighbours import ApproximateIndex
+from dealcast.operators.neighbours import NeighbourIndex
 from dealcast.schema import PROBABILITY, TARGET
 from dealcast.sources import files
 from dealcast.sources.scratch import materialize
@@ -25,20 +27,22 @@ class NearestNeighbours(Classifier):
     and the search leaves most of a large table aside.
     """
 
-    index: NeighbourIndex
+    index: NeighbourIndex | ApproximateIndex
     recall: float = 1.0
 
     @classmethod
     def fit(cls, design: Design, k: int = N_NEIGHBOURS, recall: float = 1.0) -> NearestNeighbours:
-        layout = APPROXIMATE_LAYOUT if recall < 1 else Layout()
         points = design.rows.select(
             F.struct(*design.keys).alias("key"),
             F.col(TARGET).alias("label"),
-            design.encoding.vector.alias("vector"),
+            design.encoding.compact.alias("vector"),
         )
-        return cls(NeighbourIndex.build(points, design.n_rows, design.width, k, layout), recall)
+        width = len(design.encoding.numeric)
+        if recall < 1:
+            return cls(ApproximateIndex.build(points, design.n_rows, width, k, recall), recall)
+        return cls(NeighbourIndex.build(points, design.n_rows, width, k))
 
-    def score(self, encoded: DataFrame) -> DataFrame:
+    def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
         """Votes weigh ``1 / distance``. If some neighbours are at distance 0, only they vote."""
         # Stored, so that a row keeps its generated number through every pass of the search.
         rows = materialize(encoded.withColumn("_query", F.monotonically_increasing_id()))
@@ -49,7 +53,7 @@ class NearestNeighbours(Classifier):
             F.avg(F.when(distance == 0, label)), F.try_divide(F.sum(label * weight), F.sum(weight))
         )
         votes = (
-            self.index.about_nearest(queries, self.recall)
+            self.index.nearest(queries)
             .groupBy(F.col("query").alias("_query"))
             .agg(
                 F.min(distance).alias("nearest_distance"),
@@ -65,5 +69,5 @@ class NearestNeighbours(Classifier):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NearestNeighbours:
-        search = files.read_json(spark, f"{path}/search.json")
-        return cls(NeighbourIndex.load(spark, path), search["recall"])
+        recall = files.read_json(spark, f"{path}/search.json")["recall"]
+        return cls((ApproximateIndex if recall < 1 else NeighbourIndex).load(spark, path), recall)

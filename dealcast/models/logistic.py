@@ -4,7 +4,8 @@ The fit minimises ``strength * sum(weight * log loss) + sum(coefficient ** 2) /
 make that badly conditioned, and MLlib's L-BFGS needs over two hundred passes for it. MLlib's
 Newton solver needs about six, but scales its own penalty differently. The penalty is therefore
 given to it as data: one heavy, nearly neutral prior row per coefficient (Sullivan and Greenland,
-International Journal of Epidemiology 42(1), 2013). L-BFGS remains for what Newton cannot solve.
+International Journal of Epidemiology 42(1), 2013). The optimum is unique, so the choice of solver
+changes the cost of a fit and not its result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,9 +24,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealcast.errors import FittingError
 from dealcast.functions.literals import array_literal
 from dealcast.models.base import VECTOR, Classifier
 from dealcast.models.design import Design
+from dealcast.models.encoding import Encoding
 from dealcast.operators.columns import with_computed_once
 from dealcast.schema import PROBABILITY
 from dealcast.session import cached, map_concurrently
@@ -34,8 +37,11 @@ from dealcast.sources import files
 STRENGTH = 0.1
 MAX_ITERATIONS = 3_000
 
-# Newton's method holds a square matrix of the columns and doubles its correct digits each step.
-MAX_NEWTON_COLUMNS = 2_000
+NEWTON, LBFGS = "newton", "l-bfgs"
+
+# Newton's method holds a square matrix of the columns, which MLlib limits to this many besides the
+# intercept. It doubles its correct digits each step.
+MAX_NEWTON_COLUMNS = 4_095
 MAX_NEWTON_STEPS = 30
 NEWTON_TOLERANCE = 1e-5
 
@@ -46,10 +52,14 @@ logger = logging.getLogger(__name__)
 
 
 class Variant(NamedTuple):
-    """A strength, and features that take no part and so get zero coefficients."""
+    """A strength, features that take no part and so get zero coefficients, and solvers.
+
+    The solvers are tried in turn until one converges, and the iterations of them all are reported.
+    """
 
     strength: float = STRENGTH
     without: Sequence[str] = ()
+    solvers: Sequence[str] = (NEWTON, LBFGS)
 
 
 @dataclass(frozen=True)
@@ -58,10 +68,13 @@ class Logistic(Classifier):
     coefficients: list[float]
     iterations: int
     converged: bool
+    solver: str
 
     @classmethod
-    def fit(cls, design: Design, strength: float = STRENGTH) -> Logistic:
-        return cls.fit_variants(design, [Variant(strength)])[0]
+    def fit(
+        cls, design: Design, strength: float = STRENGTH, solvers: Sequence[str] = (NEWTON, LBFGS)
+    ) -> Logistic:
+        return cls.fit_variants(design, [Variant(strength, solvers=solvers)])[0]
 
     @classmethod
     def fit_variants(cls, design: Design, variants: Sequence[Variant]) -> list[Logistic]:
@@ -72,13 +85,20 @@ class Logistic(Classifier):
         with cached(design.for_mllib(with_ones=True)) as rows:
             return map_concurrently(rows.sparkSession, partial(_fit, design, rows), variants)
 
+    def terms(self) -> Column:
+        """What each feature of ``_vector`` adds to the log odds: numbers first, then categories."""
+        weights = array_literal(self.coefficients, "double")
+        return F.concat(
+            F.transform(f"{VECTOR}.numbers", lambda value, place: value * F.get(weights, place)),
+            F.transform(f"{VECTOR}.places", lambda place: F.zeroifnull(F.get(weights, place))),
+        )
+
     def probability(self) -> Column:
         """The probability of winning, as plain arithmetic on ``_vector``."""
-        terms = F.zip_with(VECTOR, array_literal(self.coefficients, "double"), lambda a, b: a * b)
-        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        log_odds = F.aggregate(self.terms(), F.lit(self.intercept), lambda total, term: total + term)
         return 1 / (1 + F.exp(-log_odds))
 
-    def score(self, encoded: DataFrame) -> DataFrame:
+    def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
         return with_computed_once(encoded, {PROBABILITY: self.probability()})
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -95,22 +115,29 @@ def _fit(design: Design, rows: DataFrame, variant: Variant) -> Logistic:
         masking = ElementwiseProduct(scalingVec=[*mask, 1.0], inputCol="all", outputCol="features")
         rows = masking.transform(rows.withColumnRenamed("features", "all")).select(*rows.columns)
 
-    model = None
-    if design.width <= MAX_NEWTON_COLUMNS:
-        model = _fit_by_newton(rows, design.width, variant.strength)
-    if model is None or not model.converged:
-        model = _fit_by_lbfgs(rows, design.n_rows, variant.strength)
+    model, iterations = None, 0
+    for solver in variant.solvers:
+        if solver == NEWTON and design.width > MAX_NEWTON_COLUMNS:
+            continue
+        model = _SOLVERS[solver](rows, design, variant.strength)
+        iterations += model.iterations
+        if model.converged:
+            break
+    if model is None:
+        raise FittingError(f"{design.width:,} encoded columns need the solver {LBFGS}")
     logger.log(
         logging.INFO if model.converged else logging.WARNING,
-        "Logistic regression used %d iterations; converged: %s",
-        model.iterations,
+        "Logistic regression used %d iterations and ended with %s; converged: %s",
+        iterations,
+        model.solver,
         model.converged,
     )
-    return model
+    return replace(model, iterations=iterations)
 
 
-def _fit_by_newton(rows: DataFrame, width: int, strength: float) -> Logistic:
+def _fit_by_newton(rows: DataFrame, design: Design, strength: float) -> Logistic:
     """The intercept is the coefficient of the column of ones, which no prior row touches."""
+    width = design.width
     one_entry = F.transform(
         F.sequence(F.lit(0), F.lit(width)),
         lambda place: F.when(place == F.col("id"), PRIOR_SCALE).otherwise(0.0),
@@ -128,13 +155,13 @@ def _fit_by_newton(rows: DataFrame, width: int, strength: float) -> Logistic:
     solution = fitted.coefficients.toArray().tolist()
     steps = fitted.summary.numIterations
     converged = steps < MAX_NEWTON_STEPS and all(map(math.isfinite, solution))
-    return Logistic(solution[-1], solution[:-1], steps, converged)
+    return Logistic(solution[-1], solution[:-1], steps, converged, NEWTON)
 
 
-def _fit_by_lbfgs(rows: DataFrame, n_rows: int, strength: float) -> Logistic:
+def _fit_by_lbfgs(rows: DataFrame, design: Design, strength: float) -> Logistic:
     """This solver has its own intercept and leaves the column of ones at zero."""
     fitted = LogisticRegression(
-        regParam=1 / (strength * n_rows),
+        regParam=1 / (strength * design.n_rows),
         standardization=False,
         weightCol="weight",
         maxIter=MAX_ITERATIONS,
@@ -142,4 +169,7 @@ def _fit_by_lbfgs(rows: DataFrame, n_rows: int, strength: float) -> Logistic:
     ).fit(rows)
     steps = fitted.summary.totalIterations
     coefficients = fitted.coefficients.toArray().tolist()[:-1]
-    return Logistic(fitted.intercept, coefficients, steps, steps < MAX_ITERATIONS)
+    return Logistic(fitted.intercept, coefficients, steps, steps < MAX_ITERATIONS, LBFGS)
+
+
+_SOLVERS = {NEWTON: _fit_by_newton, LBFGS: _fit_by_lbfgs}

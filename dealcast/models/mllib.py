@@ -10,10 +10,8 @@ the whole plan behind the rows to its tasks.
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any, ClassVar, Self
 
 import numpy as np
@@ -24,7 +22,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     NaiveBayesModel,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -37,6 +35,8 @@ from pyspark.sql import functions as F
 from dealcast.errors import FittingError
 from dealcast.models.base import VECTOR, Classifier
 from dealcast.models.design import Design
+from dealcast.models.encoding import Encoding
+from dealcast.operators.columns import quoted
 from dealcast.schema import PROBABILITY, SEED
 from dealcast.session import map_concurrently
 from dealcast.sources import files
@@ -44,9 +44,9 @@ from dealcast.sources import files
 # Gains below this are floating-point noise in a node that is already pure.
 MIN_GAIN = 1e-12
 
-# A forest's fit has use for one core per this many rows, and a grove has at least this many trees.
-FOREST_ROWS_PER_CORE = 50_000
-MIN_GROVE_TREES = 60
+# Every partition fills its own histograms for every node, which costs as much as many rows do.
+FOREST_PARTITION_ROWS = 50_000
+N_GROVES = 3
 
 # The settings of the three tree models. A ``fit`` call can override any of them.
 TREE_SETTINGS = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 128}
@@ -55,9 +55,6 @@ FOREST_SETTINGS = {
     "maxDepth": 8,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "sqrt",
-    # Histograms of this size stay in the processor's cache. Raise it if the rows spill to disk,
-    # since the forest then needs fewer passes over them.
-    "maxMemoryInMB": 8,
 }
 BOOSTING_SETTINGS = {
     "maxIter": 200,
@@ -68,11 +65,25 @@ BOOSTING_SETTINGS = {
 }
 _BALANCED = {"weightCol": "weight", "minInfoGain": MIN_GAIN, "seed": SEED}
 
-# PySpark 4.1 lists a model's parameters by reading every attribute that is not a plain property.
-# Each fit and each load would thus wrap every tree, which for the forest takes 27,000 JVM calls.
-for _ensemble in (RandomForestRegressionModel, GBTClassificationModel):
-    if isinstance(_ensemble.trees, cached_property):
-        _ensemble.trees = property(_ensemble.trees.func)
+
+# PySpark lists a model's parameters by reading every attribute that is not a plain property, and
+# so would wrap each tree on every fit and load. For a forest that takes 27,000 calls to the JVM.
+class _GroveModel(RandomForestRegressionModel):
+    trees = property(lambda self: RandomForestRegressionModel(self._java_obj).trees)
+
+
+class _BoostedModel(GBTClassificationModel):
+    trees = property(lambda self: GBTClassificationModel(self._java_obj).trees)
+
+
+class _Grove(RandomForestRegressor):
+    def _create_model(self, java_model: Any) -> _GroveModel:
+        return _GroveModel(java_model)
+
+
+class _Boosting(GBTClassifier):
+    def _create_model(self, java_model: Any) -> _BoostedModel:
+        return _BoostedModel(java_model)
 
 
 @dataclass(frozen=True)
@@ -84,10 +95,11 @@ class MllibClassifier(Classifier):
     def outputs(self) -> dict[str, Column]:
         """This classifier's outputs in terms of the columns that the MLlib model adds."""
 
-    def score(self, encoded: DataFrame) -> DataFrame:
+    def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
         # The input travels as a struct, where names like "probability" cannot clash with MLlib's.
-        features = array_to_vector(F.col(VECTOR)).alias("features")
-        packed = encoded.select(F.struct("*").alias("row"), features)
+        others = (quoted(name) for name in encoded.columns if name != VECTOR)
+        packed = encoded.select(F.struct(*others).alias("row"), VECTOR)
+        packed = encoding.as_mllib_features(packed, VECTOR)
         outputs = (column.alias(name) for name, column in self.outputs().items())
         return self.model.transform(packed).select("row.*", *outputs)
 
@@ -134,22 +146,20 @@ class DecisionTree(MllibClassifier):
 class RandomForest(MllibClassifier):
     """The mean of class-balanced trees on bootstrap samples.
 
-    Every partition fills its own histograms for every node, which for small partitions costs more
-    than the rows do. Cores that the rows do not need therefore grow separate *groves* of trees.
+    The trees grow side by side in a fixed number of *groves*, so that few partitions still use
+    several cores and the histograms of a whole tree level fit one pass over the rows.
     """
 
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
         settings = {**_BALANCED, **FOREST_SETTINGS, **settings}
         n_trees, seed = settings.pop("numTrees"), settings.pop("seed")
-        needed = min(math.ceil(design.n_rows / FOREST_ROWS_PER_CORE), design.cores)
-        cores = max(needed, math.floor(design.core_share * design.cores))
-        n_groves = max(1, min(cores // needed, n_trees // MIN_GROVE_TREES))
-        rows = design.laid_out(cores // n_groves).for_mllib().checkpoint()
+        n_groves = min(N_GROVES, n_trees)
+        rows = design.laid_out(FOREST_PARTITION_ROWS, n_trees).for_mllib().checkpoint()
 
         def grow(grove: int) -> RandomForestRegressionModel:
             size = len(range(grove, n_trees, n_groves))
-            return RandomForestRegressor(
+            return _Grove(
                 numTrees=size, seed=seed + grove * 2**32, predictionCol=f"grove_{grove}", **settings
             ).fit(rows)
 
@@ -173,8 +183,10 @@ class RandomForest(MllibClassifier):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         folders = [f"{path}/{i}" for i in range(files.read_json(spark, f"{path}/groves.json"))]
-        groves = map_concurrently(spark, RandomForestRegressionModel.load, folders)
-        return cls(PipelineModel(groves))
+        read = RandomForestRegressionModel.read()._jread.load
+        groves = map_concurrently(spark, lambda folder: _GroveModel(read(folder)), folders)
+        named = [grove.setPredictionCol(f"grove_{i}") for i, grove in enumerate(groves)]
+        return cls(PipelineModel(named))
 
     def _grove_sizes(self) -> list[int]:
         return [grove.getNumTrees for grove in self.model.stages]
@@ -187,7 +199,7 @@ class GradientBoosting(MllibClassifier):
 
     @classmethod
     def fit(cls, design: Design, **settings: Any) -> Self:
-        boosting = GBTClassifier(**{"seed": SEED, **BOOSTING_SETTINGS, **settings})
+        boosting = _Boosting(**{"seed": SEED, **BOOSTING_SETTINGS, **settings})
         return cls(boosting.fit(design.laid_out().for_mllib().checkpoint()))
 
     def outputs(self) -> dict[str, Column]:

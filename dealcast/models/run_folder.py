@@ -21,10 +21,12 @@ from pyspark.sql import SparkSession
 
 from dealcast.errors import RunFolderError
 from dealcast.functions.decisions import DEFAULT_THRESHOLD
-from dealcast.models.base import WinModel
+from dealcast.models.base import DESCRIPTOR, WinModel
 from dealcast.schema import MODEL_NAMES, FeatureRoles, slug
 from dealcast.sources import files
-from dealcast.sources.csv_files import LEADERBOARD_HEADERS
+from dealcast.sources.csv_files import LEADERBOARD_HEADERS, write_report
+
+REPORTS = ("holdout", "holdout_confusion", "leaderboard")
 
 logger = logging.getLogger(__name__)
 
@@ -94,17 +96,17 @@ class RunFolder:
     def begin(self, training_set: dict[str, Any], resume: bool) -> Attempt:
         """Start a new run, or the next attempt at the folder's run if ``resume`` is set.
 
-        A new run has a new id, which disowns the results that an earlier run left here.
+        A new run has a new id, which disowns the models that an earlier run left here, and it
+        empties that run's manifest and reports.
         """
-        state = self._read_object(f"{self.path}/run.json")
+        state = self._state()
         if resume and state:
             if state["training_set"] != training_set:
                 raise RunFolderError(f"The run in {self.path} began with other rows or features")
             attempt = Attempt(state["run_id"], state["attempt"] + 1)
         else:
             attempt = Attempt(uuid.uuid4().hex, 1)
-            if self.manifest().document:
-                self.write_manifest({})
+            self._retire_earlier_run()
         state = {"run_id": attempt.run_id, "attempt": attempt.number, "training_set": training_set}
         files.write_json(self.spark, f"{self.path}/run.json", state)
         return attempt
@@ -126,13 +128,19 @@ class RunFolder:
         return {name: name in listed and self._has_model(name) for name in (*MODEL_NAMES, *listed)}
 
     def save_model(self, name: str, model: WinModel) -> None:
+        """Save a model. In the folder of a run, it counts only after :meth:`finish_model`."""
+        if files.exists(self.spark, f"{self.model_path(name)}/result.json"):
+            self.finish_model(name, {})
         model.save(self.spark, self.model_path(name))
 
     def load_model(self, name: str) -> WinModel:
+        """Load a model, but never one that the folder's run has not finished itself."""
+        if not self._has_model(name):
+            raise RunFolderError(f"Cannot load {name} from {self.path}: this run has not saved it")
         try:
             return WinModel.load(self.spark, self.model_path(name))
         except Exception as error:
-            cause = str(error).partition("\n")[0] if self._has_model(name) else "it is not there"
+            cause = str(error).partition("\n")[0]
             raise RunFolderError(f"Cannot load {name} from {self.path}: {cause}") from error
 
     def manifest(self) -> Manifest:
@@ -141,9 +149,24 @@ class RunFolder:
     def write_manifest(self, document: dict[str, Any]) -> None:
         files.write_json(self.spark, f"{self.path}/manifest.json", document)
 
+    def _state(self) -> dict[str, Any]:
+        return self._read_object(f"{self.path}/run.json")
+
     def _has_model(self, name: str) -> bool:
+        if state := self._state():
+            return bool(self.finished_result(name, Attempt(state["run_id"], state["attempt"])))
         return files.exists(self.spark, self.model_path(name))
 
+    def _retire_earlier_run(self) -> None:
+        """Models go first, so that a stop half-way leaves none to score without its threshold."""
+        for name in files.folders_holding(self.spark, f"{self.path}/models", DESCRIPTOR):
+            files.write_text(self.spark, f"{self.path}/models/{name}/{DESCRIPTOR}", "")
+        if self.manifest().document:
+            self.write_manifest({})
+        for report in REPORTS:
+            if files.exists(self.spark, f"{self.path}/{report}"):
+                write_report(self.spark.range(0), f"{self.path}/{report}", header=False)
+
     def _read_object(self, path: str) -> dict[str, Any]:
         """A JSON object; empty if the file is absent, cut off or holds something else."""
         if not files.exists(self.spark, path):

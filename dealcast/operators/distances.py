@@ -1,5 +1,9 @@
 """The NumPy arithmetic that the neighbour search runs inside its tasks, on bounded blocks.
 
+A vector is a struct of ``numbers`` and of the ``places`` of its one-hot entries. Two different
+places add 2 to a squared distance, and a query's negative place, which has no entry, adds 1. Cells
+are drawn on the numbers alone, whose distance is a lower bound on the whole.
+
 This module is sent to the executors with each job, so it imports nothing from the library.
 """
 
@@ -14,6 +18,8 @@ import pyarrow.compute as pc
 # Intermediate matrices hold about this many numbers.
 CHUNK_NUMBERS = 1 << 21
 
+CLUSTERING_STEPS = 6
+
 # A generous bound on the relative error of squared distances computed in double precision.
 DOUBLE_ERROR = 1e-11
 
@@ -23,17 +29,45 @@ SINGLE_RANGE = (1e-20, 1e30)
 
 def home_cells(vectors: pa.Array, centres: np.ndarray) -> pa.Array:
     """For each vector, the ``cell`` with the nearest centre and its ``radius`` from that centre."""
-    rows = _matrix(vectors, centres.shape[1])
-    cells = np.empty(len(rows), dtype=np.int32)
-    for chunk in _chunks(len(rows), len(centres)):
-        cells[chunk] = _squared_distances(rows[chunk], centres).argmin(axis=1)
+    rows = _matrix(vectors)
+    cells = _nearest_centres(rows, centres)
     radii = np.sqrt(_squared_norms(rows - centres[cells]))
     return pa.StructArray.from_arrays([cells, radii], ["cell", "radius"])
 
 
+def nearest_cells(vectors: pa.Array, centres: np.ndarray, n_cells: int) -> pa.Array:
+    """For each vector, the ``n_cells`` cells with the nearest centres."""
+    rows = _matrix(vectors)
+    cells = np.empty((len(rows), n_cells), dtype=np.int32)
+    for chunk in _chunks(len(rows), len(centres)):
+        squared = _squared_distances(rows[chunk], centres)
+        cells[chunk] = squared.argpartition(n_cells - 1, axis=1)[:, :n_cells]
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_cells, cells.ravel())
+
+
+def cluster_points(points: pa.Table, cell_points: int) -> pa.Table:
+    """Add a ``cell`` by Lloyd's algorithm, starting from the points with the lowest ``draw``.
+
+    The first point of each cell also gets that cell's ``centre`` and ``size``.
+    """
+    points = points.sort_by("draw")
+    rows = _matrix(points["vector"])
+    centres = rows[: -(-len(rows) // cell_points)]
+    for _ in range(CLUSTERING_STEPS):
+        _, first, cells, sizes = np.unique(_nearest_centres(rows, centres), True, True, True)
+        centres = np.zeros((len(sizes), rows.shape[1]))
+        np.add.at(centres, cells, rows / sizes[cells, None])
+    head = pa.array(cells, mask=first[cells] != np.arange(len(rows)))
+    return (
+        points.append_column("cell", pa.array(cells))
+        .append_column("centre", pa.array(centres.tolist(), pa.list_(pa.float64())).take(head))
+        .append_column("size", pa.array(sizes).take(head))
+    )
+
+
 def cell_ranks(vectors: pa.Array, cells: pa.Array, centres: np.ndarray) -> pa.Array:
     """For each vector, how many centres are at least as near as that of the given cell."""
-    rows, cells = _matrix(vectors, centres.shape[1]), cells.to_numpy(zero_copy_only=False)
+    rows, cells = _matrix(vectors), cells.to_numpy(zero_copy_only=False)
     ranks = np.empty(len(rows), dtype=np.int32)
     for chunk in _chunks(len(rows), len(centres)):
         squared = _squared_distances(rows[chunk], centres)
@@ -42,15 +76,14 @@ def cell_ranks(vectors: pa.Array, cells: pa.Array, centres: np.ndarray) -> pa.Ar
 
 
 def cells_within_reach(
-    vectors: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray, max_cells: int
+    vectors: pa.Array, reach: pa.Array, centres: np.ndarray, radii: np.ndarray
 ) -> pa.Array:
     """For each vector, the cells that could hold a point no farther away than its reach.
 
     A cell's points lie within its radius and on its own side of the plane between its centre and
-    the vector's nearest one. Either fact bounds their distance from below. A vector with a finite
-    reach takes only those among its ``max_cells`` nearest cells.
+    the vector's nearest one. Either fact bounds their distance from below.
     """
-    rows, reach = _matrix(vectors, centres.shape[1]), reach.to_numpy(zero_copy_only=False)
+    rows, reach = _matrix(vectors), reach.to_numpy(zero_copy_only=False)
     possible = np.empty((len(rows), len(centres)), dtype=bool)
     extent = (np.linalg.norm(centres, axis=1) + radii).max()
     for chunk in _chunks(len(rows), len(centres)):
@@ -60,13 +93,12 @@ def cells_within_reach(
         apart = np.sqrt(_squared_distances(centres[squared.argmin(axis=1)], centres) + slack)
         beyond_ball = squared - slack > (limit + radii) ** 2
         beyond_plane = squared - squared.min(axis=1)[:, None] - slack > 2 * limit * apart
-        too_many = np.isfinite(limit) & (squared > _kth_smallest(squared, max_cells)[:, None])
-        possible[chunk] = ~(beyond_ball | beyond_plane | too_many)
+        possible[chunk] = ~(beyond_ball | beyond_plane)
     offsets = np.concatenate([[0], np.cumsum(possible.sum(axis=1))]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, possible.nonzero()[1].astype(np.int32))
 
 
-def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) -> pa.Table:
+def nearest_in_block(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest points of the block within its reach; the lower key wins ties.
 
     A matrix product shortlists the points, and the shortlist is measured again by subtraction,
@@ -75,14 +107,16 @@ def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) ->
     keys = points.select(["key"]).flatten()
     by_key = [(name, "ascending") for name in keys.column_names]
     points = points.take(pc.sort_indices(keys, by_key, null_placement="at_start"))
-    sources, targets = _matrix(queries["vector"], width), _matrix(points["vector"], width)
+    sources, targets = _matrix(queries["vector"]), _matrix(points["vector"])
+    asked, held = (_matrix(rows["vector"], "places").T.copy() for rows in (queries, points))
     reach = queries["reach"].to_numpy()
 
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    for query, point in _shortlists(sources, targets, reach, k):
-        distance = np.empty(len(query))
-        for pairs in _chunks(len(query), width):
-            distance[pairs] = np.sqrt(_squared_norms(sources[query[pairs]] - targets[point[pairs]]))
+    for query, point in _shortlists(sources, targets, asked, held, reach, k):
+        distance = _category_gaps(asked[:, query], held[:, point]).astype(float)
+        for pairs in _chunks(len(query), sources.shape[1] + 1):
+            distance[pairs] += _squared_norms(sources[query[pairs]] - targets[point[pairs]])
+        distance = np.sqrt(distance)
         order = np.lexsort((point, distance, query))
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         best = order[(rank < k) & (distance[order] <= reach[query])]
@@ -100,7 +134,12 @@ def nearest_in_block(queries: pa.Table, points: pa.Table, k: int, width: int) ->
 
 
 def _shortlists(
-    sources: np.ndarray, targets: np.ndarray, reach: np.ndarray, k: int
+    sources: np.ndarray,
+    targets: np.ndarray,
+    asked: np.ndarray,
+    held: np.ndarray,
+    reach: np.ndarray,
+    k: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of row numbers, ascending by source, that include each source's nearest targets.
 
@@ -127,6 +166,7 @@ def _shortlists(
 
     for chunk in _chunks(len(sources), len(targets)):
         shifted = left[chunk] @ right.T
+        shifted[:, : len(targets)] += _category_gaps(asked[:, chunk, None], held[:, None, :])
         shifted[:, len(targets) :] = np.inf
         groups = shifted.reshape(len(shifted), -1, n_groups)
         minima = groups.min(axis=1)
@@ -134,7 +174,8 @@ def _shortlists(
         squared = np.minimum(_kth_smallest(minima, min(k, n_groups)) + own, reach[chunk] ** 2)
         # No target that matters is longer than the source and its distance to the k-th together.
         length = np.minimum(np.sqrt(own) + np.sqrt(np.abs(squared)), np.sqrt(longest))
-        slack = rounding * length * (2 * np.sqrt(own) + length) + float(precision.tiny)
+        largest = length * (2 * np.sqrt(own) + length) + 2 * len(asked)
+        slack = rounding * largest + float(precision.tiny)
         limit = squared - own + slack + DOUBLE_ERROR * (own + np.abs(squared))
         source, group = np.nonzero(~(minima > limit[:, None]))
         hit, layer = np.nonzero(~(groups[source, :, group] > limit[source, None]))
@@ -148,8 +189,24 @@ def _chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(-1, width)
+def _matrix(vectors: pa.Array | pa.ChunkedArray, part: str = "numbers") -> np.ndarray:
+    values = pc.list_flatten(pc.struct_field(vectors, part)).to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def _category_gaps(asked: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """What the categories add to squared distances, from places with one row per feature."""
+    gaps = np.zeros(np.broadcast_shapes(asked.shape, held.shape)[1:], np.min_scalar_type(2 * len(held)))
+    for own, other in zip(asked, held):
+        gaps += (own != other).view(np.uint8)
+    return gaps + gaps - (asked < 0).sum(axis=0, dtype=gaps.dtype)
+
+
+def _nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cells = np.empty(len(rows), dtype=np.int32)
+    for chunk in _chunks(len(rows), len(centres)):
+        cells[chunk] = _squared_distances(rows[chunk], centres).argmin(axis=1)
+    return cells
 
 
 def _kth_smallest(rows: np.ndarray, k: int) -> np.ndarray:

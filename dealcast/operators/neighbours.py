@@ -1,10 +1,9 @@
-"""The k-nearest-neighbour join by Euclidean distance, exact or to a chosen recall.
+"""The exact k-nearest-neighbour join by Euclidean distance.
 
 Points are clustered into *cells*, and a query is sent only to some of them (Lu et al., Efficient
 processing of k nearest neighbor joins using MapReduce, VLDB 2012). A query first visits its own
-cell, whose k-th nearest point sets its *reach*. The exact search then visits every cell that could
-hold something within reach. The approximate search visits only the nearest few of these, as many
-as a sample shows to be needed for the wanted recall.
+cell, whose k-th nearest point sets its *reach*, and then every cell that could hold something
+within reach. Vectors travel in the compact form of :mod:`dealcast.operators.distances`.
 
 A cell's points and its visitors are both dealt into blocks of bounded size, so a crowded cell
 becomes many tasks. A block returns at most k rows per query; other pairs never leave it.
@@ -36,29 +35,23 @@ from dealcast.sources.tables import write_table
 cloudpickle.register_pickle_by_value(distances)
 
 # Bounds the centres that go to every task, and the per-cell rows that are collected and broadcast.
+# Beyond it cells grow, which changes no result.
 MAX_CELLS = 16_384
 SAMPLES_PER_CELL = 128
-CLUSTERING_STEPS = 6
+SAMPLE_PARTITION_ROWS = 20_000
 MAX_TASKS_PER_CORE = 64
 
-# The number of queries that are searched exactly to measure how many cells the others must visit.
-CALIBRATION_QUERIES = 1_000
-
 
 @dataclass(frozen=True)
 class Layout:
-    """Sizes in rows. Points that fit one block are not clustered at all."""
+    """Sizes in rows, which affect the cost of a search and not its result."""
 
-    cell_points: int = 16_384
+    cell_points: int = 32_768
     block_points: int = 32_768
     block_queries: int = 16_384
     min_block_queries: int = 1_024
 
 
-# Small cells let the approximate search skip more of the points.
-APPROXIMATE_LAYOUT = Layout(cell_points=2_048)
-
-
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Stored points of ``key``, ``label``, ``vector`` and ``cell``, with each cell's geometry.
@@ -79,31 +72,54 @@ class NeighbourIndex:
         cls, points: DataFrame, n_points: int, width: int, k: int, layout: Layout = Layout()
     ) -> NeighbourIndex:
         """Index points that have a unique struct ``key``, a ``label`` and a ``vector``."""
-        # Of many equal vectors only the k with the lowest keys can ever be neighbours. The hash
-        # spares the sort from comparing whole vectors.
-        hashed = points.withColumn("hash", F.xxhash64("vector"))
-        useful = first_rows(hashed, ["hash", "vector"], ["key"], k, "copy").drop("hash", "copy")
-        if n_points <= layout.block_points:
+        useful = without_spare_copies(points, k)
+        n_cells = min(math.ceil(n_points / layout.cell_points), MAX_CELLS)
+        centres = cluster(points, n_points, width, n_cells)
+        if len(centres) == 1:
             stored = materialize(useful.withColumn("cell", F.lit(0)))
-            return cls(stored, k, np.zeros((1, width)), np.zeros(1), np.array([n_points]), layout)
+            return cls.unclustered(stored, n_points, width, k, layout)
 
-        centres = _cluster(points, n_points, layout)
-        stored = materialize(_with_home_cell(useful, centres))
+        stored = materialize(with_home_cell(useful, centres))
         radii, sizes = np.zeros(len(centres)), np.zeros(len(centres), dtype=int)
         geometry = stored.groupBy("cell").agg(F.max("radius"), F.count("*"))
         for cell, radius, size in geometry.collect():
             radii[cell], sizes[cell] = radius, size
         return cls(stored.drop("radius"), k, centres, radii, sizes, layout)
 
+    @classmethod
+    def unclustered(
+        cls, stored: DataFrame, n_points: int, width: int, k: int, layout: Layout = Layout()
+    ) -> NeighbourIndex:
+        """An index of stored points that all have the cell 0."""
+        return cls(stored, k, np.zeros((1, width)), np.zeros(1), np.array([n_points]), layout)
+
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """Exactly the k nearest points of each query, the lower key winning ties."""
-        return self._nearest_among(queries, len(self.centres))
+        """Exactly the k nearest points of each query, the lower key winning ties.
+
+        A query whose own cell holds fewer than k points has no limit to its reach.
+        """
+        queries = queries.select("query", "vector", F.lit(math.inf).alias("reach"))
+        if len(self.centres) == 1:
+            return best(self._search(queries.withColumn("cell", F.lit(0))), self.k)
+
+        at_home = materialize(with_home_cell(queries, self.centres).drop("radius"))
+        found = materialize(best(self._search(at_home), self.k))
+        kth = found.where(F.col("rank") == self.k).select("query", "distance")
+        in_reach = on_batches(distances.cells_within_reach, "array<int>", self.centres, self.radii)
+        routed = materialize(
+            at_home.join(kth, "query", "left")
+            .select("query", "vector", "cell", F.least("reach", "distance").alias("reach"))
+            .withColumn("cells", F.array_remove(in_reach("vector", "reach"), F.col("cell")))
+        )
+        visits = routed.select("query", "vector", "reach", F.explode("cells").alias("cell"))
+        return best(found.drop("rank").unionByName(self._search(visits)), self.k)
 
-    def about_nearest(self, queries: DataFrame, recall: float) -> DataFrame:
-        """k points for each query, of which about the share ``recall`` are its true nearest."""
-        if recall >= 1 or len(self.centres) == 1:
-            return self.nearest(queries)
-        return self._nearest_among(queries, self._cells_for_recall(queries, recall))
+    def nearest_in_cells(self, queries: DataFrame, n_cells: int) -> DataFrame:
+        """The k nearest points within each query's ``n_cells`` nearest cells."""
+        nearest = on_batches(distances.nearest_cells, "array<int>", self.centres, n_cells)
+        routed = materialize(queries.select("query", "vector", nearest("vector").alias("cells")))
+        visits = routed.withColumns({"reach": F.lit(math.inf), "cell": F.explode("cells")})
+        return best(self._search(visits.drop("cells")), self.k)
 
     def save(self, path: str) -> None:
         write_table(self.points, f"{path}/points")
@@ -118,46 +134,10 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{path}/points")
         return cls(points, saved["k"], *geometry, Layout(**saved["layout"]))
 
-    def _nearest_among(self, queries: DataFrame, max_cells: int) -> DataFrame:
-        """The k nearest points within each query's ``max_cells`` nearest cells.
-
-        A query whose own cell holds fewer than k points has no limit to its reach or its cells.
-        """
-        queries = queries.select("query", "vector", F.lit(math.inf).alias("reach"))
-        if len(self.centres) == 1:
-            return self._best(self._search(queries.withColumn("cell", F.lit(0))))
-
-        at_home = materialize(_with_home_cell(queries, self.centres).drop("radius"))
-        found = materialize(self._best(self._search(at_home)))
-        kth = found.where(F.col("rank") == self.k).select("query", "distance")
-        within_reach = _on_batches(
-            distances.cells_within_reach, "array<int>", self.centres, self.radii, max_cells
-        )
-        routed = materialize(
-            at_home.join(kth, "query", "left")
-            .select("query", "vector", "cell", F.least("reach", "distance").alias("reach"))
-            .withColumn("cells", F.array_remove(within_reach("vector", "reach"), F.col("cell")))
-        )
-        visits = routed.select("query", "vector", "reach", F.explode("cells").alias("cell"))
-        return self._best(found.drop("rank").unionByName(self._search(visits)))
-
     def _search(self, visits: DataFrame) -> DataFrame:
-        """Up to k points within a query's ``reach`` from each block of the ``cell`` it visits."""
         grid, n_tasks = self._plan_blocks(dict(visits.groupBy("cell").count().collect()))
-        shards, lanes = F.col("shards"), F.col("lanes")
-        visitors = _deal(visits, grid, n_tasks, _every(shards), _one(lanes, "query"))
-        points = _deal(self.points, grid, n_tasks, _one(shards, "key"), _every(lanes))
-        schema = StructType(
-            [
-                visits.schema["query"],
-                *(self.points.schema[name] for name in ("key", "label", "cell")),
-                StructField("distance", DoubleType()),
-            ]
-        )
-        k, width = self.k, self.centres.shape[1]
-        return visitors.cogroup(points).applyInArrow(
-            lambda queries, block: distances.nearest_in_block(queries, block, k, width), schema
-        )
+        points, visits = (rows.join(F.broadcast(grid), "cell") for rows in (self.points, visits))
+        return search_blocks(points, visits, self.k, n_tasks)
 
     def _plan_blocks(self, visitors: dict[int, int]) -> tuple[DataFrame, int]:
         """Per cell, into how many ``shards`` its points and ``lanes`` its visitors are dealt."""
@@ -175,44 +155,76 @@ class NeighbourIndex:
         schema = "cell int, shards bigint, lanes bigint, first bigint"
         return small_frame(spark, grid, schema), min(max(n_blocks, 1), MAX_TASKS_PER_CORE * cores)
 
-    def _best(self, candidates: DataFrame) -> DataFrame:
-        return first_rows(candidates, ["query"], ["distance", "key"], self.k, "rank")
 
-    def _cells_for_recall(self, queries: DataFrame, recall: float) -> int:
-        """How many of a query's nearest cells hold the share ``recall`` of true neighbours."""
-        share = min(1.0, CALIBRATION_QUERIES / max(queries.count(), 1))
-        sample = materialize(queries.sample(fraction=share, seed=SEED))
-        neighbours = self.nearest(sample).select("query", "cell").join(sample, "query")
-        rank = _on_batches(distances.cell_ranks, "int", self.centres)("vector", "cell")
-        ranks = neighbours.select(rank.alias("rank"))
-        return math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 1)
+def search_blocks(points: DataFrame, visits: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """Up to k points within a query's ``reach`` from each block of the ``cell`` that it visits.
+
+    Both sides carry their cell's ``shards`` of points, ``lanes`` of visitors and ``first`` block.
+    """
+    schema = StructType(
+        [
+            visits.schema["query"],
+            *(points.schema[name] for name in ("key", "label", "cell")),
+            StructField("distance", DoubleType()),
+        ]
+    )
+    shards, lanes = F.col("shards"), F.col("lanes")
+    visitors = _deal(visits, n_tasks, _every(shards), _one(lanes, "query"))
+    residents = _deal(points, n_tasks, _one(shards, "key"), _every(lanes))
+    search = distances.nearest_in_block
+    return visitors.cogroup(residents).applyInArrow(
+        lambda queries, block: search(queries, block, k), schema
+    )
+
+
+def best(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's k nearest candidates with their ``rank``, the lower key winning ties."""
+    return first_rows(candidates, ["query"], ["distance", "key"], k, "rank")
 
 
-def _with_home_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+def numbers_only(numbers: Column) -> Column:
+    """An array of numbers as a vector without categories."""
+    return F.struct(numbers.alias("numbers"), F.array().cast("array<int>").alias("places"))
+
+
+def without_spare_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of many equal vectors, only the k with the lowest keys can ever be neighbours."""
+    # The hash spares the sort from comparing whole vectors.
+    hashed = points.withColumn("hash", F.xxhash64("vector"))
+    return first_rows(hashed, ["hash", "vector"], ["key"], k, "copy").drop("hash", "copy")
+
+
+def with_home_cell(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``cell`` whose centre is nearest to the row's vector, and the ``radius`` from it."""
-    home = _on_batches(distances.home_cells, "cell int, radius double", centres)("vector")
+    home = on_batches(distances.home_cells, "cell int, radius double", centres)("vector")
     return rows.withColumn("home", home).select(*rows.columns, "home.*")
 
 
-def _cluster(points: DataFrame, n_points: int, layout: Layout) -> np.ndarray:
-    """Cell centres from a sample. They affect how much a search can skip, not what it finds."""
-    n_cells = min(max(math.ceil(n_points / layout.cell_points), 2), MAX_CELLS)
-    share = min(1.0, n_cells * SAMPLES_PER_CELL / n_points)
-    sample = materialize(points.sample(fraction=share, seed=SEED).select("vector"))
-    clustering = KMeans(k=n_cells, initMode="random", maxIter=CLUSTERING_STEPS, seed=SEED)
-    model = clustering.fit(sample.select(array_to_vector(F.col("vector")).alias("features")))
+def cluster(points: DataFrame, n_points: int, width: int, n_cells: int) -> np.ndarray:
+    """Cell centres for vectors of ``width`` numbers, from a sample that the keys alone decide."""
+    if n_cells == 1 or width == 0:
+        return np.zeros((1, width))
+    n_samples = n_cells * SAMPLES_PER_CELL
+    sample = materialize(points.where(F.pmod(F.xxhash64("key"), F.lit(n_points)) < n_samples))
+    laid_out = sample.repartition(math.ceil(n_samples / SAMPLE_PARTITION_ROWS), "key")
+    features = array_to_vector(F.col("vector.numbers")).alias("features")
+    clustering = KMeans(k=n_cells, initMode="random", maxIter=distances.CLUSTERING_STEPS, seed=SEED)
+    model = clustering.fit(laid_out.sortWithinPartitions("key").select(features))
     return np.array(model.clusterCenters())
 
 
-def _deal(
-    rows: DataFrame, grid: DataFrame, n_tasks: int, shard: Column, lane: Column
-) -> GroupedData:
+def on_batches(function: Callable[..., pa.Array], returns: str, *constants: object) -> Callable:
+    """``function(*columns, *constants)`` as a column function over Arrow batches."""
+    return F.arrow_udf(lambda *columns: function(*columns, *constants), returns)
+
+
+def _deal(rows: DataFrame, n_tasks: int, shard: Column, lane: Column) -> GroupedData:
     """Group rows by block, and hand the blocks to the tasks in turn rather than by hash."""
-    placed = rows.join(F.broadcast(grid), "cell").withColumns({"shard": shard, "lane": lane})
+    placed = rows.withColumns({"shard": shard, "lane": lane})
     block = F.col("first") + F.col("shard") * F.col("lanes") + F.col("lane")
-    task = F.pmod(block, F.lit(n_tasks)).cast("int")
-    blocks = placed.select(*rows.columns, block.alias("block"), task.alias("task"))
-    return blocks.repartitionById(n_tasks, F.col("task")).groupBy("task", "block")
+    blocks = placed.withColumns({"block": block, "task": F.pmod(block, F.lit(n_tasks)).cast("int")})
+    blocks = blocks.drop("first", "shards", "lanes", "shard", "lane")
+    return blocks.repartitionById(n_tasks, F.col("task")).groupBy("task", "cell", "block")
 
 
 def _every(count: Column) -> Column:
@@ -221,8 +233,3 @@ def _every(count: Column) -> Column:
 
 def _one(count: Column, identity: str) -> Column:
     return F.pmod(F.xxhash64(identity), count)
-
-
-def _on_batches(function: Callable[..., pa.Array], returns: str, *constants: object) -> Callable:
-    """``function(*columns, *constants)`` as a column function over Arrow batches."""
-    return F.arrow_udf(lambda *columns: function(*columns, *constants), returns)

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     # Training repeats the same plans. These two let them share compiled code, cached or streamed.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The checkpoints of a finished fit are removed instead of staying in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression costs about twenty JVM calls.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,10 +10,11 @@ from dealcast.errors import FittingError
 from dealcast.jobs import classifiers
 from dealcast.jobs.inputs import split_uploads
 from dealcast.models import FITTERS, WinModel, fit_model, logistic, prepare_design
+from dealcast.models import design as design_module
 from dealcast.models.mllib import GradientBoosting, RandomForest
 from dealcast.schema import FEATURES, GRADIENT_BOOSTING, KNN, RANDOM_FOREST, FeatureRoles
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, settings
 
 
 def periods(source_dir):
@@ -53,6 +54,20 @@ def test_both_solvers_reach_the_optimum(
     np.testing.assert_allclose(table.odds_ratio, np.exp(table.coefficient))
     report = json.loads((tmp_path / "logistic_fit.json").read_text())
     assert report["converged"] and report["iterations"] > 2
+    assert report["solver"] == (logistic.LBFGS if newton_steps == 2 else logistic.NEWTON)
+
+
+def test_a_feature_with_over_100_000_levels_is_fitted_and_scored(spark):
+    rows = spark.range(110_000).selectExpr("id", "concat('v', id) AS code", "int(id % 2) AS target")
+    design = prepare_design(rows.coalesce(2), ["id"], FeatureRoles((), ("code",)))
+    with pytest.raises(FittingError, match="110,000 encoded columns need the solver l-bfgs"):
+        logistic.Logistic.fit(design, solvers=[logistic.NEWTON])
+
+    model = fit_model(design, logistic.Logistic.fit)
+    scored = model.score(frame(spark, "code string", ("v109999",), ("v8",), ("unseen",)))
+    # By symmetry each coefficient c solves c = 0.1 * (1 - sigmoid(c)), which gives 0.04878.
+    expected = {"v109999": 0.512193, "v8": 0.487807, "unseen": 0.5}
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-5)
 
 
 def test_the_rules_reproduce_the_tree_and_its_scores(spark, medium_dir):
@@ -153,6 +168,18 @@ def test_scores_survive_saving_and_another_stored_order(spark, designs, tmp_path
     )
 
 
+@pytest.mark.parametrize("name", [RANDOM_FOREST, GRADIENT_BOOSTING])
+def test_scores_do_not_depend_on_the_number_of_cores(spark, designs, monkeypatch, name):
+    fitting, _, test = designs
+    monkeypatch.setattr(design_module, "MAX_PARTITION_BYTES", 100_000)
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": cores}):
+            scores.append(fit_model(fitting, SMALL_FITTERS[name]).score(test, "row_id").toArrow())
+    assert_same_rows(*scores)
+
+
 def test_groves_add_up_to_the_requested_forest(designs):
     groves = RandomForest.fit(designs[0], numTrees=185, maxDepth=2).model.stages
     assert sum(grove.getNumTrees for grove in groves) == 185

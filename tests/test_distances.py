@@ -10,19 +10,23 @@ from dealcast.operators.distances import nearest_in_block
 SCALES = st.sampled_from([0.0, 1e-25, 1e-9, 1e-4, 1.0, 1e4, 1e9, 1e25])
 
 
-def search(queries, points, reach, k):
-    query_table = pa.table(
-        {"query": np.arange(len(queries)), "vector": list(queries), "reach": reach}
+def as_vectors(numbers, places):
+    return pa.StructArray.from_arrays(
+        [list(numbers), pa.array(list(places), pa.list_(pa.int32()))], ["numbers", "places"]
     )
+
+
+def search(queries, points, reach, k):
+    query_table = pa.table({"query": np.arange(len(queries)), "vector": queries, "reach": reach})
     point_table = pa.table(
         {
             "key": [{"id": number} for number in range(len(points))],
             "label": np.ones(len(points)),
             "cell": np.zeros(len(points)),
-            "vector": list(points),
+            "vector": points,
         }
     )
-    found = nearest_in_block(query_table, point_table[::-1], k, points.shape[1])
+    found = nearest_in_block(query_table, point_table[::-1], k)
     return [(row["query"], row["key"]["id"], row["distance"]) for row in found.to_pylist()]
 
 
@@ -31,6 +35,7 @@ def search(queries, points, reach, k):
     seed=st.integers(0, 2**32),
     n_points=st.integers(1, 400),
     width=st.sampled_from([1, 3, 88]),
+    n_categories=st.sampled_from([0, 1, 8]),
     k=st.sampled_from([1, 5, 31]),
     apart=SCALES,
     spread=SCALES,
@@ -39,7 +44,7 @@ def search(queries, points, reach, k):
     limited=st.booleans(),
 )
 def test_a_block_gives_exactly_the_nearest_points(
-    seed, n_points, width, k, apart, spread, outlier, on_a_grid, limited
+    seed, n_points, width, n_categories, k, apart, spread, outlier, on_a_grid, limited
 ):
     generator = np.random.default_rng(seed)
     clusters = apart * generator.normal(size=(3, width))
@@ -50,11 +55,16 @@ def test_a_block_gives_exactly_the_nearest_points(
     vectors[-1, 0] -= outlier
     points, queries = vectors[:n_points], vectors[n_points - 1 :]
 
+    # The level -1 is unseen and has no entry in the one-hot block.
+    asked = generator.integers(-1, 3, (len(queries), n_categories))
+    held = generator.integers(0, 3, (len(points), n_categories))
+    one_hot = np.eye(4, 3)
+    squared = ((one_hot[asked][:, None] - one_hot[held]) ** 2).sum(axis=(2, 3))
     offsets = queries[:, None] - points
-    distances = np.sqrt(np.stack([np.einsum("ij,ij->i", own, own) for own in offsets]))
+    distances = np.sqrt(squared + np.stack([np.einsum("ij,ij->i", own, own) for own in offsets]))
     reach = np.quantile(distances, 0.05, axis=1, method="lower")
     reach = reach if limited else np.full(len(queries), np.inf)
-    assert search(queries, points, reach, k) == [
+    assert search(as_vectors(queries, asked), as_vectors(points, held), reach, k) == [
         (query, point, own[point])
         for query, own in enumerate(distances)
         for point in own.argsort(kind="stable")[:k]

@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealcast.jobs.classifiers import approx_knn_scores, approx_nearest_deals
-from dealcast.models import WinModel, fit_model, knn, prepare_design
+from dealcast.jobs.inputs import split_uploads
+from dealcast.models import WinModel, fit_model, prepare_design
 from dealcast.models.knn import NearestNeighbours
-from dealcast.operators.neighbours import Layout, NeighbourIndex
+from dealcast.operators import approximate_neighbours
+from dealcast.operators.approximate_neighbours import ApproximateIndex
+from dealcast.operators.neighbours import Layout, NeighbourIndex, numbers_only
 from dealcast.schema import FeatureRoles
 from tests import brute_force
 from tests.helpers import frame
@@ -16,17 +19,18 @@ from tests.helpers import frame
 SMALL_BLOCKS = Layout(cell_points=100, block_points=150, block_queries=60, min_block_queries=20)
 
 
-def build_index(spark, points, k, layout):
-    table = pa.table({"id": np.arange(len(points)), "vector": list(points)})
-    rows = spark.createDataFrame(table).select(
-        F.struct("id").alias("key"), F.lit(1).alias("label"), "vector"
-    )
-    return NeighbourIndex.build(rows, len(points), points.shape[1], k, layout)
-
-
 def as_queries(spark, vectors):
     table = pa.table({"query": np.arange(len(vectors)), "vector": list(vectors)})
-    return spark.createDataFrame(table)
+    return spark.createDataFrame(table).withColumn("vector", numbers_only(F.col("vector")))
+
+
+def as_points(spark, vectors):
+    key = F.struct(F.col("query").alias("id")).alias("key")
+    return as_queries(spark, vectors).select(key, F.lit(1).alias("label"), "vector")
+
+
+def build_index(spark, points, k, layout):
+    return NeighbourIndex.build(as_points(spark, points), len(points), points.shape[1], k, layout)
 
 
 def as_matrices(found, n_queries):
@@ -67,28 +71,23 @@ def test_blocks_may_be_dealt_no_points_or_no_queries(spark):
     index = build_index(spark, points, 2, Layout(4, 1, 1, 1))
     ids, _ = as_matrices(index.nearest(as_queries(spark, points)), len(points))
     assert ids.tolist() == [[0, 1], *([own, own - 1] for own in range(1, 8))]
-    assert index.about_nearest(as_queries(spark, points).limit(0), 0.9).isEmpty()
+    assert index.nearest(as_queries(spark, points).limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("recall, at_least", [(0.95, 0.9), (0.01, 0.0)])
-def test_the_approximate_search_fills_every_list_and_meets_its_recall(
-    spark, medium_dir, recall, at_least
-):
-    uploads = brute_force.labelled_uploads(medium_dir)
-    fitting, test = brute_force.fifths(uploads, 0, 4), brute_force.fifths(uploads, 4, 5)
-    points, queries = (brute_force.encode(fitting, rows).to_numpy() for rows in (fitting, test))
-    index = build_index(spark, points, 31, Layout(cell_points=50, block_points=500))
+def test_tiny_cells_and_split_regions_still_fill_every_list(spark, monkeypatch):
+    monkeypatch.setattr(approximate_neighbours, "CELL_POINTS", 4)
+    monkeypatch.setattr(approximate_neighbours, "PART_POINTS", 20)
+    generator = np.random.default_rng(7)
+    points, queries = generator.standard_cauchy((300, 3)), generator.standard_cauchy((40, 3))
+    index = ApproximateIndex.build(as_points(spark, points), 300, 3, k=31, recall=0.01)
 
-    found = index.about_nearest(as_queries(spark, queries), recall)
-    ids, distances = as_matrices(found, len(queries))
-    expected = all_distances(queries, points)
-    assert all(len(set(row)) == 31 for row in ids)
-    np.testing.assert_allclose(distances, np.take_along_axis(expected, ids, axis=1), rtol=1e-12)
-    assert (distances <= np.sort(expected, axis=1)[:, [30]] * (1 + 1e-12)).mean() >= at_least
+    ids, distances = as_matrices(index.nearest(as_queries(spark, queries)), len(queries))
+    assert index.cell_probes < 4 and all(len(set(row)) == 31 for row in ids)
+    expected = np.take_along_axis(all_distances(queries, points), ids, axis=1)
+    np.testing.assert_allclose(distances, expected, rtol=1e-12)
 
 
-def test_approximate_votes_are_close_to_the_exact_ones(spark, medium_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(knn, "APPROXIMATE_LAYOUT", Layout(cell_points=100, block_points=500))
+def test_approximate_votes_are_close_to_the_exact_ones_in_any_batch(spark, medium_dir, tmp_path):
     uploads = brute_force.labelled_uploads(medium_dir)
     fitting, test = brute_force.fifths(uploads, 0, 4), brute_force.fifths(uploads, 4, 5)
     points, queries = (brute_force.encode(fitting, rows).to_numpy() for rows in (fitting, test))
@@ -99,21 +98,32 @@ def test_approximate_votes_are_close_to_the_exact_ones(spark, medium_dir, tmp_pa
     scores = approx_knn_scores(spark, medium_dir, str(tmp_path)).toPandas().set_index("row_id")
     assert len(scores) == len(test)
     assert 0 < np.abs(scores.won_probability[test.row_id] - exact).mean() < 0.03
-    saved = WinModel.load(spark, f"{tmp_path}/models/knn").classifier
-    assert saved.recall == 0.95 and len(saved.index.centres) > 1
-
-
-def test_similar_deals_come_with_true_distances_and_targets(spark, awkward_dir):
-    uploads = brute_force.labelled_uploads(awkward_dir).set_index("row_id")
+    saved = WinModel.load(spark, f"{tmp_path}/models/knn")
+    index = saved.classifier.index
+    assert 1 < len(index.cells.centres) and 1 < index.cell_probes < index.cells.sizes.sum()
+    few = saved.score(split_uploads(spark, medium_dir).test.where("row_id % 40 = 0"), "row_id")
+    few = few.toPandas().set_index("row_id").won_probability
+    np.testing.assert_allclose(few, scores.won_probability[few.index], rtol=1e-12)
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_similar_deals_come_with_true_distances_and_targets(spark, request, tables):
+    source_dir = request.getfixturevalue(tables)
+    uploads = brute_force.labelled_uploads(source_dir).set_index("row_id")
     fitting, test = brute_force.fifths(uploads, 0, 4), brute_force.fifths(uploads, 4, 5)
     vectors = brute_force.encode(fitting, uploads)
-    pairs = approx_nearest_deals(spark, awkward_dir).toPandas()
+    points = vectors.loc[fitting.index]
+    pairs = approx_nearest_deals(spark, source_dir).toPandas()
     assert len(pairs) == 31 * len(test)
+    n_true = 0
     for row_id, own in pairs.sort_values("neighbour_rank").groupby("row_id"):
-        true = np.sqrt(((vectors.loc[fitting.index] - vectors.loc[row_id]) ** 2).sum(axis=1))
-        np.testing.assert_allclose(own.distance, true[own.neighbour_row_id], atol=1e-9)
-        np.testing.assert_allclose(own.distance, np.sort(true)[:31], atol=1e-9)
+        true = np.sqrt(((points.to_numpy() - vectors.loc[row_id].to_numpy()) ** 2).sum(axis=1))
+        found = true[points.index.get_indexer(own.neighbour_row_id)]
+        np.testing.assert_allclose(own.distance, found, atol=1e-9)
+        assert own.distance.is_monotonic_increasing and own.neighbour_row_id.is_unique
         assert own.neighbour_target.tolist() == fitting.target[own.neighbour_row_id].tolist()
+        n_true += (found <= np.sort(true)[30]).sum()
+    assert n_true / len(pairs) >= 0.9
 
 
 @pytest.mark.parametrize("k, at_two", [(3, 0.8), (31, 2 / 2.625)])
