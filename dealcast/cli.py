@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealcast import jobs, streaming
 from dealcast.errors import DealcastError, InputError
-from dealcast.jobs import features, forecasts, scoring, training
+from dealcast.jobs import features, forecasts, ingest, scoring, training
 from dealcast.models import fitters_of
 from dealcast.models.knn import NearestNeighbours
 from dealcast.plans.features import FeatureOptions
@@ -48,7 +48,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in (jobs, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            if listed.name != f"{jobs.__name__}.inputs":
+            if not listed.name.endswith((".inputs", "_sql")):
                 members = inspect.getmembers(importlib.import_module(listed.name), _is_job)
                 found |= {name: job for name, job in members if job.__module__ == listed.name}
     return found
@@ -88,8 +88,22 @@ def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return forecasts.forecast_from_run(
-        spark, arguments.source, arguments.run_dir, arguments.model, arguments.output
+    return forecasts.forecast_open_deals(
+        spark, arguments.source, arguments.run_dir, arguments.output, arguments.model
+    )
+
+
+def _explain(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return forecasts.explain_with_run(spark, arguments.source, arguments.run_dir, arguments.output)
+
+
+def _review(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return forecasts.review_forecast(spark, arguments.forecast, arguments.updates)
+
+
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return ingest.load_export_folder(
+        spark, arguments.source, arguments.output, **_export_options(arguments)
     )
 
 
@@ -107,11 +121,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _source_options(arguments: argparse.Namespace) -> dict[str, object]:
     options = {"options": FeatureOptions(arguments.earliest_lead, arguments.leak_free)}
-    if arguments.csv:
-        id_type = "string" if arguments.text_ids else "bigint"
-        options["export_format"] = ExportFormat(id_type, multiline=arguments.multiline)
-        options["strict"] = arguments.strict
-    return options
+    return options | _export_options(arguments) if arguments.csv else options
+
+
+def _export_options(arguments: argparse.Namespace) -> dict[str, object]:
+    id_type = "string" if arguments.text_ids else "bigint"
+    export_format = ExportFormat(id_type, multiline=arguments.multiline)
+    return {"export_format": export_format, "strict": arguments.strict}
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -138,6 +154,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    load = command("ingest", "load a folder of CSV exports into typed tables", _ingest)
+    load.add_argument("source", help="folder of the six CSV exports")
+    load.add_argument("output", help="folder for the tables and the quarantine")
+    _add_export_arguments(load)
+
     build = command("features", "build the labelled feature table", _features)
     _add_source_arguments(build)
     build.add_argument("output", help="folder for the feature table")
@@ -160,11 +181,17 @@ def _parser() -> argparse.ArgumentParser:
         scorer.add_argument("--model", required=scorer is predict, help="the model to report on")
 
     forecast = command("forecast", "score the open deals with a saved model", _forecast)
-    forecast.add_argument("source", help="folder of the six CRM tables")
-    forecast.add_argument("run_dir", help="folder that a training run has filled")
-    forecast.add_argument("output", help="folder for the scored deals")
+    explain = command("explain", "name the main reasons for each open deal's chance", _explain)
+    for user in (forecast, explain):
+        user.add_argument("source", help="folder of the six CRM tables")
+        user.add_argument("run_dir", help="folder that a training run has filled")
+        user.add_argument("output", help="folder for the result")
     forecast.add_argument("--model", help="the model to score with; default: the run's winner")
 
+    review = command("review", "compare a stored forecast with how its deals ended", _review)
+    review.add_argument("forecast", help="the open_deal_scores that a forecast wrote")
+    review.add_argument("updates", help="Parquet table of the deals' later versions")
+
     other = command("run", "run any other job by name", _run)
     other.add_argument("job", choices=find_jobs(), metavar="job", help="see the command jobs")
     other.add_argument("source", help="folder of Parquet tables")
@@ -179,11 +206,19 @@ def _add_source_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("source", help="folder of the six CRM tables")
     switches = {
         "--csv": "the source folder holds CSV exports, not Parquet tables",
-        "--text-ids": "with --csv: identifiers are text, not integers",
-        "--multiline": "with --csv: quoted fields may hold line breaks",
-        "--strict": "with --csv: fail on an undated closed deal, contact or order",
         "--earliest-lead": "keep one row per deal, with its earliest lead",
         "--leak-free": "take win rates only from outcomes known at the time",
     }
     for switch, purpose in switches.items():
         parser.add_argument(switch, action="store_true", help=purpose)
+    _add_export_arguments(parser)
+
+
+def _add_export_arguments(parser: argparse.ArgumentParser) -> None:
+    exports = parser.add_argument_group("CSV exports")
+    usual = {"action": argparse.BooleanOptionalAction, "default": True}
+    exports.add_argument("--text-ids", help="identifiers are text, not integers", **usual)
+    exports.add_argument("--multiline", help="quoted fields may hold line breaks", **usual)
+    exports.add_argument(
+        "--strict", action="store_true", help="fail on an undated closed deal, contact or order"
+    )

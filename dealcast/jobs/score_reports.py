@@ -17,11 +17,12 @@ from dealcast.functions.metrics import (
     confusion_rows,
     for_display,
 )
-from dealcast.operators import evaluation, ranking
+from dealcast.operators import calibration, evaluation, ranking
 from dealcast.operators.thresholds import sweep_thresholds, tune_thresholds
 from dealcast.plans.score_log import MODEL_KEYS, usable_scores, with_threshold
 from dealcast.schema import PREVIEW_ROWS, TARGET
 from dealcast.session import concurrently
+from dealcast.sources import files
 from dealcast.sources.csv_files import LEADERBOARD_HEADERS, write_csv
 from dealcast.sources.manifests import SPLIT_SIZES, parse_manifests, saved_thresholds
 from dealcast.sources.scratch import materialize, output_folder
@@ -50,8 +51,8 @@ def apply_saved_thresholds(
 ) -> DataFrame:
     """Turn logged scores into won or lost decisions at each model's saved threshold.
 
-    Each model's decisions are exported as CSV to ``predictions/export=<model>_predictions``. Rows
-    whose score is no probability go to ``quarantine``.
+    Each model's decisions are exported as CSV to ``predictions/<model>_predictions``. Rows whose
+    score is no probability go to ``quarantine``.
     """
     log = read_table(spark, source_dir, "score_log")
     score = F.col("score")
@@ -72,9 +73,26 @@ def apply_saved_thresholds(
             decisions.withColumn("export", export), f"{folder}/predictions", partition_by=["export"]
         ),
     )
+    files.name_partitions_by_value(spark, f"{folder}/predictions", "export")
     return decisions
 
 
+def calibrate_win_probabilities(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Correct each logged model's test scores to the win rates that it showed on validation.
+
+    The mappings are saved as ``calibration``, and the probabilities come from that saved copy.
+    """
+    log, split = read_table(spark, source_dir, "score_log"), F.col("split_name")
+    fitted = calibration.fit_isotonic(usable_scores(log).where(split == "validation"), MODEL_KEYS)
+    folder = output_folder(spark, output_dir, "calibration")
+    mappings = write_table(fitted, f"{folder}/calibration")
+    tested = log.where((split == "test") & is_probability(F.col("score")))
+    scores = tested.select("score_id", *MODEL_KEYS, "deal_id", "score")
+    return calibration.with_calibration(scores, mappings, MODEL_KEYS)
+
+
 def confusion_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the 2x2 confusion matrix of every logged model on its test rows."""
     counts = evaluation.confusion_by(_judged_test_scores(spark, source_dir), MODEL_KEYS)

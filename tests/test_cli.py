@@ -1,27 +1,50 @@
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.csv
+import pytest
 
 from dealcast.cli import find_jobs, main
+from dealcast.functions.parsing import MISSING_TOKENS
+from dealcast.jobs.training import train_and_compare_models
+from dealcast.models import fitters_of
 from dealcast.plans.features import FeatureOptions, all_deal_features
 from dealcast.sources.crm import read_crm
 from dealcast.sources.csv_lines import EXPORTS
 from tests import brute_force
-from tests.helpers import assert_same_rows, csv_records, read_source
+from tests.helpers import assert_same_rows, copy_sources, csv_records, read_source
+
+
+def without_missing_markers(table):
+    """Text such as NA cannot pass through an export, so it is null in both forms of a table."""
+    markers = pyarrow.array(MISSING_TOKENS)
+    columns = (
+        pc.if_else(pc.is_in(column, markers), None, column) if column.type == "string" else column
+        for column in table.columns
+    )
+    return pyarrow.table(list(columns), schema=table.schema)
 
 
 def test_from_csv_exports_to_predictions(spark, small_dir, tmp_path):
     data, run, reports = tmp_path / "data", tmp_path / "run", tmp_path / "reports"
     data.mkdir()
+    tables = {table: without_missing_markers(read_source(small_dir, table)) for table in EXPORTS.values()}
+    small_dir = copy_sources(small_dir, tmp_path / "tables", **tables)
     for file_name, table in EXPORTS.items():
-        rows = read_source(small_dir, table)
+        rows = tables[table]
         fields = (
             field.with_type(pyarrow.timestamp("s")) if field.name.endswith("_date") else field
             for field in rows.schema
         )
         pyarrow.csv.write_csv(rows.cast(pyarrow.schema(fields)), data / file_name)
 
-    model = "Naive Bayes"
-    assert main(["train", str(data), str(run), "--csv", "--multiline", "--models", model]) == 0
+    models = ("Logistic Regression", "Decision Tree", "KNN")
+    assert main(["train", str(data), str(run), "--csv", "--no-text-ids", "--models", *models]) == 0
+    from_parquet = train_and_compare_models(spark, small_dir, fitters=fitters_of(*models)).collect()
+    for line, row in zip(csv_records(run / "leaderboard"), from_parquet, strict=True):
+        assert line["ML Model Name"] == row.model_name
+        assert (float(line["AUC"]), float(line["MCC"])) == pytest.approx((row.auc, row.mcc))
+
+    model = from_parquet[0].model_name
     assert main(["evaluate", str(run), str(reports)]) == 0
     assert main(["predict", str(run), str(reports), "--model", model]) == 0
     assert spark.read.parquet(str(run / "quarantine")).isEmpty()

@@ -76,7 +76,7 @@ def test_decisions_are_exported_per_model_and_unusable_scores_quarantined(
     decisions = score_reports.apply_saved_thresholds(spark, medium_dir, str(tmp_path))
     sizes = dict(decisions.groupBy("model_name").count().collect())
     for name in MODEL_NAMES:
-        export = tmp_path / "predictions" / f"export={slug(name)}_predictions"
+        export = tmp_path / "predictions" / f"{slug(name)}_predictions"
         assert len(csv_records(export)) == sizes[name]
     quarantined = [row.score for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()]
     assert len(quarantined) + sum(sizes.values()) == read_source(medium_dir, "score_log").num_rows
@@ -123,3 +123,25 @@ def test_only_the_first_result_of_a_model_gives_its_threshold(spark):
         {"ML Model Name": "c", "Decision Threshold": 1}]}"""
     saved = saved_thresholds(manifests(spark, [body])).dropna(subset="model_name").drop("run_id")
     assert rows_of(saved) == [("A", None), ("B", None), ("C", 0.5000000000000002), ("c", 1.0)]
+
+
+def test_sliced_calibration_equals_the_min_max_formula(spark, awkward_dir):
+    with as_on_a_cluster(spark, 10):
+        found = score_reports.calibrate_win_probabilities(spark, awkward_dir).toPandas()
+    log = read_source(awkward_dir, "score_log").to_pandas().query("0 <= score <= 1")
+    assert sorted(found.score_id) == sorted(log.score_id[log.split_name == "test"])
+    fitting = log[(log.split_name == "validation") & log.target.isin([0, 1])]
+    for (run_id, name), own in found.sort_values("score").groupby(["run_id", "model_name"]):
+        rows = fitting[(fitting.run_id == run_id) & (fitting.model_name == name)]
+        if rows.empty:
+            assert own.calibrated_probability.isna().all()
+            continue
+        levels = rows.groupby("score").target.agg(["sum", "size"])
+        won, size = (np.r_[0, levels[total].cumsum()] for total in ("sum", "size"))
+        values = [
+            ((won[at:, None] - won[:at]) / (size[at:, None] - size[:at])).min(axis=0).max()
+            for at in range(1, len(won))
+        ]
+        expected = np.interp(own.score, levels.index, values)
+        np.testing.assert_allclose(own.calibrated_probability, expected, atol=1e-12)
+        assert own.calibrated_probability.is_monotonic_increasing

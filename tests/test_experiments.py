@@ -99,3 +99,12 @@ def test_expected_revenue_sums_each_open_deal_once(spark, awkward_dir):
     keys, sums = list(found.columns[:3]), list(found.columns[3:])
     expected = deals.groupby(keys, dropna=False)[sums].sum()
     np.testing.assert_allclose(found.sort_values(keys)[sums], expected, rtol=1e-6, atol=1e-6)
+
+
+def test_boosted_expected_wins_are_near_the_closed_win_rate(spark, medium_dir):
+    found = forecasts.expected_revenue_by_quarter(spark, medium_dir).toPandas()
+    closed = crm_features(medium_dir).drop_duplicates("id")
+    assert found.n_deals.sum() + len(closed) == read_source(medium_dir, "crm_opportunities").num_rows
+    assert abs(found.expected_wins.sum() / found.n_deals.sum() - closed.target.mean()) < 0.08
+    assert found.expected_wins.between(0, found.n_deals).all()
+    assert found.expected_amount.between(0, found.open_amount).all()
