@@ -63,7 +63,8 @@ def nearest_neighbours(
     columns are ignored; no queries or no candidates give no rows.
     """
     spark = candidates.sparkSession
-    candidates, queries = (_usable(rows, id_column, vector_column) for rows in (candidates, queries))
+    candidates = _usable(candidates, id_column, vector_column)
+    queries = _usable(queries, id_column, vector_column)
     (length,) = candidates.agg(F.mode(F.size("vector"), deterministic=True)).first()
     candidates = candidates.where(F.size("vector") == length)
     # One more than asked for, since a query may find itself.

@@ -85,8 +85,8 @@ def apply_host_rules(
     failed = (n_words < min_words) | (100 * n_repeated > max_repeat_percent * n_words)
     checked = materialize(counted.withColumn("base_failed", failed))
 
-    hosts = checked.where("host IS NOT NULL").groupBy("host")
-    hosts = materialize(hosts.agg(F.count("*").alias("n"), F.count_if("base_failed").alias("failed")))
+    by_host = checked.where("host IS NOT NULL").groupBy("host")
+    hosts = materialize(by_host.agg(F.count("*").alias("n"), F.count_if(failed).alias("failed")))
     prior = fit_beta_prior(hosts)
     rate = (F.col("failed") + prior.strength * prior.mean) / (F.col("n") + prior.strength)
     rates = hosts.select("host", rate.alias("host_failure_rate"))

@@ -33,7 +33,12 @@ _SPACES = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespa
 _NOT_LANGUAGE = (string.digits + string.punctuation).encode()
 
 Verdict = tuple[str, float, float, bool]
-_VERDICT_FIELDS = {"lang_pred": "string", "score": "double", "margin": "double", "rejected": "boolean"}
+_VERDICT_FIELDS = {
+    "lang_pred": "string",
+    "score": "double",
+    "margin": "double",
+    "rejected": "boolean",
+}
 
 
 def fit_dictionaries(
@@ -127,7 +132,8 @@ def _classify(
     if not (lettered and encoders):
         return UNDETERMINED, 0.0, 0.0, not lettered
     letters = _letters(text)
-    chunks = [letters[at : at + CHUNK_BYTES] + PADDING for at in range(0, len(letters), CHUNK_BYTES)]
+    starts = range(0, len(letters), CHUNK_BYTES)
+    chunks = [letters[start : start + CHUNK_BYTES] + PADDING for start in starts]
     sizes = {language: sum(map(len, map(encode, chunks))) for language, encode in encoders.items()}
 
     best, *others = sorted(sizes.values())

@@ -11,7 +11,7 @@ import math
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealcast.llm.batches import per_text
@@ -84,10 +84,10 @@ def mix_sources(
 
     sources = bands.groupBy("cell.source").agg(F.sum("size").alias("source_size"))
     targets = _targets(_weighted(sources, weights), scale, max_epochs)
-    earlier = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    in_source = Window.partitionBy("source").orderBy("band")
     budgets = (
         bands.select("*", "cell.*")
-        .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+        .withColumn("before", F.sum("size").over(in_source) - F.col("size"))
         .join(targets, "source")
         .select("cell", F.struct("source_size", "target", "before"))
         .toDF(cell, budget)

@@ -109,4 +109,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
+    offsets = F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", joined.alias("ids"), offsets)

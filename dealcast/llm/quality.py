@@ -41,7 +41,7 @@ STATISTICS = (
 )
 SHORT_WORD_BYTES = 3
 
-_KIND_OF_BYTE = np.array([[chr(b) in kind for b in range(256)] for kind in BYTE_KINDS.values()], int)
+_KIND_OF_BYTE = np.array([[chr(b) in kind for b in range(256)] for kind in BYTE_KINDS.values()])
 
 
 def statistics_of(text: bytes) -> list[float]:
@@ -52,12 +52,13 @@ def statistics_of(text: bytes) -> list[float]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     counts = Counter(words)
+    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     n_words, n_lines, n_bytes = max(len(words), 1), max(len(lines), 1), int(lengths.sum())
 
     sizes = (len(words), n_bytes / n_words, len(words) / n_lines)
     shares = (
-        *_KIND_OF_BYTE @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(n_bytes, 1),
+        *_KIND_OF_BYTE @ byte_counts / max(n_bytes, 1),
         np.count_nonzero(lengths <= SHORT_WORD_BYTES) / n_words,
         len(counts) / n_words,
         (max(counts.values(), default=1) - 1) / n_words,

@@ -56,7 +56,8 @@ def test_held_out_labels_and_languages_are_never_learned(spark, small_dir, tmp_p
     def fold_is(remainder, n_folds):
         return F.expr(f"crc32(CAST(doc_id AS string)) % {n_folds} = {remainder}")
 
-    docs, labels = (spark.read.parquet(f"{small_dir}/{one}.parquet") for one in ("documents", "labels"))
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     docs = docs.withColumn("lang", F.when(fold_is(0, 5), "xx").otherwise(F.col("lang")))
     labels = labels.withColumn("quality", F.abs(F.col("quality") - fold_is(1, 3).cast("int")))
     docs.withColumn("source", F.lit("other")).write.parquet(f"{tmp_path}/documents.parquet")
@@ -76,7 +77,7 @@ def test_languages_are_predicted_on_held_out_documents(spark, medium_dir):
 
 def test_narrow_margins_and_texts_without_letters_are_rejected(spark):
     alphabets = {"aa": "abc", "zz": "xyz"}
-    examples = [(n, prose(n, 60, own), name, "s") for n in range(30) for name, own in alphabets.items()]
+    examples = [(n, prose(n, 60, alphabets[one]), one, "s") for n in range(30) for one in alphabets]
     examples += [(99, "xyz zyx", "zz", "s"), (98, "123", "no letters", "s"), (97, "abc", None, "s")]
     dictionaries = language.fit_dictionaries(documents(spark, *examples))
     assert list(dictionaries) == ["zz", "aa"]

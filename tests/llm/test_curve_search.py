@@ -1,3 +1,4 @@
+import math
 from collections import defaultdict
 from itertools import product
 
@@ -17,7 +18,7 @@ def recall_of(found, vectors, query_ids, k=10):
     hits = defaultdict(list)
     for query, rank, neighbour, score in rows_of(found):
         assert rank == len(hits[query]) + 1
-        assert score == pytest.approx(np.linalg.norm(np.subtract(vectors[query], vectors[neighbour])))
+        assert score == pytest.approx(math.dist(vectors[query], vectors[neighbour]), rel=1e-12)
         hits[query].append((score, neighbour))
     assert sorted(hits) == sorted(query_ids)
     shares = []
@@ -45,10 +46,13 @@ def test_recall_on_the_embeddings(spark, medium_dir):
 
 def test_recall_holds_for_unsampled_queries_with_narrow_windows(spark, caplog):
     random = np.random.default_rng(4)
-    vectors = dict(enumerate((random.normal(size=(8000, 4)) @ random.normal(size=(4, 32))).tolist()))
+    matrix = random.normal(size=(8000, 4)) @ random.normal(size=(4, 32))
+    vectors = dict(enumerate(matrix.tolist()))
     table = frame(spark, VECTORS, *vectors.items())
-    with caplog.at_level("INFO"), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        found = curve_search.nearest_neighbours(table, table.where("vec_id % 10 = 0"), sample_queries=100)
+    asked = table.where("vec_id % 10 = 0")
+    caplog.set_level("INFO", curve_search.__name__)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
+        found = curve_search.nearest_neighbours(table, asked, sample_queries=100)
     assert recall_of(found, vectors, range(0, 8000, 10)) >= 0.9
     (reach, _), = (record.args for record in caplog.records if record.name == curve_search.__name__)
     assert reach < 200
@@ -64,7 +68,8 @@ def test_odd_vectors_copies_and_ties(spark):
         *((n, [1.0, 0.0]) for n in range(100, 400)),
     ]
     table = frame(spark, VECTORS, *rows)
-    found = curve_search.nearest_neighbours(table, table.where("vec_id < 11 OR vec_id IN (100, 399)"), k=2)
+    asked = table.where("vec_id < 11 OR vec_id IN (100, 399)")
+    found = curve_search.nearest_neighbours(table, asked, k=2)
     assert rows_of(found) == [
         (10, 1, 11, 5.0), (10, 2, 100, 5.0),
         (100, 1, 101, 0.0), (100, 2, 102, 0.0),

@@ -50,7 +50,8 @@ def test_odd_rows_are_counted_one_by_one(spark):
 
 
 def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(spark):
-    hosts = {f"site{n}": (2, 18) for n in range(12)} | {"farm": (54, 6), "tiny": (2, 1), None: (30, 1)}
+    hosts = {f"site{n}": (2, 18) for n in range(12)}
+    hosts |= {"farm": (54, 6), "tiny": (2, 1), None: (30, 1)}
     rows = [
         (None, text, "en", host)
         for host, (n_failing, n_passing) in hosts.items()

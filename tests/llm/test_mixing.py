@@ -28,7 +28,8 @@ def assert_meets_targets(rows):
     sizes = {name: sum(row.size or 0 for row in own) for name, own in sources.items()}
     for name, target in plain_targets(sizes).items():
         own = sources[name]
-        assert all(row.source_size == sizes[name] and row.target == pytest.approx(target) for row in own)
+        assert {row.source_size for row in own} == {sizes[name]}
+        assert all(row.target == pytest.approx(target) for row in own)
         taken = sum((row.size or 0) * row.copies for row in own)
         assert abs(taken - target) <= max(row.size or 0 for row in own) / 2
         copies = {row.copies for row in own}
@@ -37,7 +38,8 @@ def assert_meets_targets(rows):
 
 def test_the_mix_of_the_documents_meets_its_targets(spark, medium_dir):
     rows = queries.plan_source_mix(spark, medium_dir).collect()
-    sizes = [(doc["doc_id"], len(words_of(doc["text"]))) for doc in records(medium_dir, "documents")]
+    docs = records(medium_dir, "documents")
+    sizes = [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs]
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes)
     assert all(row.taken == row.size * row.copies for row in rows)
     assert_meets_targets(rows)
@@ -61,8 +63,9 @@ def test_odd_rows_and_a_mass_of_repeats(spark):
 
 
 def test_draws_follow_quality_and_not_partitioning(spark):
-    rows = [(n, "hot", 1, 1.0 if n % 2 else 0.25) for n in range(20_000)] + [(0, "unlisted", 0, 1.0)]
-    table, weights = frame(spark, MEASURED, *rows), frame(spark, "source string, weight int", ("hot", 1))
+    rows = [(n, "hot", 1, 1.0 if n % 2 else 0.25) for n in range(20_000)]
+    table = frame(spark, MEASURED, *rows, (0, "unlisted", 0, 1.0))
+    weights = frame(spark, "source string, weight int", ("hot", 1))
     drawn, again = (
         rows_of(mixing.repeat_rows(mixing.mix_sources(one, weights, scale=0.05)).select("doc_id"))
         for one in (table, table.repartition(3))

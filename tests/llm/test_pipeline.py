@@ -34,7 +34,7 @@ def write_tables(spark, folder, **rows):
     for name, schema in SCHEMAS.items():
         own = rows.get(name, [])
         table = documents(spark, *own) if name == "documents" else frame(spark, schema, *own)
-        table = table.withColumns({one: F.lit("extra") for one in set(CLASHING) - set(table.columns)})
+        table = table.withColumns(dict.fromkeys(set(CLASHING) - set(table.columns), F.lit("extra")))
         table.coalesce(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -50,7 +50,7 @@ def odd_tables(spark, tmp_path_factory):
         spark,
         tmp_path_factory.mktemp("odd corpus"),
         documents=odd_documents(),
-        labels=[(1, 1, 0), (1, 1, 0), (None, 0, 0), (4, 0, None), (6, None, 1), (7, 1, 0), (8, 0, 0)],
+        labels=[*[(1, 1, 0)] * 2, (None, 0, 0), (4, 0, None), (6, None, 1), (7, 1, 0), (8, 0, 0)],
         pages=[*[(1, "http://a.net/", "<p>")] * 2, (None, None, None), (2, "", "")],
         embeddings=[*[(0, [1.0], 1)] * 2, (None, None, None), (100, None, 1), (3, [2.0], None)],
     )

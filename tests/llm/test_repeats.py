@@ -70,7 +70,8 @@ def test_odd_rows_overlaps_and_strings_one_byte_too_short(spark):
     passage = prose("passage", 100)
     rows = [
         *odd_documents(),
-        *enumerate([f"X{passage[:199]}X", f"Y{passage[:199]}Y", passage[-200:], passage[-201:]], 20),
+        *enumerate([f"X{passage[:199]}X", f"Y{passage[:199]}Y"], 20),
+        *enumerate([passage[-200:], passage[-201:]], 25),
         *enumerate(["z" * 200, "y" * 201, "xw" * 100 + "x", "vu" * 101, "é" * 100_000], 30),
         *enumerate(["q" * 150, "q" * 150], 40),
     ]

@@ -82,4 +82,5 @@ def test_odd_rows_link_like_any_other(spark):
         (None, 4), (None, None),
     ]
     kept = simhash.drop_near_duplicates(docs.withColumn("_key", F.lit("mine")))
-    assert rows_of(kept.select("doc_id", "_key")) == [(n, "mine") for n in (-9, 1, 1, 4, 6, 7, 8, None)]
+    survivors = (-9, 1, 1, 4, 6, 7, 8, None)
+    assert rows_of(kept.select("doc_id", "_key")) == [(n, "mine") for n in survivors]

@@ -25,21 +25,22 @@ def test_rules_on_the_pages(spark, medium_dir):
         ]
         rule, row = max(fits, key=lambda rule: len(rule.name), default=None), found[page["page_id"]]
         assert (row.host, row.path, row.rule) == (host.lower(), path, rule and rule.name)
-        assert row.verdict == (rule.verdict if rule else BLOCK if row.distrust > row.trust else ALLOW)
+        by_links = BLOCK if row.distrust > row.trust else ALLOW
+        assert row.verdict == (rule.verdict if rule else by_links)
 
 
 def test_odd_urls(spark):
     cases = {
         None: ("", "", None, ALLOW),
         "a.net/x": ("", "", None, ALLOW),
-        "HTTP://É.Example.NET/en/A?u=http://b.org/": ("É.example.net", "/en/A", "example.net/en/", ALLOW),
+        "X://É.Example.NET/en/A?x://b.org/": ("É.example.net", "/en/A", "example.net/en/", ALLOW),
         "http://myexample.net/en/\n": ("myexample.net", "/en/\n", "net/", BLOCK),
         "://net/#a": ("net", "/", "net/", BLOCK),
         "http://b.net?/": ("b.net", "", None, ALLOW),
         "http://c.net:80/": ("c.net:80", "/", None, ALLOW),
     }
     pages = frame(spark, SCHEMAS["pages"], *[(None, url, None) for url in cases] * 2)
-    judged = url_filter.judge_urls(pages, queries.URL_RULES).select("host", "path", "rule", "verdict")
+    judged = url_filter.judge_urls(pages, queries.URL_RULES).drop("page_id", "trust", "distrust")
     assert rows_of(judged) == sorted([*cases.values()] * 2, key=lambda case: case[:2])
 
 

@@ -51,9 +51,10 @@ def test_odd_pages_make_a_round_trip_through_standard_files(spark, tmp_path):
     captures = warc.read_archives(spark, str(folder))
 
     size, payload = len(framed.encode()), framed.encode()
+    escaped = "http://a.test/%C3%A9%0D%0AX:%20y"
     columns = ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest")
     assert rows_of(captures.select(*columns, "payload")) == [
-        *[(3, "http://a.test/%C3%A9%0D%0AX:%20y", "response", None, size, digest(framed), payload)] * 2,
+        *[(3, escaped, "response", None, size, digest(framed), payload)] * 2,
         (4, None, "response", None, 0, digest(""), b""),
         (5, "", "revisit", 4, 0, digest(""), None),
         (6, "http://c.test/", "response", None, len(long), digest(long), long.encode()),
@@ -96,7 +97,7 @@ def test_url_keys_put_one_site_together(spark):
 def test_histories_are_ordered_and_numbered_across_ranges(spark, tmp_path):
     draw = random.Random(5)
     hosts = [draw.choice(["hot", "hot", f"{draw.choice('az')}{n % 40}"]) for n in range(600)]
-    pages = [(n, f"http://{host}.test/", str(n), day(draw.randint(1, 9))) for n, host in enumerate(hosts)]
+    pages = [(n, f"http://{hosts[n]}.test/", str(n), day(draw.randint(1, 9))) for n in range(600)]
     table = frame(spark, SCHEMAS["pages"] + ", seen timestamp_ntz", *pages).repartition(5)
     warc.write_archives(table, f"{tmp_path}/out", time_column="seen")
     index = capture_index.capture_histories(warc.read_archives(spark, f"{tmp_path}/out"), 50)
