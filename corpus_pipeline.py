@@ -36,7 +36,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document without repeats stays exactly as it is; the others get a new ``n_chars``.
     """
-    cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS), queries.REPEAT_BYTES, whole_characters=True)
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    cut = remove_repeats(docs, queries.REPEAT_BYTES, whole_characters=True)
     touched, kept = F.size("removed") > 0, F.col("kept").cast("string")
     changes = {
         "text": F.when(touched, kept).otherwise(F.col("text")),
