@@ -13,7 +13,6 @@ from dealcast.plans.features import (
     open_rows,
 )
 from dealcast.schema import DEAL_ROLES, FEATURES, TARGET
-from dealcast.session import concurrently
 from dealcast.sources import files
 from dealcast.sources.crm import read_crm, read_crm_table
 from dealcast.sources.csv_folder import PLAIN_LINES, ExportFormat, read_export_folder

@@ -127,8 +127,8 @@ def _read_lines(spark: SparkSession, source_dir: str, *file_names: str) -> DataF
 def _write_quarantine(malformed: DataFrame, folder: str) -> Counter[str]:
     """Write the malformed lines, log their reasons, and return their number for each export."""
     quarantine = write_table(malformed, f"{folder}/quarantine")
-    totals = Counter()
-    for file_name, reason, size in sorted(quarantine.groupBy("file_name", REASON).count().collect()):
+    counts, totals = quarantine.groupBy("file_name", REASON).count().collect(), Counter()
+    for file_name, reason, size in sorted(counts):
         logger.warning("%s: %d line(s) rejected: %s", file_name, size, reason)
         totals[file_name] += size
     return totals

@@ -26,7 +26,7 @@ class Classifier(ABC):
 
     @abstractmethod
     def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:
-        """Add ``won_probability``, and any outputs of its own, to rows with a compact ``_vector``."""
+        """Add ``won_probability`` and any other outputs to rows with a compact ``_vector``."""
 
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:

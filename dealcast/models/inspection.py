@@ -120,7 +120,9 @@ def loss_curve(boosting: GradientBoosting, design: Design, test: DataFrame) -> D
     return small_frame(spark, records, schema)
 
 
-def main_reasons(model: WinModel, rows: DataFrame, keys: Sequence[str], n_reasons: int) -> DataFrame:
+def main_reasons(
+    model: WinModel, rows: DataFrame, keys: Sequence[str], n_reasons: int
+) -> DataFrame:
     """For each row, the features that move a logistic model's log odds most, ties by name.
 
     A ``contribution`` is measured from the feature's mean effect over the fitting rows. That is 0
@@ -142,9 +144,9 @@ def main_reasons(model: WinModel, rows: DataFrame, keys: Sequence[str], n_reason
     listed = array_literal(features, "struct<name string, mean double>")
     reasons = F.slice(F.sort_array(F.zip_with(listed, logistic.terms(), reason)), 1, n_reasons)
     scored = logistic.score(rows.select(*keys, encoding.compact.alias(VECTOR)), encoding)
-    return scored.select(*keys, PROBABILITY, F.posexplode(reasons)).select(
-        *keys, (F.col("pos") + 1).alias("reason_rank"), "col.feature", "col.contribution", PROBABILITY
-    )
+    ranked = scored.select(*keys, PROBABILITY, F.posexplode(reasons))
+    rank = (F.col("pos") + 1).alias("reason_rank")
+    return ranked.select(*keys, rank, "col.feature", "col.contribution", PROBABILITY)
 
 
 def _nodes(table: Mapping[int, Row], number: int, path: str) -> Iterator[_Node]:

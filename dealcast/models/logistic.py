@@ -95,7 +95,7 @@ class Logistic(Classifier):
 
     def probability(self) -> Column:
         """The probability of winning, as plain arithmetic on ``_vector``."""
-        log_odds = F.aggregate(self.terms(), F.lit(self.intercept), lambda total, term: total + term)
+        log_odds = F.aggregate(self.terms(), F.lit(self.intercept), lambda a, b: a + b)
         return 1 / (1 + F.exp(-log_odds))
 
     def score(self, encoded: DataFrame, encoding: Encoding) -> DataFrame:

@@ -77,9 +77,9 @@ class ApproximateIndex:
         return index._calibrated(n_points, width, recall)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
-        """k points for each query. Its nearest cell sets the reach within which the others count."""
-        earlier = Window.partitionBy("query").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-        too_few = F.coalesce(F.sum("size").over(earlier), F.lit(0)) < self.k
+        """k points for each query. Its nearest cell sets the reach for the other cells."""
+        by_rank = Window.partitionBy("query").orderBy("rank")
+        too_few = F.sum("size").over(by_rank) - F.col("size") < self.k
         probes = self._route(queries, max(self.cell_probes, self.k)).withColumn("too_few", too_few)
         probes = probes.where((F.col("rank") <= self.cell_probes) | F.col("too_few"))
         in_order = F.sort_array(F.collect_list(F.struct("rank", "cell")))["cell"].alias("cells")

@@ -74,6 +74,6 @@ def with_calibration(scores: DataFrame, mappings: DataFrame, keys: Sequence[str]
     placed = with_lookup(binned, per_bin, [*keys, "_bin"]).withColumn("_piece", piece)
     start, end = F.col("_piece.start"), F.col("_piece.end")
     share = F.greatest((score - start["score"]) / (end["score"] - start["score"]), F.lit(0.0))
-    value = start["probability"] + share * F.coalesce(end["probability"] - start["probability"], F.lit(0))
+    value = start["probability"] + share * F.zeroifnull(end["probability"] - start["probability"])
     calibrated = F.least(value, end["probability"]).alias("calibrated_probability")
     return placed.select(*scores.columns, calibrated)

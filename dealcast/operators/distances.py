@@ -42,7 +42,8 @@ def nearest_cells(vectors: pa.Array, centres: np.ndarray, n_cells: int) -> pa.Ar
     for chunk in _chunks(len(rows), len(centres)):
         squared = _squared_distances(rows[chunk], centres)
         cells[chunk] = squared.argpartition(n_cells - 1, axis=1)[:, :n_cells]
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * n_cells, cells.ravel())
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * n_cells
+    return pa.ListArray.from_arrays(offsets, cells.ravel())
 
 
 def cluster_points(points: pa.Table, cell_points: int) -> pa.Table:
@@ -196,7 +197,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, part: str = "numbers") -> np.nd
 
 def _category_gaps(asked: np.ndarray, held: np.ndarray) -> np.ndarray:
     """What the categories add to squared distances, from places with one row per feature."""
-    gaps = np.zeros(np.broadcast_shapes(asked.shape, held.shape)[1:], np.min_scalar_type(2 * len(held)))
+    shape = np.broadcast_shapes(asked.shape, held.shape)[1:]
+    gaps = np.zeros(shape, np.min_scalar_type(2 * len(held)))
     for own, other in zip(asked, held):
         gaps += (own != other).view(np.uint8)
     return gaps + gaps - (asked < 0).sum(axis=0, dtype=gaps.dtype)

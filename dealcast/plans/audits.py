@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealcast.functions.scalars import from_cents, smoothed_rate, to_cents
 from dealcast.operators.history import plan_history
 from dealcast.operators.statistics import stack_categories
-from dealcast.plans.deals import DEAL_ORDER, with_account, with_owner
+from dealcast.plans.deals import DEAL_ORDER, account_profiles, owner_profiles
 from dealcast.plans.outcomes import WIN_HISTORIES, WinHistory, known_outcomes, size_and_win_rate
 from dealcast.schema import TARGET
 from dealcast.session import map_concurrently
@@ -35,10 +35,12 @@ def segment_rates(deals: DataFrame, accounts: DataFrame, users: DataFrame) -> Da
     def per(key: str) -> DataFrame:
         return counted.groupBy(key).agg(*sums)
 
+    by_account = per("account_id").join(account_profiles(accounts), "account_id", "left")
+    by_owner = per("owner_id").join(owner_profiles(users), "owner_id", "left")
     segments = (
         stack_categories(per("lead_source"), ["lead_source"], *totals),
-        stack_categories(with_account(per("account_id"), accounts), ACCOUNT_SEGMENTS, *totals),
-        stack_categories(with_owner(per("owner_id"), users), OWNER_SEGMENTS, *totals),
+        stack_categories(by_account, ACCOUNT_SEGMENTS, *totals),
+        stack_categories(by_owner, OWNER_SEGMENTS, *totals),
     )
     prior = F.lit(size_and_win_rate(deals)[1]).cast("double")
     n_deals, n_won = F.col("n_deals"), F.col("n_won")

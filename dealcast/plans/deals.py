@@ -61,7 +61,9 @@ def owner_profiles(users: DataFrame) -> DataFrame:
     )
 
 
-def with_account(deals: DataFrame, accounts: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+def with_account(
+    deals: DataFrame, accounts: DataFrame, basis: DataFrame | None = None
+) -> DataFrame:
     return with_parent(deals, account_profiles(accounts), "account_id", "id", basis)
 
 

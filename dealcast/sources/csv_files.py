@@ -65,7 +65,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         rows = reject_where(rows, ~quotes_whole_fields(F.col("line_text")), "text after a quote")
         rows = reject_where(rows, F.size("_fields") < len(names), "fewer fields than names")
         excerpt = F.when(F.col(REASON).isNotNull(), F.left("line_text", F.lit(EXCERPT_CHARS)))
-        rows = with_computed_once(rows, {TEXTS: F.transform("_fields", unquote), "excerpt": excerpt})
+        texts = F.transform("_fields", unquote)
+        rows = with_computed_once(rows, {TEXTS: texts, "excerpt": excerpt})
         values = (f"nullif(get({TEXTS}, {place}), '') AS c{place}" for place in range(len(names)))
         stored = materialize(rows.selectExpr(REASON, "excerpt", *values))
 

@@ -40,7 +40,7 @@ class _Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        covered = "whole" if self.first == 0 else "part" if self.first == self.version else self.first
+        covered = {self.version: "part", 0: "whole"}.get(self.first, self.first)
         return f"{self.version:010d}-{covered}"
 
     @classmethod

@@ -8,6 +8,7 @@ from dealcast.functions.parsing import MISSING_TOKENS
 from dealcast.jobs.training import train_and_compare_models
 from dealcast.models import fitters_of
 from dealcast.plans.features import FeatureOptions, all_deal_features
+from dealcast.schema import slug
 from dealcast.sources.crm import read_crm
 from dealcast.sources.csv_lines import EXPORTS
 from tests import brute_force
@@ -27,7 +28,8 @@ def without_missing_markers(table):
 def test_from_csv_exports_to_predictions(spark, small_dir, tmp_path):
     data, run, reports = tmp_path / "data", tmp_path / "run", tmp_path / "reports"
     data.mkdir()
-    tables = {table: without_missing_markers(read_source(small_dir, table)) for table in EXPORTS.values()}
+    tables = {table: read_source(small_dir, table) for table in EXPORTS.values()}
+    tables = {table: without_missing_markers(rows) for table, rows in tables.items()}
     small_dir = copy_sources(small_dir, tmp_path / "tables", **tables)
     for file_name, table in EXPORTS.items():
         rows = tables[table]
@@ -50,7 +52,7 @@ def test_from_csv_exports_to_predictions(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(run / "quarantine")).isEmpty()
     (summary,) = csv_records(reports / "summary")
     assert summary["winner"] == model
-    assert len(csv_records(reports / "naive_bayes_predictions")) == int(summary["n_rows"])
+    assert len(csv_records(reports / f"{slug(model)}_predictions")) == int(summary["n_rows"])
 
 
 def test_a_forecast_builds_features_as_its_run_did(spark, small_dir, tmp_path, capsys):

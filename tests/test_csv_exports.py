@@ -86,7 +86,8 @@ def test_text_ids_and_line_breaks_inside_fields(spark, tmp_path):
 
 
 def test_every_record_of_every_file_is_accounted_for(spark, tmp_path):
-    exports = EXPORTS | {"opportunity.csv/c d.csv": "", "user.csv": "id,role\nu,Rep\nU,Rep\n,Rep\nu,Rep"}
+    users = "id,role\nu,Rep\nU,Rep\n,Rep\nu,Rep"
+    exports = EXPORTS | {"opportunity.csv/c d.csv": "", "user.csv": users}
     data_dir = data_folder(tmp_path, exports)
     for _ in range(2):
         counts = ingest.load_export_folder(spark, data_dir, f"{tmp_path}/out")

@@ -104,7 +104,8 @@ def test_expected_revenue_sums_each_open_deal_once(spark, awkward_dir):
 def test_boosted_expected_wins_are_near_the_closed_win_rate(spark, medium_dir):
     found = forecasts.expected_revenue_by_quarter(spark, medium_dir).toPandas()
     closed = crm_features(medium_dir).drop_duplicates("id")
-    assert found.n_deals.sum() + len(closed) == read_source(medium_dir, "crm_opportunities").num_rows
+    n_deals = read_source(medium_dir, "crm_opportunities").num_rows
+    assert found.n_deals.sum() + len(closed) == n_deals
     assert abs(found.expected_wins.sum() / found.n_deals.sum() - closed.target.mean()) < 0.08
     assert found.expected_wins.between(0, found.n_deals).all()
     assert found.expected_amount.between(0, found.open_amount).all()

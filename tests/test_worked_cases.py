@@ -31,7 +31,8 @@ def source_dir(tmp_path_factory):
         "crm_leads": records("id converted_opportunity_id", (1, 1), (2, 1), (3, None), (4, 77)),
         "crm_contacts": records(
             "id account_id created_date is_primary",
-            (1, 10, day(1), True), (1, 10, day(1), True), (2, 10, day(3), None), (3, None, day(1), True),
+            (1, 10, day(1), True), (1, 10, day(1), True),
+            (2, 10, day(3), None), (3, None, day(1), True),
         ),
         "crm_orders": records(
             "id account_id created_date total_amount",
@@ -137,7 +138,8 @@ def test_tied_scores_straddle_deciles_in_logged_order(spark, source_dir):
 
 
 def test_models_are_compared_on_their_latest_scores_for_shared_deals(spark, source_dir):
-    assert_rows(score_reports.model_disagreement(spark, source_dir), (1, "A", "B", 2, 1, 1, 0, 0, 1.0))
+    compared = score_reports.model_disagreement(spark, source_dir)
+    assert_rows(compared, (1, "A", "B", 2, 1, 1, 0, 0, 1.0))
 
 
 def test_calibration_pools_a_dip_and_interpolates(spark, source_dir):
