@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -22,7 +24,17 @@ CACHE_BYTES = 128 * 1024**2
 CACHE_ENTRY_BYTES = 140
 BYTES_AT_ONCE = 4 * 1024**2
 
-PIECE_COLUMNS = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids": "binary"}
+# The letters of Unicode's Latin blocks, up to Latin Extended-B.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_PUNCTUATION = string.punctuation.encode()
+
+PIECE_COLUMNS = {
+    "doc_id": "long",
+    "piece": "int",
+    "start": "long",
+    "length": "long",
+    "ids": "binary",
+}
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -49,7 +61,8 @@ def token_pieces(
     submitted and sent to the executors.
 
     ``by_word`` encodes each distinct word once per task, which is several times faster. It gives
-    the same ids for a tokenizer that drops white space and hands a word of a-z to its model as is.
+    the same ids for a tokenizer that drops white space and hands each run of Latin letters to its
+    model as one unit, spelled letter by letter.
 
     A null or empty text is the end id alone. Null ids and repeated rows are encoded like any
     other. Other columns are ignored; no rows give no rows.
@@ -87,19 +100,32 @@ def encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[bytes], bytes]:
 
 
 class _WordIds(dict):
-    """The packed ids of each word, encoded when it is first asked for."""
+    """The packed ids of each word, encoded when it is first asked for.
+
+    Most of a tokenizer's time goes into normalising and splitting. A word of Latin letters needs
+    neither once each letter's spelling is known, and so goes straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.split_plain_word, self.n_bytes = tokenizer, tokenizer.model.tokenize, 0
+        self.tokenizer, self.merge_letters, self.n_bytes = tokenizer, tokenizer.model.tokenize, 0
+        normalise = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        units = {letter: split(normalise(letter)) for letter in LATIN_LETTERS}
+        self.spelling = {ord(letter): own[0][0] for letter, own in units.items() if len(own) == 1}
+        self.is_plain = re.compile(f"[{''.join(map(chr, self.spelling))}]+").fullmatch
 
     def __missing__(self, word: bytes) -> bytes:
         if self.n_bytes > CACHE_BYTES:
             self.clear()
             self.n_bytes = 0
-        if word.isalpha() and word.islower():
-            ids = _packed([token.id for token in self.split_plain_word(word.decode())])
-        else:
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode(errors="replace")
+        if not self.is_plain(letters):
             ids = _encode(self.tokenizer, word)
+        elif len(stem) < len(word):
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = _packed([one.id for one in self.merge_letters(letters.translate(self.spelling))])
         self[word] = ids
         self.n_bytes += CACHE_ENTRY_BYTES + len(word) + len(ids)
         return ids

@@ -31,7 +31,8 @@ def plain_pieces(doc_id, text):
 def assert_packs(packed, docs):
     """Check the pieces and their places, and return the share of the sequences that they fill."""
     rows, sequences = packed.collect(), defaultdict(list)
-    assert Counter(row[:5] for row in rows) == Counter(one for doc in docs for one in plain_pieces(*doc))
+    expected = Counter(piece for doc in docs for piece in plain_pieces(*doc))
+    assert Counter(row[:5] for row in rows) == expected
     for row in rows:
         sequences[row.sequence_id].append((row.offset, row.length))
     for pieces in sequences.values():
@@ -48,6 +49,12 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(parts):
     assert tokens.encoder(tokenizer(), True)(text) == tokens.encoder(tokenizer(), False)(text)
 
 
+def test_every_pair_of_latin_letters_is_spelled_as_the_tokenizer_does():
+    pairs = (f"{one}{other}." for one in tokens.LATIN_LETTERS for other in tokens.LATIN_LETTERS)
+    text = " ".join(pairs).encode()
+    assert tokens.encoder(tokenizer(), True)(text) == tokens.encoder(tokenizer(), False)(text)
+
+
 @given(st.lists(st.integers(0, 12)), st.sampled_from(["norm", "dot"]))
 def test_no_capacity_is_ever_exceeded(lengths, rule):
     lengths = np.array(lengths, int)
