@@ -7,14 +7,15 @@ content instead:
    else cannot repeat and stays behind; the others are shuffled by anchor and cut into shards.
 2. Each shard gets a suffix array and its common prefixes, which show the repeats inside it.
 3. Where an anchor's segments lie in several shards, as those of a much-quoted passage do, each
-   shard hands on its windows in suffix order, and these runs are merged by binary search.
+   shard keeps its windows in suffix order. Those whose hash another shard has too are sent on as
+   sorted runs, which are merged by binary search.
 
 Hashes only choose what is compared. Every removal rests on comparing the bytes themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -35,7 +36,7 @@ from dealcast.llm.batches import (
     stream_groups,
     utf8,
 )
-from dealcast.llm.frames import first_per_key, row_key, unused_name
+from dealcast.llm.frames import first_per_key, partitions_for, row_key, unused_name
 from dealcast.sources.scratch import materialize, materialized, releasing_shuffles
 
 MAX_WINDOW = 65_536
@@ -46,12 +47,16 @@ SHARD_BYTES = 2**19
 # A frequent anchor is dealt over as many lanes as give each about this many segments.
 LANE_SEGMENTS = 2048
 
+# Windows of different shards are dealt to as many merges as give each about this many.
+MERGE_WINDOWS = 500_000
+
 # Segments meet their anchor's count under one of this many salts: the bits of a long.
 N_SALTS = 64
 
 _KEY = "key struct<id: long, tag: long>"
 _SPAN = "struct<start: int, stop: int>"
-_OWNED_SPAN = f"struct<{_KEY}, start int, stop int>"
+_OWNED_SPANS = f"array<struct<{_KEY}, start int, stop int>>"
+_INDEX_COLUMNS = ("pieces", "data", "windows")
 
 
 def remove_repeats(
@@ -115,19 +120,14 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             f"{_KEY}, start int, anchor long, n_segments long, bytes binary",
         )
         lane = F.pmod(F.xxhash64("key", "start"), F.ceil(F.col("n_segments") / LANE_SEGMENTS))
-        findings = map_batches(
+        shards = map_batches(
             segments.repartition("anchor", lane).sortWithinPartitions("anchor"),
             partial(_search_shards, window=window),
-            f"merge long, windows binary, spans array<{_OWNED_SPAN}>",
+            f"spans {_OWNED_SPANS}, pieces {_OWNED_SPANS}, data binary, windows array<int>",
         )
-        with materialized(findings) as findings:
-            within = findings.where("merge IS NULL").select("spans")
-            runs = findings.where("merge IS NOT NULL").repartition("merge")
-            across = map_batches(
-                runs.sortWithinPartitions("merge"),
-                partial(_merge_shards, window=window),
-                f"spans array<{_OWNED_SPAN}>",
-            )
+        with materialized(shards.withColumn("shard", F.monotonically_increasing_id())) as shards:
+            within = shards.select("spans")
+            across = _spans_across(shards.where("data IS NOT NULL").drop("spans"), window)
             spans = within.union(across).select(F.inline("spans"))
             listed = F.collect_list(F.struct("start", "stop")).alias("spans")
             return materialize(spans.groupBy("key").agg(listed))
@@ -179,15 +179,23 @@ def _cut_segments(batches: Batches, window: int) -> Iterator[Columns]:
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    """Halve each batch of segments until it fits a shard, and search that."""
+    """Split batches of segments into shards, keeping an anchor together where it fits one.
+
+    Anchors with segments elsewhere get shards of their own, which are stored for the merge.
+    """
     for batch in batches:
-        if pc.sum(pc.binary_length(batch["bytes"].unique())).as_py() > SHARD_BYTES:
-            half = len(batch) // 2
-            yield from _search_shards([batch[:half], batch[half:]], window)
+        starts = run_starts(batch["anchor"].to_numpy())
+        n_here = np.diff(starts, append=len(batch))
+        shared = np.repeat(n_here, n_here) != batch["n_segments"].to_numpy()
+        if shared.any() and not shared.all():
+            yield from _search_shards([batch.filter(shared), batch.filter(~shared)], window)
+        elif pc.sum(pc.binary_length(batch["bytes"].unique())).as_py() > SHARD_BYTES:
+            cut = starts[len(starts) // 2] or len(batch) // 2
+            yield from _search_shards([batch[:cut], batch[cut:]], window)
         else:
             shard = _Shard(batch, window)
-            yield shard.inner_repeats()
-            yield shard.shared_runs()
+            stored = shard.index() if shared.all() else dict.fromkeys(_INDEX_COLUMNS, [None])
+            yield {"spans": shard.inner_repeats(), **stored}
 
 
 class _Shard:
@@ -196,22 +204,17 @@ class _Shard:
     def __init__(self, segments: pa.RecordBatch, window: int) -> None:
         self.segments, self.window = segments, window
         distinct = segments["bytes"].dictionary_encode()
-        sizes = pc.binary_length(distinct.dictionary).to_numpy()
         self.data = np.frombuffer(b"".join(distinct.dictionary.to_pylist()), np.uint8)
-
+        self.piece_sizes = pc.binary_length(distinct.dictionary).to_numpy()
+        self.piece_starts = np.cumsum(self.piece_sizes) - self.piece_sizes
         self.piece_of_row = distinct.indices.to_numpy()
-        self.piece_of_byte = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self.piece_starts = np.cumsum(sizes) - sizes
-        _, self.row_of_piece, n_copies = np.unique(
-            self.piece_of_row, return_index=True, return_counts=True
-        )
 
         # A suffix starts a window if its own segment holds all of it. Windows are of one kind
         # while the common prefixes between them are as long as they are.
         order = suffix_arrays.suffix_array(self.data)
         kinds = np.cumsum(suffix_arrays.common_prefixes(self.data, order, window) < window)
         copies = np.zeros(len(self.data), np.int8)
-        n_windows = sizes - window + 1
+        n_copies, n_windows = np.bincount(self.piece_of_row), self.piece_sizes - window + 1
         copies[ranges(self.piece_starts, n_windows)] = np.repeat(n_copies.clip(max=2), n_windows)
         copies = copies[order]
         slots = np.flatnonzero(copies)
@@ -219,8 +222,8 @@ class _Shard:
         twin = self.kinds[1:] == self.kinds[:-1]
         self.repeated = (copies[slots] > 1) | np.r_[twin, False] | np.r_[False, twin]
 
-    def inner_repeats(self) -> Columns:
-        """One row with the ranges that repeat within the shard, for every copy of each segment."""
+    def inner_repeats(self) -> pa.ListArray:
+        """The ranges that repeat within the shard, for every copy of each segment."""
         marked = np.zeros(len(self.data) + 2, bool)
         marked[self.windows[self.repeated] + 1] = True
         first, beyond = np.flatnonzero(marked[1:] != marked[:-1]).reshape(-1, 2).T
@@ -228,68 +231,111 @@ class _Shard:
         n_ranges = np.diff(bounds)[self.piece_of_row]
         rows = np.repeat(np.arange(len(self.segments)), n_ranges)
         chosen = ranges(bounds[self.piece_of_row], n_ranges)
-        spans = self._spans(rows, first[chosen], (beyond - first)[chosen] + self.window - 1)
-        return {"merge": [None], "windows": [None], "spans": _lists([0, len(spans)], spans)}
+        return self._spans(rows, first[chosen], (beyond - first)[chosen] + self.window - 1)
 
-    def shared_runs(self) -> Columns:
-        """Sorted runs of the distinct windows whose anchor has segments in other shards too.
+    def index(self) -> Columns:
+        """Where each piece came from, the bytes, and one window of each kind in sorted order.
 
-        Equal windows go to the same ``merge`` from every shard. One that repeats here already goes
-        only as a witness, with a null span.
+        One owner is enough, since windows with several have been found inside the shard.
         """
-        anchors, totals = (self.segments[name].to_numpy() for name in ("anchor", "n_segments"))
-        n_here = np.diff(run_starts(anchors), append=len(anchors))
-        shared = (np.repeat(n_here, n_here) != totals)[self.row_of_piece]
-        slots = np.flatnonzero(shared[self.piece_of_byte][self.windows])
-        slots = slots[run_starts(self.kinds[slots])]
-        places = self.windows[slots]
-        rows = self.row_of_piece[self.piece_of_byte[places]]
-
-        merge = anchors[rows]
-        n_lanes = -(-totals[rows] // LANE_SEGMENTS)
-        if (n_lanes > 1).any():
-            merge = merge + (rolling_hashes(self.data, self.window)[places] >> 24) % n_lanes
-        by_merge = np.argsort(merge, kind="stable")
-        merge, slots, places, rows = (column[by_merge] for column in (merge, slots, places, rows))
-
-        strings = np.lib.stride_tricks.sliding_window_view(self.data, self.window)
-        bounds = [*run_starts(merge), len(merge)]
-        return {
-            "merge": merge[bounds[:-1]],
-            "windows": [strings[places[start:stop]].tobytes() for start, stop in pairwise(bounds)],
-            "spans": _lists(bounds, self._spans(rows, places, self.window, self.repeated[slots])),
-        }
+        _, rows = np.unique(self.piece_of_row, return_index=True)
+        pieces = self._spans(rows, self.piece_starts, self.piece_sizes)
+        windows = self.windows[run_starts(self.kinds)]
+        return dict(zip(_INDEX_COLUMNS, (pieces, [self.data.tobytes()], [windows])))
 
-    def _spans(
-        self,
-        rows: np.ndarray,
-        places: np.ndarray,
-        lengths: np.ndarray | int,
-        null: np.ndarray | None = None,
-    ) -> pa.StructArray:
+    def _spans(self, rows: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
         """Ranges of the shard as ranges of the texts that the given rows came from."""
         shift = self.segments["start"].to_numpy() - self.piece_starts[self.piece_of_row]
-        start = places + shift[rows]
-        ends = (pa.array(end, pa.int32()) for end in (start, start + lengths))
-        return pa.StructArray.from_arrays(
-            [self.segments["key"].take(rows), *ends],
-            ["key", "start", "stop"],
-            mask=None if null is None else pa.array(null),
-        )
+        spans = _owned_spans(self.segments["key"].take(rows), places + shift[rows], lengths)
+        return _lists([0, len(spans)], spans)
+
+
+def _spans_across(shards: DataFrame, window: int) -> DataFrame:
+    """The windows that several stored shards hold. Eight bytes of hash go ahead of each."""
+    (n_windows,) = shards.agg(F.sum(F.size("windows"))).first()
+    n_merges = partitions_for(shards.sparkSession, n_windows or 0, MERGE_WINDOWS)
+
+    def by_merge(rows: DataFrame, deal: Callable, returns: str) -> DataFrame:
+        dealt = map_batches(rows, partial(deal, window=window, n_merges=n_merges), returns)
+        return dealt.repartition("merge").sortWithinPartitions("merge")
 
+    listed = "shard long, hashes array<long>"
+    hashes = by_merge(shards.drop("pieces"), _deal_hashes, f"merge long, {listed}")
+    wanted = map_batches(hashes, _common_hashes, listed).groupBy("shard")
+    wanted = wanted.agg(F.flatten(F.collect_list("hashes")).alias("wanted"))
+    run = f"merge long, strings binary, spans {_OWNED_SPANS}"
+    runs = by_merge(shards.join(wanted, "shard"), _deal_runs, run)
+    return map_batches(runs, partial(_merge_runs, window=window), f"spans {_OWNED_SPANS}")
 
-def _merge_shards(batches: Batches, window: int) -> Iterator[Columns]:
+
+def _hashed_windows(
+    batches: Batches, window: int, n_merges: int
+) -> Iterator[tuple[pa.StructScalar, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each stored shard with its windows' merges, hashes and places, by merge and suffix order."""
+    for batch in batches:
+        for shard in batch.to_struct_array():
+            places = shard["windows"].values.to_numpy()
+            data = np.frombuffer(shard["data"].as_buffer(), np.uint8)
+            hashes = rolling_hashes(data, window)[places]
+            merges = (hashes >> 24) % n_merges
+            order = np.argsort(merges, kind="stable")
+            yield shard, merges[order], hashes[order], places[order]
+
+
+def _deal_hashes(batches: Batches, window: int, n_merges: int) -> Iterator[Columns]:
+    for shard, merges, hashes, _ in _hashed_windows(batches, window, n_merges):
+        starts = run_starts(merges)
+        yield {
+            "merge": merges[starts],
+            "shard": pa.repeat(shard["shard"], len(starts)),
+            "hashes": _lists([*starts, len(merges)], pa.array(hashes)),
+        }
+
+
+def _common_hashes(batches: Batches) -> Iterator[Columns]:
+    """For each shard, those of its hashes in a merge that occur there again."""
+    for pieces in stream_groups(batches, "merge"):
+        dealt = pa.concat_batches(list(pieces))
+        hashes = dealt["hashes"].flatten().to_numpy()
+        _, kinds, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = sizes[kinds] > 1
+        rows = pc.list_parent_indices(dealt["hashes"]).to_numpy()[common]
+        starts = run_starts(rows)
+        listed = _lists([*starts, len(rows)], pa.array(hashes[common]))
+        yield {"shard": dealt["shard"].take(rows[starts]), "hashes": listed}
+
+
+def _deal_runs(batches: Batches, window: int, n_merges: int) -> Iterator[Columns]:
+    """Cut a shard's ``wanted`` windows into one sorted run for each merge."""
+    for shard, merges, hashes, places in _hashed_windows(batches, window, n_merges):
+        wanted = np.isin(hashes, shard["wanted"].values.to_numpy())
+        merges, places = merges[wanted], places[wanted]
+        keys, starts, stops = shard["pieces"].values.flatten()
+        piece_ends = np.cumsum(stops.to_numpy() - starts.to_numpy())
+        piece = np.searchsorted(piece_ends, places, side="right")
+        origins = places + (stops.to_numpy() - piece_ends)[piece]
+
+        data = np.frombuffer(shard["data"].as_buffer(), np.uint8)
+        strings = np.lib.stride_tricks.sliding_window_view(data, window)
+        bounds = [*run_starts(merges), len(merges)]
+        yield {
+            "merge": merges[bounds[:-1]],
+            "strings": [strings[places[start:stop]].tobytes() for start, stop in pairwise(bounds)],
+            "spans": _lists(bounds, _owned_spans(keys.take(piece), origins, window)),
+        }
+
+
+def _merge_runs(batches: Batches, window: int) -> Iterator[Columns]:
     """The spans of the windows that the runs of one merge have in common."""
 
     def runs(pieces: Batches, owners: list[pa.StructArray]) -> Iterator[suffix_arrays.Run]:
         n_owners = 0
         for piece in pieces:
-            for windows, spans in zip(piece["windows"], piece["spans"]):
-                owned = spans.values.is_valid().to_numpy(zero_copy_only=False)
-                numbers = np.where(owned, n_owners + np.cumsum(owned) - 1, suffix_arrays.NO_OWNER)
-                owners.append(spans.values.take(np.flatnonzero(owned)))
-                n_owners += len(owners[-1])
-                yield np.frombuffer(windows.as_py(), f"S{window}"), numbers
+            for strings, spans in zip(piece["strings"], piece["spans"]):
+                # A copy, which does not keep the batch and its strings alive.
+                owners.append(spans.values.take(np.arange(len(spans))))
+                yield np.frombuffer(strings.as_py(), f"S{window}"), n_owners + np.arange(len(spans))
+                n_owners += len(spans)
 
     for pieces in stream_groups(batches, "merge"):
         owners: list[pa.StructArray] = []
@@ -297,6 +343,11 @@ def _merge_shards(batches: Batches, window: int) -> Iterator[Columns]:
         yield {"spans": _lists([0, len(found)], pa.concat_arrays(owners).take(found))}
 
 
+def _owned_spans(keys: pa.Array, starts: np.ndarray, lengths: np.ndarray | int) -> pa.StructArray:
+    ends = (pa.array(end, pa.int32()) for end in (starts, starts + lengths))
+    return pa.StructArray.from_arrays([keys, *ends], ["key", "start", "stop"])
+
+
 def _lists(bounds: list[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
