@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from dealcast.llm.batches import Batches, Columns, map_batches, utf8
 from dealcast.llm.frames import spread_join
+from dealcast.operators.joins import touched_by
 from dealcast.sources import files
 from dealcast.sources.scratch import materialize, materialized, releasing_shuffles
 
@@ -114,6 +115,19 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     return captures if payloads else captures.drop("payload")
 
 
+def resolve_revisits(captures: DataFrame) -> DataFrame:
+    """Give each revisit the payload of its response, or null if that is not among the captures.
+
+    The captures are read several times and should come from storage.
+    """
+    is_revisit = F.col("record_type") == "revisit"
+    responses, revisits = captures.where(~is_revisit), captures.where(is_revisit).drop("payload")
+    payloads = touched_by(responses, revisits, "payload_digest").select("payload_digest", "payload")
+    payloads = payloads.dropDuplicates(["payload_digest"])
+    resolved = spread_join(revisits, payloads, "payload_digest", F.struct("archive", "offset"))
+    return responses.unionByName(resolved)
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -144,7 +158,9 @@ def _pack(batches: Batches, limit: int) -> Iterator[Columns]:
     for batch in batches:
         for first in range(0, len(batch), RECORDS_AT_ONCE):
             for capture in batch[first : first + RECORDS_AT_ONCE].to_pylist():
-                archive += zlib.compress(_encode(capture), GZIP_LEVEL, GZIP_FORMAT)
+                if not archive:
+                    archive += _describe_archive(capture)
+                archive += _encode(capture)
                 if len(archive) >= limit:
                     yield finish(archive)
                     archive = bytearray()
@@ -166,7 +182,6 @@ def _encode(capture: Mapping[str, Any]) -> bytes:
         "WARC-Page-ID": capture["page_id"],
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
     }
     if original:
         headers |= {
@@ -176,8 +191,24 @@ def _encode(capture: Mapping[str, Any]) -> bytes:
             "WARC-Refers-To-Date": original["date"],
             "WARC-Refers-To-Page-ID": original["page_id"],
         }
+    return _member(headers, block)
+
+
+def _describe_archive(first: Mapping[str, Any]) -> bytes:
+    """The ``warcinfo`` record that opens an archive, named and dated after its first capture."""
+    headers = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid3(uuid.UUID(first['record']), 'warcinfo').urn}>",
+        "WARC-Date": first["date"],
+        "Content-Type": "application/warc-fields",
+    }
+    return _member(headers, b"software: dealcast\r\nformat: WARC File Format 1.1\r\n")
+
+
+def _member(headers: Mapping[str, Any], block: bytes) -> bytes:
     lines = (f"{name}: {value}" for name, value in headers.items() if value is not None)
-    return _BREAK.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
+    return zlib.compress(_BREAK.join([head, block, b""]), GZIP_LEVEL, GZIP_FORMAT)
 
 
 def _record_id(capture: Mapping[str, Any]) -> str:

@@ -47,7 +47,7 @@ def test_odd_pages_make_a_round_trip_through_standard_files(spark, tmp_path):
     ]
     folder = tmp_path / "archives"
     table = frame(spark, SCHEMAS["pages"], *pages).withColumn("record", F.lit(1))
-    warc.write_archives(table.coalesce(2), str(folder), archive_bytes=600)
+    warc.write_archives(table.coalesce(2), str(folder), archive_bytes=800)
     captures = warc.read_archives(spark, str(folder))
 
     size, payload = len(framed.encode()), framed.encode()
@@ -61,11 +61,14 @@ def test_odd_pages_make_a_round_trip_through_standard_files(spark, tmp_path):
         (7, "http://a.test/", "revisit", 3, size, digest(framed), None),
         (None, "http://b.test/", "revisit", 3, size, digest(framed), None),
     ]
+    restored = warc.resolve_revisits(captures).select("page_id", F.col("payload").cast("string"))
+    assert Counter(rows_of(restored)) == Counter((number, html or "") for number, _, html in pages)
     assert len(list(folder.glob("*.warc.gz"))) > 2
     for name, offset, length in captures.select("archive", "offset", "length").collect():
         content = (folder / name).read_bytes()
         record = gzip.decompress(content[offset : offset + length])
         assert record.startswith(b"WARC/1.1\r\n") and record in gzip.decompress(content)
+        assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
 
 
 def test_small_payloads_can_stay_responses_and_times_are_utc(spark, tmp_path):
