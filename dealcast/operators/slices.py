@@ -33,6 +33,7 @@ MAX_SLICE_ROWS = 2_000_000
 # which are all that this module collects or broadcasts.
 MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
+MAX_BROADCAST_BYTES = 256 * 1024**2
 
 _GROUP = "_group"
 _CUTS = "_cuts"
@@ -52,6 +53,7 @@ class Slices:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    cuts_are_small: bool = True
 
     @property
     def partitioning(self) -> list[str]:
@@ -126,7 +128,7 @@ class Slices:
         last_slices = self.cuts.select(_GROUP, F.size(_CUTS).alias(SLICE))
         return (
             self._with_group(one_per_key)
-            .join(F.broadcast(last_slices), _GROUP, "left")
+            .join(self._shared(last_slices), _GROUP, "left")
             .withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.coalesce(SLICE, F.lit(0)))))
             .drop(_GROUP)
         )
@@ -139,6 +141,10 @@ class Slices:
         """
         return sliced.join(self.replicate(one_per_key), self.partitioning, "left")
 
+    def _shared(self, per_cut: DataFrame) -> DataFrame:
+        """Keys can be free text, so few rows are broadcast only if they are few bytes too."""
+        return F.broadcast(per_cut) if self.cuts_are_small else per_cut
+
     def _with_group(self, rows: DataFrame) -> DataFrame:
         """Structs are equal when their fields are null, so a null key is cut like any other."""
         return rows.withColumn(_GROUP, F.struct(*self.keys))
@@ -146,7 +152,7 @@ class Slices:
     def _bisect(self, rows: DataFrame, how: str) -> DataFrame:
         """Find each row among its group's cuts, by a binary search in generated code."""
         position = f"struct({', '.join(map(quoted, self.order))})"
-        rows = self._with_group(rows).join(F.broadcast(self.cuts), _GROUP, how)
+        rows = self._with_group(rows).join(self._shared(self.cuts), _GROUP, how)
         rows = rows.withColumn("_passed", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             beyond = f"get({_CUTS}, _passed + {2**bit - 1}) < {position}"
@@ -160,7 +166,7 @@ class Slices:
         return self._bisect(without_slices(self.basis), "inner").groupBy(_GROUP, SLICE).agg(*named)
 
     def _join_slices(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
-        joined = self._with_group(sliced).join(F.broadcast(per_slice), [_GROUP, SLICE], "left")
+        joined = self._with_group(sliced).join(self._shared(per_slice), [_GROUP, SLICE], "left")
         return joined.drop(_GROUP)
 
 
@@ -200,7 +206,14 @@ def plan_slices(
     if fixed.num_rows == 0:
         return uncut
     most_cuts = pc.max(pc.list_value_length(fixed[_CUTS])).as_py()
-    return replace(uncut, cuts=spark.createDataFrame(fixed, cuts.schema), most_cuts=most_cuts)
+    # A table of slice totals repeats a group's key once for each of its slices.
+    most_bytes = fixed[_CUTS].nbytes + fixed[_GROUP].nbytes * (most_cuts + 1)
+    return replace(
+        uncut,
+        cuts=spark.createDataFrame(fixed, cuts.schema),
+        most_cuts=most_cuts,
+        cuts_are_small=most_bytes <= MAX_BROADCAST_BYTES,
+    )
 
 
 def without_slices(rows: DataFrame) -> DataFrame:
