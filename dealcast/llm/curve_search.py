@@ -12,9 +12,9 @@ Vectors with few intrinsic dimensions get narrow windows, while structureless on
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from dealcast.llm.batches import Batches, Columns, map_batches, ranges, run_star
 from dealcast.llm.frames import partitions_for, spread_join, with_positions
 from dealcast.llm.hilbert import Curve, draw_curves
 from dealcast.session import small_frame
-from dealcast.sources.scratch import materialize, releasing_shuffles
+from dealcast.sources.scratch import materialize, materialized, releasing_shuffles
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
@@ -33,6 +33,9 @@ ORDER_PARTITION_KEYS = 2_000_000
 MIN_BLOCK_POINTS = 32
 MAX_BLOCK_POINTS = 4096
 
+# Every curve needs its own shuffle of the vectors. Only this many are on disk at a time.
+CURVES_AT_ONCE = 2
+
 # No distance matrix, and no batch of differences, holds many more numbers than this.
 NUMBERS_AT_ONCE = 2**21
 
@@ -74,13 +77,17 @@ def nearest_neighbours(
         queries = materialize(queries.where(F.size("vector") == length).distinct())
         if queries.isEmpty():
             return small_frame(spark, [], RESULT_SCHEMA)
-        points = materialize(_points(candidates, queries, n_best))
-        n_points = points.count()
-        sample = points.orderBy("draw").limit(sample_points).toArrow()
-        curves = draw_curves(_matrix(sample["vector"]), n_curves, n_axes, seed)
-        index = materialize(points.join(_positions(points, n_points, curves), "point"))
+        with materialized(_points(candidates, queries, n_best)) as points:
+            n_points = points.count()
+            sample = points.orderBy("draw").limit(sample_points).toArrow()
+            curves = draw_curves(_matrix(sample["vector"]), n_curves, n_axes, seed)
+            index = materialize(points.join(_positions(points, n_points, curves), "point"))
         reach = max(_measure_reach(index, n_best, recall, sample_queries), 2 * n_best)
-        found = materialize(_search(index, n_points, reach, n_best))
+        hits = [
+            materialize(_search(index, some_curves, n_points, reach, n_best))
+            for some_curves in batched(range(n_curves), CURVES_AT_ONCE)
+        ]
+        found = materialize(_merge_windows(reduce(DataFrame.union, hits), index, n_best))
 
     others = F.slice(F.filter("found", lambda hit: hit["id"] != F.col("id")), 1, k)
     hits = spread_join(queries, found, "vector", "id").select("id", F.posexplode(others))
@@ -151,10 +158,12 @@ def _positions(points: DataFrame, n_points: int, curves: list[Curve]) -> DataFra
                 }
 
     schema = "curve int, key binary, draw long, point long"
-    keys = materialize(map_batches(points.select("vector", "draw", "point"), curve_keys, schema))
+    keys = map_batches(points.select("vector", "draw", "point"), curve_keys, schema)
     n_ranges = partitions_for(points.sparkSession, n_points * len(curves), ORDER_PARTITION_KEYS)
-    ordered = keys.repartitionByRange(n_ranges, *keys.columns).sortWithinPartitions(*keys.columns)
-    by_point = with_positions(ordered.select("point")).groupBy("point")
+    with materialized(keys) as keys:
+        ranged = keys.repartitionByRange(n_ranges, *keys.columns)
+        ordered = ranged.sortWithinPartitions(*keys.columns).select("point")
+        by_point = with_positions(ordered).groupBy("point")
     return by_point.agg(F.sort_array(F.collect_list("position")).alias("positions"))
 
 
@@ -180,8 +189,10 @@ def _measure_reach(index: DataFrame, n_best: int, recall: float, sample_queries:
     return reach
 
 
-def _search(index: DataFrame, n_points: int, reach: int, n_best: int) -> DataFrame:
-    """For each queried ``vector``, the best ``(score, id)`` that its windows hold, in order.
+def _search(
+    index: DataFrame, curves: Sequence[int], n_points: int, reach: int, n_best: int
+) -> DataFrame:
+    """The ``score`` and ``ids`` of the best points in each ``query``'s windows on some curves.
 
     Curves are cut into blocks of bounded size, and a query visits every block that its window
     touches. A window at the end of a curve slides inwards, so that it keeps its width.
@@ -189,6 +200,7 @@ def _search(index: DataFrame, n_points: int, reach: int, n_best: int) -> DataFra
     block = min(max(reach // 2, MIN_BLOCK_POINTS), MAX_BLOCK_POINTS)
     width = min(2 * reach + 1, n_points)
     placed = index.select("*", F.posexplode("positions").alias("curve", "position"))
+    placed = placed.where(F.col("curve").isin(*curves))
     rank = F.col("position") % n_points
     low = F.greatest(F.least(rank - reach, F.lit(n_points - width)), F.lit(0))
 
@@ -201,11 +213,15 @@ def _search(index: DataFrame, n_points: int, reach: int, n_best: int) -> DataFra
     touched = F.explode(F.sequence(block_of(low), block_of(low + width - 1))).alias("block")
     visitors = placed.where("asked").select(touched, "vector", F.col("point").alias("query"))
     blocks = residents.unionByName(visitors, allowMissingColumns=True).repartition("block")
-    hits = map_batches(
+    return map_batches(
         blocks.sortWithinPartitions("block", F.asc_nulls_first("query")),
         partial(_rerank_blocks, n_best=n_best),
         "query long, score double, ids array<long>",
     )
+
+
+def _merge_windows(hits: DataFrame, index: DataFrame, n_best: int) -> DataFrame:
+    """For each queried ``vector``, the best ``(score, id)`` of all its windows, in order."""
     merged = hits.withColumn("id", F.explode("ids")).groupBy("query", "id")
     merged = merged.agg(F.min("score").alias("score"))
     listed = F.sort_array(F.collect_list(F.struct("score", "id"))).alias("found")
