@@ -55,6 +55,8 @@ FOREST_SETTINGS = {
     "maxDepth": 8,
     "minInstancesPerNode": 5,
     "featureSubsetStrategy": "sqrt",
+    # A row then takes one step per level in each tree, instead of walking down from the root.
+    "cacheNodeIds": True,
 }
 BOOSTING_SETTINGS = {
     "maxIter": 200,

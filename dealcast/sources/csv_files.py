@@ -97,6 +97,8 @@ def write_report(rows: DataFrame, path: str, header: bool = True) -> None:
 
 def _without_records(spark: SparkSession, path: str) -> DataFrame:
     """The columns of files that hold only a header, unless its open quote hides their records."""
+    if spark.read.text(path, recursiveFileLookup=True).isEmpty():
+        return spark.range(0).drop("id")
     rows = spark.read.csv(path, header=True, escape='"', recursiveFileLookup=True)
     if not rows.isEmpty():
         raise InputError(f"The header of {path} has an unclosed quote")

@@ -83,3 +83,9 @@ def test_bad_headers_fail_the_read(spark, tmp_path, texts, message):
         (tmp_path / f"{number}.csv").write_text(text)
     with pytest.raises(InputError, match=message):
         read_csv(spark, str(tmp_path))
+
+
+def test_files_without_records_give_only_their_columns(spark, tmp_path):
+    assert read_csv(spark, str(tmp_path)).columns == []
+    (tmp_path / "upload.csv").write_text("a,b\n")
+    assert read_csv(spark, str(tmp_path)).columns == ["a", "b"]
