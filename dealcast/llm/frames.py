@@ -17,8 +17,6 @@ ROW_BITS = 33
 # Bounds every table here that has one row per partition and is collected or broadcast.
 MAX_PARTITIONS = 200_000
 
-_SALT = "_salt"
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,10 +56,10 @@ def spread_join(
     A row of ``one_per_key`` is repeated only for the salts that its key really has, so rare keys
     cost nothing extra. ``rows`` is read twice and should come from storage.
     """
-    n_salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
-    wanted = salted.select(key, _SALT).distinct().join(one_per_key, key)
-    return salted.join(wanted, [key, _SALT], "left").drop(_SALT)
+    salt, n_salts = unused_name(rows, "salt"), shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    wanted = salted.select(key, salt).distinct().join(one_per_key, key)
+    return salted.join(wanted, [key, salt], "left").drop(salt)
 
 
 def partition_of(row_id: str) -> Column:
