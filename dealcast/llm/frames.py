@@ -37,8 +37,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """Identifies a document even if its id is null or taken twice. Only repeated rows share it."""
-    return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("tag"))
+    """Identifies a document even if its id is null or taken twice. Only repeated rows share it.
+
+    It has the very type of a stored key. A join would otherwise cast it and shuffle the rows again.
+    """
+    return F.struct(id_column, F.xxhash64(text_column)).cast("struct<id: long, tag: long>")
 
 
 def first_per_key(rows: DataFrame, key: str) -> DataFrame:
