@@ -78,8 +78,9 @@ def mix_sources(
     # width therefore each hold less of their source than a partition's fair share.
     band = F.floor(F.log(key) * shuffle_partitions(docs.sparkSession))
     cell, budget = unused_name(docs, "cell"), unused_name(docs, "budget")
-    source = F.struct(F.col(source_column).cast("string").alias("name"))
-    banded = docs.withColumn(cell, F.struct(source.alias("source"), band.alias("band")))
+    # In the type that it is stored in, so that the join and the window share one shuffle.
+    stored_type = "struct<source: struct<name: string>, band: long>"
+    banded = docs.withColumn(cell, F.struct(F.struct(source_column), band).cast(stored_type))
     bands = materialize(banded.groupBy(cell).agg(F.sum(size)).toDF("cell", "size"))
 
     sources = bands.groupBy("cell.source").agg(F.sum("size").alias("source_size"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dealcast.llm import queries
 from dealcast.sources.scratch import materialize
-from tests.helpers import as_on_a_cluster, frame, rows_of
+from tests.helpers import as_on_a_cluster, frame, rows_of, settings
 from tests.llm.corpus import SCHEMAS, documents, odd_documents, prose
 from tests.llm.test_packing import assert_packs
 from tests.test_lost_executors import lose_the_executor
+from tests.test_plans import nodes, physical
 
 ROWS_ON_ODD_TABLES = {
     queries.archive_pages: 4,
@@ -79,6 +80,16 @@ def test_cutting_repeats_leaves_valid_text_and_clean_documents_alone(spark):
     ]
 
 
+@pytest.mark.parametrize("stage", range(4))
+def test_a_stage_shuffles_the_texts_that_it_returns_once_at_most(spark, small_dir, stage):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    with as_on_a_cluster(spark), settings(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = physical(corpus_pipeline.STAGES[stage][1](spark, docs, small_dir))
+    moved = [list(node.schema().names()) for node in nodes(plan) if node.nodeName() == "Exchange"]
+    assert sum("text" in names for names in moved) == (stage > 0)
+    assert plan.toString().count("ArrowEvalPython") <= 1
+
+
 def test_every_stage_takes_effect_while_executors_are_lost(spark, small_dir, monkeypatch):
     writer = type(spark.range(1).write)
     write = writer.parquet
