@@ -13,17 +13,23 @@ from dealcast.operators.slices import SLICE, plan_slices, without_slices
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024**2
 
+_ROW_HASH = "_row_hash"
+
 
 def with_lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join a table that is usually tiny, so that a few keys hold all of the rows.
 
     A table that proves small is computed once and broadcast, and the rows stay where they are.
-    A larger one is joined by a shuffle, whose hot keys adaptive execution splits.
+    A larger one is joined by a shuffle, in which a key with very many rows, null too, is sliced.
     """
     head = one_per_key.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        one_per_key = F.broadcast(rows.sparkSession.createDataFrame(head, one_per_key.schema))
-    return rows.join(one_per_key, list(keys), "left")
+        small = rows.sparkSession.createDataFrame(head, one_per_key.schema)
+        return rows.join(F.broadcast(small), list(keys), "left")
+    # A hash of its values sends a row to the same slice when its task is run again.
+    hashed = rows.withColumn(_ROW_HASH, F.xxhash64("*"))
+    slices = plan_slices(hashed, keys, [_ROW_HASH])
+    return without_slices(slices.lookup(slices.assign(hashed), one_per_key)).drop(_ROW_HASH)
 
 
 def touched_by(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Deals with their label, account, owner and leads: what needs no history.
 
 The lookups carry no broadcast hint, because accounts, users and leads grow with the deals. Spark
-broadcasts them while their size allows it and splits hot keys adaptively beyond that.
+broadcasts them while their size allows it, and a key with very many rows joins in slices.
 """
 
 from __future__ import annotations

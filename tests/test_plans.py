@@ -11,6 +11,7 @@ from dealcast.models import fit_model, prepare_design
 from dealcast.models.logistic import Logistic
 from dealcast.operators import joins
 from dealcast.operators.history import totals_as_of
+from dealcast.operators.slices import SLICE_ROWS_SETTING
 from dealcast.plans.features import closed_deal_features
 from dealcast.plans.updates import counted_versions, superseding_versions, unseen_versions
 from dealcast.sources import csv_lines
@@ -44,6 +45,11 @@ def shuffled_rows(collected):
     return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
 
 
+def broadcast_columns(rows):
+    sent = (node for node in nodes(physical(rows)) if node.nodeName() == "BroadcastExchange")
+    return {name for node in sent for name in node.schema().fieldNames()}
+
+
 def largest_generated_method(rows):
     debug = getattr(rows.sparkSession._jvm.org.apache.spark.sql.execution.debug, "package")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(physical(rows)))
@@ -116,11 +122,24 @@ def test_thresholds_are_broadcast_only_while_they_are_few(spark, small_dir, monk
     broadcast = score_reports.confusion_matrices(spark, small_dir)
     monkeypatch.setattr(joins, bound, 3)
     shuffled = score_reports.confusion_matrices(spark, small_dir)
-    assert "Broadcast" in physical(broadcast).toString()
-    assert "Broadcast" not in physical(shuffled).toString()
+    assert "saved_threshold" in broadcast_columns(broadcast)
+    assert broadcast_columns(shuffled) <= {"_group", "_cuts", "_slice"}
     assert_same_rows(broadcast, shuffled)
 
 
+def test_a_large_lookup_spreads_its_hot_and_null_keys_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    keys = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(30_000).selectExpr("id", keys)
+    lookup = spark.range(100).selectExpr("id AS key", "id + 1 AS value")
+    with settings(spark, {SLICE_ROWS_SETTING: 200}):
+        joined = joins.with_lookup(rows, lookup, ["key"])
+    assert joined.columns == ["key", "id", "value"]
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value"))
+    assert max(n_rows for _, n_rows, _ in per_task.collect()) < 7_000
+
+
 def test_filters_and_columns_reach_the_scan(spark, medium_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
         plan = physical(features.enrich_closed_deals(spark, medium_dir)).toString()
