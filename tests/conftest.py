@@ -11,6 +11,13 @@ from tests.awkward_tables import write_awkward_tables
 from tests.helpers import write_source
 
 
+def tables_folder(scale: str) -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(root) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -34,13 +41,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables with enough rows for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
