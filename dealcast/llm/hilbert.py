@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,9 @@ AXIS_BITS = 8
 GRID_DEVIATIONS = 10
 MAX_SHIFT = 0.1
 
+# Half of a normal distribution lies within this many standard deviations of its centre.
+MEDIAN_DEVIATION = 0.6745
+
 
 def hilbert_keys(cells: np.ndarray, bits: int = AXIS_BITS) -> np.ndarray:
     """Each grid cell's place on the Hilbert curve, as a row of big-endian bytes (Skilling 2004)."""
@@ -42,14 +46,35 @@ class Curve:
 
 
 def draw_curves(sample: np.ndarray, n_curves: int, n_axes: int, seed: int) -> list[Curve]:
-    """Curves with their own orthogonal projections and shifts, centred and scaled on a sample."""
+    """Curves with their own orthogonal projections and shifts, fitted to a sample.
+
+    Centre and scale are medians, so a few very long vectors do not squeeze the rest into one cell.
+    """
     random = np.random.default_rng(seed)
-    centre = sample.mean(axis=0)
+    centre = np.median(sample, axis=0)
+    offsets = sample - centre
     n_axes = min(n_axes, len(centre))
+    directions = _leaning_directions(offsets, n_curves * n_axes, random)
     curves = []
-    for _ in range(n_curves):
-        directions, _ = np.linalg.qr(random.normal(size=(len(centre), n_axes)))
-        projection = directions / (GRID_DEVIATIONS * ((sample - centre) @ directions).std() or 1.0)
+    for number in range(n_curves):
+        axes, _ = np.linalg.qr(directions[:, number::n_curves])
+        deviation = np.median(np.abs(offsets @ axes), axis=0).max() / MEDIAN_DEVIATION
+        projection = axes / (GRID_DEVIATIONS * deviation or 1.0)
         shift = random.uniform(-MAX_SHIFT, MAX_SHIFT, n_axes)
         curves.append(Curve(projection, 0.5 + shift - centre @ projection))
     return curves
+
+
+def _leaning_directions(offsets: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Random directions, as columns, that lean towards those in which the points spread most.
+
+    A cut across such a direction parts fewer neighbours. They are orthogonal draws after a single
+    step of power iteration (Halko et al. 2011); more steps would make all curves alike. Every point
+    is scaled to one size first, so that none outweighs the others.
+    """
+    width = offsets.shape[1]
+    draws = random.normal(size=(math.ceil(count / width), width, min(width, count)))
+    directions = np.hstack(np.linalg.qr(draws).Q)[:, :count]
+    sizes = np.abs(offsets).mean(axis=1, keepdims=True)
+    headings = offsets / np.where(sizes > 0, sizes, 1.0)
+    return headings.T @ (headings @ directions)

@@ -38,6 +38,27 @@ def test_the_curve_visits_every_cell_in_single_steps(n_axes, bits):
     assert (np.abs(np.diff(walk, axis=0)).sum(axis=1) == 1).all()
 
 
+@pytest.mark.parametrize("outlier_scale", [1.0, 1e12], ids=["plain", "outliers"])
+def test_curves_keep_neighbours_close_where_few_directions_matter(outlier_scale):
+    random = np.random.default_rng(7)
+    rotation, _ = np.linalg.qr(random.normal(size=(64, 64)))
+    matrix = random.normal(size=(10_000, 64)) / np.arange(1, 65) ** 0.7 @ rotation
+    matrix[:5] *= outlier_scale
+    curves = hilbert.draw_curves(matrix[:2048], n_curves=8, n_axes=16, seed=42)
+    positions = np.array([np.lexsort(curve.keys(matrix).T[::-1]).argsort() for curve in curves])
+    gaps = []
+    for query in range(5_000, 5_200):
+        nearest = np.linalg.norm(matrix - matrix[query], axis=1).argsort()[1:11]
+        gaps.extend(np.abs(positions[:, nearest] - positions[:, [query]]).min(axis=0))
+    assert np.quantile(gaps, 0.95) < 300
+
+
+@pytest.mark.parametrize("sample", [[[1.0, 2.0]], [[1.0, 2.0]] * 3, [[1e200, 0.0], [0.0, 1e-200]]])
+def test_curves_can_be_drawn_from_degenerate_samples(sample):
+    for curve in hilbert.draw_curves(np.array(sample), n_curves=3, n_axes=16, seed=42):
+        assert np.isfinite(curve.projection).all() and np.isfinite(curve.offset).all()
+
+
 def test_recall_on_the_embeddings(spark, medium_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in records(medium_dir, "embeddings")}
     found = queries.search_embeddings(spark, medium_dir)
