@@ -12,6 +12,7 @@ Vectors with few intrinsic dimensions get narrow windows, while structureless on
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched, chain
@@ -123,23 +124,30 @@ def closest(
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
-    finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < float("inf"))
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    # These functions compile, unlike a lambda. NaN is above every number, and looking for a value
+    # in vain gives null if the array holds a null.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector").cast("double"))
+    complete = ~F.array_contains("vector", math.inf)
+    return rows.where(F.col("id").isNotNull() & complete & (largest > 0) & (largest < math.inf))
 
 
 def _points(candidates: DataFrame, queries: DataFrame, n_best: int) -> DataFrame:
     """Each distinct vector with its smallest ids. Its other copies lose every tie to these."""
-    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    holders = candidates.withColumn("place", place).where(F.col("place") <= n_best).drop("place")
+    rows = candidates.unionByName(queries.select("vector").distinct(), allowMissingColumns=True)
+    # The hash spares the sorts from comparing whole vectors.
+    hashed = rows.withColumn("draw", F.xxhash64("vector"))
+    # A query has no id here and takes the first place, so one more place is kept.
+    place = F.dense_rank().over(Window.partitionBy("draw", "vector").orderBy("id"))
     return (
-        holders.unionByName(queries.select("vector"), allowMissingColumns=True)
-        .groupBy("vector")
+        hashed.withColumn("place", place)
+        .where(F.col("place") <= n_best + 1)
+        .groupBy("draw", "vector")
         .agg(
             F.collect_set("id").alias("ids"),
             F.min("id").alias("id"),
             F.bool_or(F.col("id").isNull()).alias("asked"),
         )
-        .withColumns({"point": F.monotonically_increasing_id(), "draw": F.xxhash64("vector")})
+        .withColumn("point", F.monotonically_increasing_id())
     )
 
 
@@ -164,7 +172,13 @@ def _positions(points: DataFrame, n_points: int, curves: list[Curve]) -> DataFra
         ranged = keys.repartitionByRange(n_ranges, *keys.columns)
         ordered = ranged.sortWithinPartitions(*keys.columns).select("point")
         by_point = with_positions(ordered).groupBy("point")
-    return by_point.agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    # Aggregates of a fixed width stay in a hash table, where a collected list would need a sort.
+    position = F.col("position")
+    on_each_curve = (
+        F.max(F.when(position.between(start, start + n_points - 1), position))
+        for start in range(0, n_points * len(curves), n_points)
+    )
+    return by_point.agg(F.array(*on_each_curve).alias("positions"))
 
 
 def _measure_reach(index: DataFrame, n_best: int, recall: float, sample_queries: int) -> int:

@@ -98,6 +98,15 @@ def test_odd_vectors_copies_and_ties(spark):
     ]
 
 
+@pytest.mark.parametrize("element", ["float", "double"])
+def test_negative_values_and_signed_zeros(spark, element):
+    unusable = [[-math.inf, 1.0], [-0.0, 0.0], [None, None], [math.nan, math.nan], [None, -1.0]]
+    rows = [*enumerate(unusable), (10, [-3.0, 0.0]), (11, [-3.0, -0.0]), (12, [-3.0, -4.0])]
+    table = frame(spark, f"vec_id long, embedding array<{element}>", *rows)
+    found = curve_search.nearest_neighbours(table, table, k=1, n_curves=2)
+    assert rows_of(found) == [(10, 1, 11, 0.0), (11, 1, 10, 0.0), (12, 1, 10, 4.0)]
+
+
 def test_a_query_from_elsewhere_gets_all_of_few_candidates(spark):
     table = frame(spark, VECTORS, (1, [3.0]), (2, [1.0]))
     found = curve_search.nearest_neighbours(table, frame(spark, VECTORS, (9, [1.5])))
