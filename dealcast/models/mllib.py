@@ -40,6 +40,7 @@ from dealcast.operators.columns import quoted
 from dealcast.schema import PROBABILITY, SEED
 from dealcast.session import map_concurrently
 from dealcast.sources import files
+from dealcast.sources.scratch import scratch_folder
 
 # Gains below this are floating-point noise in a node that is already pure.
 MIN_GAIN = 1e-12
@@ -215,7 +216,14 @@ class CustomClassifier(MllibClassifier):
 
     @classmethod
     def fit(cls, design: Design, estimator: Estimator) -> Self:
-        return cls(Pipeline(stages=[estimator.copy()]).fit(design.laid_out().for_mllib()))
+        """The model is saved and read back, which leaves its training summary behind.
+
+        A summary holds the session, and a session that has observed metrics cannot go to a task.
+        """
+        spark = design.rows.sparkSession
+        path = f"{scratch_folder(spark)}/model"
+        Pipeline(stages=[estimator.copy()]).fit(design.laid_out().for_mllib()).save(path)
+        return cls.load(spark, path)
 
     def outputs(self) -> dict[str, Column]:
         return {PROBABILITY: _positive_probability()}
