@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from dealcast.functions.literals import array_literal
 from dealcast.models.base import VECTOR, WinModel
+from dealcast.models.boosting import BinnedBoosting
 from dealcast.models.design import Design
 from dealcast.models.encoding import Encoding
+from dealcast.models.forest import BinnedForest
 from dealcast.models.logistic import Logistic
-from dealcast.models.mllib import DecisionTree, GradientBoosting, RandomForest
+from dealcast.models.mllib import DecisionTree
 from dealcast.plans.uploads import require_features
 from dealcast.schema import PROBABILITY, TARGET
 from dealcast.session import concurrently, small_frame
@@ -76,7 +78,7 @@ def tree_rules(tree: DecisionTree, design: Design) -> DataFrame:
     return small_frame(spark, map(describe, nodes), schema)
 
 
-def feature_importances(spark: SparkSession, forest: RandomForest, encoding: Encoding) -> DataFrame:
+def feature_importances(spark: SparkSession, forest: BinnedForest, encoding: Encoding) -> DataFrame:
     """Each feature's share of the forest's impurity decrease, its levels taken together."""
     shares = defaultdict(list)
     for feature, share in zip(encoding.term_features, forest.importances()):
@@ -96,24 +98,21 @@ def feature_importances(spark: SparkSession, forest: RandomForest, encoding: Enc
     return small_frame(spark, records, schema)
 
 
-def loss_curve(boosting: GradientBoosting, design: Design, test: DataFrame) -> DataFrame:
+def loss_curve(boosting: BinnedBoosting, design: Design, test: DataFrame) -> DataFrame:
     """Mean log loss of the fitting and the test rows after each tree, in one pass over each.
 
     ``baseline_loss`` is the test loss of always predicting the fitting rows' win rate.
     """
     spark = test.sparkSession
-    encoded = test.select(design.encoding.compact.alias(VECTOR), F.col(TARGET).alias("label"))
-    encoded_test = design.encoding.as_mllib_features(encoded, VECTOR)
     class_size = F.when(F.col(TARGET) == 1, design.n_won).otherwise(design.n_lost)
     fit_losses, test_losses, (baseline,) = concurrently(
         spark,
-        lambda: boosting.model.evaluateEachIteration(design.for_mllib()),
-        lambda: boosting.model.evaluateEachIteration(encoded_test),
+        lambda: boosting.losses(design.rows, design.encoding),
+        lambda: boosting.losses(test, design.encoding),
         test.agg(F.avg(-F.log(class_size / design.n_rows))).first,
     )
-    # MLlib reports the deviance, which is twice the log loss.
     records = (
-        {"n_trees": size, "fit_loss": fit / 2, "test_loss": held_out / 2, "baseline_loss": baseline}
+        {"n_trees": size, "fit_loss": fit, "test_loss": held_out, "baseline_loss": baseline}
         for size, (fit, held_out) in enumerate(zip(fit_losses, test_losses), 1)
     )
     schema = "n_trees int, fit_loss double, test_loss double, baseline_loss double"
