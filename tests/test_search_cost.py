@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from dealcast.operators import cells, distances
+from dealcast.operators import cells, distances, neighbours
 from dealcast.operators.neighbours import Layout
 from tests.test_distances import as_vectors
 from tests.test_neighbours import all_distances, as_matrices, as_queries, build_index
@@ -59,3 +60,23 @@ def test_two_limits_stand_for_any_number_of_probed_cells():
         bounds = np.vstack([clusters.bounds(queries, block, np.arange(10)) for block in blocks])
         np.testing.assert_array_equal(bounds.T == 0, ranks < expected)
         assert routes.nbytes <= 24 * len(rows)
+
+
+@pytest.mark.parametrize("n_queries, n_shards", [(20, 4), (40, 2), (200, 1)])
+def test_shuffled_candidates_do_not_multiply_with_the_points(
+    spark, monkeypatch, n_queries, n_shards
+):
+    generator = np.random.default_rng(14)
+    points, queries = (generator.normal(size=(n, 12)) for n in (600, n_queries))
+    rank, shuffled = neighbours.best, []
+
+    def watched(candidates, k):
+        shuffled.append(candidates.count())
+        return rank(candidates, k)
+
+    monkeypatch.setattr(neighbours, "best", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    index = build_index(spark, points, 31, Layout(16, 100, 50, 20, shard_points=100))
+    ids, _ = as_matrices(index.nearest(as_queries(spark, queries)), n_queries)
+    np.testing.assert_array_equal(ids, all_distances(queries, points).argsort(axis=1)[:, :31])
+    assert shuffled[0] <= n_shards * 31 * n_queries
