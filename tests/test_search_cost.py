@@ -80,3 +80,36 @@ def test_shuffled_candidates_do_not_multiply_with_the_points(
     ids, _ = as_matrices(index.nearest(as_queries(spark, queries)), n_queries)
     np.testing.assert_array_equal(ids, all_distances(queries, points).argsort(axis=1)[:, :31])
     assert shuffled[0] <= n_shards * 31 * n_queries
+
+
+def as_block(numbers, places, ids, cell_points):
+    vectors = as_vectors(numbers, places)
+    cell = cells.cut_cells(vectors, cells.draw_cuts(vectors, cell_points))
+    keys = pa.StructArray.from_arrays([ids], ["id"])
+    return pa.table({"key": keys, "label": cell, "cell": cell, "vector": vectors}).sort_by("cell")
+
+
+def as_lane(numbers, places):
+    vectors, ids = as_vectors(numbers, places), np.arange(len(numbers))
+    return pa.table({"query": ids, "vector": vectors, "reach": np.full(len(ids), np.inf)})
+
+
+def test_a_block_is_searched_only_by_the_queries_that_reach_it(monkeypatch):
+    generator = np.random.default_rng(15)
+    numbers, places = generator.normal(size=(3_120, 3)), generator.integers(0, 3, (3_120, 2))
+    numbers[:, 0] += 50 * np.append(np.arange(120) % 4, np.arange(3_000) // 500)
+    ids = np.arange(120, 3_120).reshape(6, 500)
+    blocks = [as_block(numbers[own], places[own], own, 16) for own in ids]
+    queries = as_lane(numbers[:120], places[:120]).set_column(2, "reach", [np.full(120, 9.0)])
+    search, n_visitors = distances.nearest_in_block, []
+
+    def watched(visitors, *others):
+        n_visitors.append(len(visitors))
+        return search(visitors, *others)
+
+    monkeypatch.setattr(distances, "nearest_in_block", watched)
+    reach, _ = distances.nearest_in_blocks(queries, blocks, 5)
+    assert n_visitors == [30] * 4
+    squared = all_distances(numbers[:120], numbers[120:]) ** 2
+    squared += 2 * (places[:120, None] != places[120:]).sum(axis=2)
+    np.testing.assert_allclose(reach**2, np.sort(squared, axis=1)[:, 4], rtol=1e-12)
