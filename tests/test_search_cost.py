@@ -113,3 +113,27 @@ def test_a_block_is_searched_only_by_the_queries_that_reach_it(monkeypatch):
     squared = all_distances(numbers[:120], numbers[120:]) ** 2
     squared += 2 * (places[:120, None] != places[120:]).sum(axis=2)
     np.testing.assert_allclose(reach**2, np.sort(squared, axis=1)[:, 4], rtol=1e-12)
+
+
+def test_a_query_without_a_reach_starts_at_its_nearest_cells(monkeypatch):
+    generator = np.random.default_rng(16)
+    numbers, places = generator.normal(size=(8_200, 2)), np.empty((8_200, 0), dtype=int)
+    points = as_block(numbers[200:], places[200:], np.arange(8_000), 32)
+    expected = all_distances(numbers[:200], numbers[200:]).argsort()[:, :5]
+    sizes = []
+
+    def watched(n_rows, n_columns):
+        sizes.append(n_rows)
+        return cells.chunks(n_rows, n_columns)
+
+    def n_visits():
+        sizes.clear()
+        found = distances.nearest_in_block(as_lane(numbers[:200], places[:200]), points, 5)
+        np.testing.assert_array_equal(found.flatten()["key.id"], expected.ravel())
+        # The last call measures the shortlist.
+        return sum(sizes[:-1])
+
+    monkeypatch.setattr(distances, "chunks", watched)
+    nearest_first = n_visits()
+    monkeypatch.setattr(distances, "FIRST_CELLS", (0,))
+    assert nearest_first < n_visits() / 2
