@@ -51,3 +51,38 @@ def test_groves_share_the_cores_and_grow_the_same_trees(spark, monkeypatch):
     assert n_tasks == {2}
     np.testing.assert_array_equal(shared.splits, whole.splits)
     np.testing.assert_array_equal(shared.values, whole.values)
+
+
+def test_the_category_columns_of_a_node_are_counted_in_one_scan(monkeypatch):
+    generator, bins = np.random.default_rng(4), Bins([], [25] * 4)
+    codes = generator.integers(25, size=(4, 500), dtype="uint8")
+    labels, node = generator.integers(2, size=(2, 500), dtype="uint8")
+    tried, bincount, scanned = histograms.tried_columns(bins.columns(), 2, 1, 1), np.bincount, []
+
+    def watched(values, *others):
+        scanned.append(len(values))
+        return bincount(values, *others)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    counts = histograms.class_counts(bins, codes, labels, np.full(500, 15, "uint8"), node, tried)
+    assert scanned == bincount(node).tolist()
+    assert counts.sum() == 10 * 15 * 500
+
+
+@pytest.mark.parametrize("n_rows", [1, 1_000, 1_003])
+def test_bootstrap_samples_are_those_of_plain_draws(n_rows):
+    table = histograms.bootstrap_table()
+    draws = np.random.default_rng([5, 1]).integers(len(table), size=n_rows, dtype="uint16")
+    np.testing.assert_array_equal(histograms.bootstrap_times(table, n_rows, [5, 1]), table[draws])
+    assert table.max() < histograms.MAX_TIMES
+
+
+@pytest.mark.parametrize("n_nodes", [1, 2_048, 4_096])
+def test_rows_are_sorted_by_node_with_short_and_long_keys(n_nodes):
+    generator = np.random.default_rng(6)
+    labels, times = (generator.integers(high, size=65_536, dtype="uint8") for high in (2, 16))
+    node = generator.integers(n_nodes, size=65_536, dtype="uint16")
+    rows, weights, spans = histograms._by_node(labels, times, node, n_nodes)
+    for own in (0, n_nodes - 1):
+        np.testing.assert_array_equal(rows[spans[own]], np.flatnonzero((node == own) & (times > 0)))
+    np.testing.assert_array_equal(weights, (np.where(labels, histograms.WON_UNIT, 1) * times)[rows])
