@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from dealcast.models import boosting
+from dealcast.models import boosting, histograms
 from dealcast.models.histograms import N_BINS, Bins, descend, residual_splits, residual_sums
 
 
@@ -33,3 +33,18 @@ def test_deeper_levels_count_at_most_half_the_rows(n_levels, min_rows):
         plain = np.vstack([plain, level])
     np.testing.assert_array_equal(splits, plain)
     np.testing.assert_allclose(leaves, means, rtol=1e-10)
+
+
+def test_pieces_are_counted_in_runs_that_miss_no_drawn_row(spark, monkeypatch):
+    monkeypatch.setattr(histograms, "SCAN_ROWS", 64)
+    generator, bins = np.random.default_rng(8), Bins([list(range(N_BINS - 1))] * 2, [3])
+    codes = np.array([generator.integers(size, size=1_000) for size in bins.sizes], np.uint8)
+    labels, drawn = generator.integers(2, size=(2, 1_000), dtype="uint8")
+    parts = (np.split(one, 20, axis=-1) for one in (codes, labels, drawn[None] * 128))
+    runs = boosting._with_margins(spark.sparkContext.parallelize(zip(range(20), *parts), 1), [], [])
+    assert runs.count() == 3
+
+    sums = boosting._level_sums(runs, bins, 0, [], [], np.empty((0, 3), int), [0])
+    for found, amounts in zip(sums[:, 0], (drawn, drawn * (2.0 * labels - 1))):
+        plain = [np.bincount(code, amounts, size) for code, size in zip(codes, bins.sizes)]
+        np.testing.assert_array_equal(found, np.concatenate(plain))
