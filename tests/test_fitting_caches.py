@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from dealcast.models import Design, prepare_design
+from dealcast.models import Design, ensembles, prepare_design
 from dealcast.models.mllib import DecisionTree
 from dealcast.schema import FeatureRoles
 
@@ -23,3 +23,11 @@ def test_the_decision_tree_encodes_each_row_once(spark, monkeypatch):
     monkeypatch.setattr(Design, "for_mllib", watched)
     assert DecisionTree.fit(design).model.depth > 0
     assert n_encoded.value == 400
+
+
+def test_binned_rows_are_cached_ready_to_read_and_then_released(spark):
+    with ensembles.persisted(spark.sparkContext.parallelize(range(4), 2).map(str)) as pieces:
+        assert pieces.collect() == list("0123")
+        level = pieces.getStorageLevel()
+        assert level.deserialized and level.useMemory and level.useDisk
+    assert not pieces.is_cached
