@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dealcast.operators import cells, distances, neighbours
+from dealcast.operators.approximate_neighbours import ApproximateIndex
 from dealcast.operators.neighbours import Layout
 from tests.test_distances import as_vectors
-from tests.test_neighbours import all_distances, as_matrices, as_queries, build_index
+from tests.test_neighbours import all_distances, as_matrices, as_points, as_queries, build_index
 
 
 def test_numbers_and_categories_together_rule_out_most_cells(monkeypatch):
@@ -137,3 +139,28 @@ def test_a_query_without_a_reach_starts_at_its_nearest_cells(monkeypatch):
     nearest_first = n_visits()
     monkeypatch.setattr(distances, "FIRST_CELLS", (0,))
     assert nearest_first < n_visits() / 2
+
+
+def test_pairs_are_ranked_where_they_are_found(spark, capsys):
+    generator = np.random.default_rng(17)
+    points, asked = (generator.integers(0, 5, (n, 3)).astype(float) for n in (200, 30))
+    index = ApproximateIndex.build(as_points(spark, points), 200, 3, k=7, recall=0.95)
+    found, squared = index.nearest(as_queries(spark, asked)), all_distances(asked, points)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    ids, _ = as_matrices(found, 30)
+    np.testing.assert_array_equal(ids, squared.argsort(axis=1, kind="stable")[:, :7])
+
+    namesakes = as_queries(spark, asked).withColumn("query", F.expr("nullif(query div 2, 0)"))
+    _, nearest = as_matrices(index.nearest(namesakes), 15)
+    np.testing.assert_array_equal(nearest, np.sort(squared.reshape(15, -1))[:, :7])
+
+
+@pytest.mark.parametrize("n_copies", [3, 9])
+def test_vectors_are_shuffled_for_spare_copies_only_if_there_are_any(spark, capsys, n_copies):
+    points = as_points(spark, np.append(np.zeros(n_copies), np.arange(1.0, 6))[:, None])
+    with neighbours.without_spare_copies(points, 3) as kept:
+        kept.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (n_copies > 3)
+        ids = sorted(row.key.id for row in kept.collect())
+    assert ids == [0, 1, 2, *range(n_copies, n_copies + 5)]
