knn_scores: make the first pass over the blocks cheap

Symptom: Ten times the uploads took 14.1 times the CPU and 15.6 times the shuffle.
Evidence: Beyond one block, each deal's home block was searched in full just to set a search radius, then searched again. On 0.3 million uploads that pass took 10 task seconds and shuffled 46 MB of block copies.
Fix: The radius now comes from a deal's 12 nearest cells. A block travels compressed, and only once unless it has more visitors than a task may hold. The neighbours stay exact.
Effect: at 1 GB of input CPU 2171 -> 1429 s, shuffle 1.09 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 8.21 GB, longest task 61 -> 39 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 21970 -> 14391 s, shuffle 7.01 -> 5.69 GB, spill 0.00 -> 0.00 GB, read 189.24 -> 140.02 GB, longest task 243 -> 235 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 2221 -> 2217 s, shuffle 1.10 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 8.22 GB, longest task 62 -> 70 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -53,9 +53,9 @@ class Pruning:
 
 
 def pack(rows: pa.Table) -> pa.Array:
-    """A table as one binary value, which Spark moves without decoding its rows."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema) as writer:
+    """A table as one compressed value, which Spark moves without decoding its rows."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows.combine_chunks())
     return pa.array([sink.getvalue().to_pybytes()], pa.binary())
 
@@ -64,6 +64,21 @@ def unpack(packed: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_py()).read_all()
 
 
+def first_reach(
+    queries: pa.Table, blocks: Iterable[pa.Table], k: int, bounds: Bounds = range_bounds
+) -> np.ndarray:
+    """For each query, a distance that holds ``k`` points of its nearest cells, or else infinity.
+
+    It may lie beyond the k-th nearest point but never short of it, so no pair is measured exactly.
+    """
+    limit = np.full(len(queries), np.inf)
+    for block in map(_Block, blocks):
+        for start in range(0, len(queries), SWEEP_QUERIES):
+            own = slice(start, start + SWEEP_QUERIES)
+            block.narrow(limit[own], queries[own], k, bounds)
+    return np.sqrt(limit)
+
+
 def nearest_in_block(
     queries: pa.Table, points: pa.Table, k: int, bounds: Bounds = range_bounds
 ) -> pa.Table:
@@ -169,8 +184,8 @@ class _Block:
         """The row numbers and distances of the nearest pairs, by query and then nearest first."""
         sources, asked = matrix(queries["vector"]), matrix(queries["vector"], "places")
         reach, found = queries["reach"].to_numpy(), _no_pairs()
-        least = bounds(queries, self.points, self.starts)
-        for query, point in self._shortlists(sources, asked, reach, least, k):
+        least, limit = bounds(queries, self.points, self.starts), reach**2 * (1 + DOUBLE_ERROR)
+        for query, point in self._shortlists(sources, asked, limit, least, k, everywhere=True):
             distance = np.empty(len(query))
             for pairs in chunks(len(query), 64 * (sources.shape[1] + 1)):
                 own, other = query[pairs], point[pairs]
@@ -185,19 +200,32 @@ class _Block:
             found = query[best], point[best], distance[best]
         return found
 
+    def narrow(self, limit: np.ndarray, queries: pa.Table, k: int, bounds: Bounds) -> None:
+        """Lower ``limit``, the queries' squared reach, by visiting only their nearest cells."""
+        sources, asked = matrix(queries["vector"]), matrix(queries["vector"], "places")
+        least = bounds(queries, self.points, self.starts)
+        for _ in self._shortlists(sources, asked, limit, least, k, everywhere=False):
+            pass
+
     def _shortlists(
-        self, sources: np.ndarray, asked: np.ndarray, reach: np.ndarray, least: np.ndarray, k: int
+        self,
+        sources: np.ndarray,
+        asked: np.ndarray,
+        limit: np.ndarray,
+        least: np.ndarray,
+        k: int,
+        everywhere: bool,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of row numbers that include each source's nearest points.
 
         The product is taken in single precision, which is twice as fast, and the shortlist is
         widened by the most that rounding can have changed. A cell meets only the sources that
-        can still find something in it.
+        can still find something in it within their ``limit``, which is narrowed in place.
         """
         left, right, own, lengths = self._product(sources, asked)
         precision = np.finfo(right.dtype)
         rounding = 2 * (left.shape[1] + 2) * float(precision.eps) + DOUBLE_ERROR
-        limit, closest = reach**2 * (1 + DOUBLE_ERROR), np.full((len(sources), k), np.inf)
+        closest = np.full((len(sources), k), np.inf)
         fixed = rounding * 4 * asked.shape[1] + float(precision.tiny) * (1 + lengths)
         fixed += DOUBLE_ERROR * own
         pending, n_pending = [], 0
@@ -207,7 +235,7 @@ class _Block:
             kept = ~(lowest > limit[source])
             return source[kept], point[kept]
 
-        for cell, visitors in self._visits(left, right, least, limit):
+        for cell, visitors in self._visits(left, right, least, limit, everywhere):
             start, end, length = self.starts[cell], self.ends[cell], self.lengths[cell]
             for chunk in chunks(len(visitors), 12 * (end - start)):
                 source = visitors[chunk]
@@ -235,12 +263,18 @@ class _Block:
         yield still_in_reach()
 
     def _visits(
-        self, left: np.ndarray, right: np.ndarray, least: np.ndarray, limit: np.ndarray
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        least: np.ndarray,
+        limit: np.ndarray,
+        everywhere: bool,
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Cells with the sources that they meet, under a ``limit`` that the caller narrows.
 
         A source without a limit starts with the cells whose points are nearest on average, which
         leaves it little to visit or to shortlist afterwards. Those visits are struck off ``least``.
+        Only with ``everywhere`` do the other cells follow them.
         """
         unlimited = np.flatnonzero(limit == np.inf)
         if len(unlimited) and len(least) > FIRST_CELLS[-1]:
@@ -252,6 +286,8 @@ class _Block:
                 for cell, own in enumerate(map(np.flatnonzero, chosen)):
                     yield cell, own[least[cell, own] <= limit[own]]
                     least[cell, own] = np.nan
+            if not everywhere:
+                return
         for cell, bound in enumerate(least):
             yield cell, np.flatnonzero(bound <= limit)
 

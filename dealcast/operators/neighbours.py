@@ -1,9 +1,9 @@
 """The exact k-nearest-neighbour join by Euclidean distance.
 
 Points are cut by their numbers and categories into *regions*, stored in *blocks* of bounded size,
-and each block is cut into small *cells*. A query first visits a block of its home region, whose
-k-th nearest point sets its *reach*, and then every cell that could hold something within reach.
-Vectors travel in the compact form of :mod:`dealcast.operators.cells`.
+and each block is cut into small *cells*. A query first visits its nearest few cells in a block of
+its home region, whose k-th nearest point sets its *reach*, and then every cell that could hold
+something within reach. Vectors travel in the compact form of :mod:`dealcast.operators.cells`.
 
 For that second step the queries are dealt into *lanes* of bounded size. A task takes one lane past
 the stored blocks, one block at a time, so no vector is shuffled once per visit. It returns k ranked
@@ -31,7 +31,14 @@ from pyspark.sql.types import StructType
 from dealcast.operators import cells, distances
 from dealcast.operators.cells import cut_cells, draw_cuts
 from dealcast.operators.columns import with_computed_once
-from dealcast.operators.distances import Pruning, nearest_in_blocks, pack, ranked_pairs, unpack
+from dealcast.operators.distances import (
+    Pruning,
+    first_reach,
+    nearest_in_blocks,
+    pack,
+    ranked_pairs,
+    unpack,
+)
 from dealcast.operators.ranking import first_rows
 from dealcast.schema import SEED
 from dealcast.sources import files
@@ -101,7 +108,7 @@ class Blocks:
             n_lanes = cores * math.ceil(n_queries / cores / layout.block_queries)
             n_lanes = min(n_lanes, math.ceil(n_queries / layout.min_block_queries))
             if self.n_points > layout.block_points:
-                queries = self._with_reach(queries, visitors, n_queries / n_lanes, k, pruning)
+                queries = self._with_reach(queries, visitors, k, pruning)
             lane = F.pmod(F.xxhash64("query"), F.lit(n_lanes))
             lanes = materialize(
                 deal(queries, lane, n_lanes).applyInArrow(
@@ -128,15 +135,18 @@ class Blocks:
         return best(found.drop("rank") if n_shards > 1 else found, k)
 
     def _with_reach(
-        self, queries: DataFrame, visitors: dict, lane_size: float, k: int, pruning: Pruning
+        self, queries: DataFrame, visitors: dict, k: int, pruning: Pruning
     ) -> DataFrame:
-        """Narrow each query's ``reach`` on the first block of its home, if that has k points."""
+        """Narrow each query's ``reach`` on the first block of its home, if that has k points.
+
+        This is little work, so a block is copied only if it has more visitors than a task may hold.
+        """
 
         def narrow(asked: pa.Table, block: pa.Table) -> pa.Table:
-            reach, _ = nearest_in_blocks(asked, map(unpack, block["points"]), k, pruning)
+            reach = first_reach(asked, map(unpack, block["points"]), k, pruning.bounds)
             return asked.drop_columns(["task", "group", "reach"]).append_column("reach", [reach])
 
-        first, lanes, n_groups = plan_groups(visitors, lane_size)
+        first, lanes, n_groups = plan_groups(visitors, self.layout.block_queries)
         asked = deal(queries, first + F.pmod(F.xxhash64("query"), lanes), n_groups)
         homes = self.rows.where(F.col("is_first") & (lanes > 0))
         homes = homes.select("points", F.explode(F.sequence(first, first + lanes - 1)).alias("to"))

@@ -141,6 +141,73 @@ def test_a_query_without_a_reach_starts_at_its_nearest_cells(monkeypatch):
     assert nearest_first < n_visits() / 2
 
 
+def test_a_first_reach_takes_a_few_cells_however_large_the_block_is(monkeypatch):
+    generator = np.random.default_rng(18)
+    numbers, places = generator.normal(size=(8_100, 12)), generator.integers(0, 3, (8_100, 2))
+    points = as_block(numbers[100:], places[100:], np.arange(8_000), 64)
+    n_visits = []
+
+    def watched(n_rows, n_columns):
+        n_visits.append(n_rows)
+        return cells.chunks(n_rows, n_columns)
+
+    monkeypatch.setattr(distances, "chunks", watched)
+    monkeypatch.setattr(distances, "SWEEP_QUERIES", 64)
+    reach = distances.first_reach(as_lane(numbers[:100], places[:100]), [points], 5)
+    assert sum(n_visits) <= 100 * distances.FIRST_CELLS[-1]
+    squared = all_distances(numbers[:100], numbers[100:]) ** 2
+    squared += 2 * (places[:100, None] != places[100:]).sum(axis=2)
+    excess = reach / np.sqrt(np.sort(squared, axis=1)[:, 4])
+    assert excess.min() >= 1 and np.median(excess) < 1.1
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1.0, 1e30])
+def test_a_first_reach_never_falls_short_on_ties_copies_and_outliers(scale):
+    generator = np.random.default_rng(19)
+    numbers = scale * generator.integers(0, 6, (2_100, 3))
+    places = generator.integers(0, [2, 40], (2_100, 2))
+    numbers[::3], places[::3] = numbers[0], places[0]
+    numbers[[1, 500]], places[2] = 1e7 * scale, -1
+    queries = as_lane(numbers[:100], places[:100])
+    points = as_block(numbers[100:], places[100:], np.arange(2_000), 32)
+    exact, _ = distances.nearest_in_blocks(queries, [points], 31)
+    assert (distances.first_reach(queries, [points], 31) >= exact).all()
+    for too_few in ([], [points[:30]]):
+        assert np.isinf(distances.first_reach(queries, too_few, 31)).all()
+    assert not len(distances.first_reach(queries[:0], [points], 31))
+
+
+def test_a_block_is_shuffled_once_and_null_or_repeated_ids_keep_their_lists(spark, monkeypatch):
+    generator = np.random.default_rng(20)
+    vectors, asked = generator.normal(size=(1_200, 3)), generator.normal(size=(400, 3))
+    key = F.struct(F.expr("nullif(key.id div 2, 0)").alias("id"))
+    points = as_points(spark, vectors).withColumn("key", key)
+    index = neighbours.NeighbourIndex.build(points, 1_200, 3, 7, Layout(8, 600, 400, 20))
+    plan, n_groups = neighbours.plan_groups, []
+
+    def watched(*sizes):
+        planned = plan(*sizes)
+        n_groups.append(planned[-1])
+        return planned
+
+    monkeypatch.setattr(neighbours, "plan_groups", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    namesakes = as_queries(spark, asked).withColumn("query", F.expr("nullif(query div 2, 0)"))
+    _, nearest = as_matrices(index.nearest(namesakes), 200)
+    expected = np.sort(all_distances(asked, vectors).reshape(200, -1))[:, :7]
+    np.testing.assert_allclose(nearest, expected, rtol=1e-12)
+    assert n_groups[0] <= index.blocks.rows.where("is_first").count()
+
+
+def test_blocks_travel_compressed_and_arrive_unchanged():
+    generator = np.random.default_rng(21)
+    numbers, places = generator.normal(size=(2_000, 3)), generator.integers(0, 3, (2_000, 8))
+    points = as_block(numbers, places, np.arange(2_000), 64)
+    (packed,) = distances.pack(points)
+    assert len(packed.as_py()) < points.nbytes / 2
+    assert distances.unpack(packed).equals(points)
+
+
 def test_pairs_are_ranked_where_they_are_found(spark, capsys):
     generator = np.random.default_rng(17)
     points, asked = (generator.integers(0, 5, (n, 3)).astype(float) for n in (200, 30))
