@@ -106,7 +106,7 @@ def load_export_folder(
     The output folder gets one table per export, named like the CRM's own, and ``quarantine`` with
     the records that were rejected or set aside.
     """
-    exports = read_export_folder(spark, data_dir, export_format, strict)
+    exports = read_export_folder(spark, data_dir, export_format, strict).tallied()
     folder = output_folder(spark, output_dir, "ingest")
     concurrently(
         spark,

@@ -111,6 +111,25 @@ def test_every_record_of_every_file_is_accounted_for(spark, tmp_path):
     ]
 
 
+def test_one_tally_serves_counts_and_quarantine_and_keeps_equal_rejects(spark, tmp_path, capsys):
+    users = "id,role\n" + ",Rep\nu,\nv,\nv,Rep\n" * 3
+    exports = {name: "" for name in EXPORTS} | {"user.csv": users}
+    counts = ingest.load_export_folder(spark, data_folder(tmp_path, exports), f"{tmp_path}/out")
+    found = {name: tuple(rest) for _, name, *rest in counts.collect()}
+    assert found.pop("user.csv") == (12, 1, 0, 3, 0, 6, 2)
+    assert len(found) == 5 and set(found.values()) == {(0,) * 7}
+
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert quarantine.columns == ["file_name", "file_path", "reason", "record"]
+    assert rows_of(quarantine.groupBy("reason", "record").count()) == [
+        ("id repeats with other values", '{"id":"v","role":"Rep"}', 3),
+        ("id repeats with other values", '{"id":"v"}', 3),
+        ("no id", ",Rep", 3),
+    ]
+    counts.explain()
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_repeated_header_is_quarantined_and_the_helpful_flag_is_named(spark, tmp_path, caplog):
     exports = EXPORTS | {"user.csv": "id,role\n20,Rep\nid,role\n"}
     build_features_from_exports(spark, data_folder(tmp_path, exports), f"{tmp_path}/out")

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from dealcast.errors import InputError
+from dealcast.sources import csv_records
 from dealcast.sources.csv_files import read_csv
 from dealcast.sources.csv_records import open_records
 from tests.helpers import rows_of, settings
@@ -50,6 +51,32 @@ def test_records_with_line_breaks_are_whole_across_splits_and_batches(spark, tmp
     ]
 
 
+def test_headers_are_found_at_the_edges_of_batches_alone(spark, tmp_path, monkeypatch, capsys):
+    long_header = '"id' + "\nmore" * 300 + '",note'
+    texts = [
+        "\r\n\n" * 400 + "id\r\n1\r\n\r\n1\r\n",
+        f"{long_header}\n2,x\n",
+        "\r\r\n3\n\r",
+        '"id\n4\n',
+        "id\n",
+        "\n\r\n",
+        "",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    look_up = csv_records.with_lookup
+
+    def watched(records, headers, keys):
+        headers.explain()
+        return look_up(records, headers, keys)
+
+    monkeypatch.setattr(csv_records, "with_lookup", watched)
+    found = records_of(spark, tmp_path, multiline=True)
+    assert found == [("id", "1"), ("id", "1"), (long_header, "2,x"), ("\r", "3")]
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "PartitionFilters: []" not in plan
+
+
 def test_an_upload_keeps_every_value(spark, tmp_path):
     (tmp_path / "upload.csv").write_bytes(b',"a ""b"".c"\n1,"x,\r\n""y"""\n2,\n3, z \n')
     rows = read_csv(spark, str(tmp_path))
