@@ -83,8 +83,8 @@ def refresh_deal_features(
     _, changed = concurrently(spark, build_once, find_changes)
     if not changed.isEmpty():
         first_build = table.read(before=1).select("id", "is_new").distinct()
-        refreshed = refreshed_features(table.read(), changed, crm).join(first_build, "id", "left")
-        table.replace(refreshed.fillna({"is_new": True}), table.next_version())
+        refreshed = refreshed_features(table.read(), changed, crm, first_build)
+        table.replace(refreshed, table.next_version())
         applied.add(changed, applied.next_version())
     return table.read()
 

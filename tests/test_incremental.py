@@ -5,15 +5,18 @@ from datetime import date
 import pytest
 
 from dealcast.jobs import incremental, incremental_sql
+from dealcast.plans import features
 from dealcast.sources import files
 from dealcast.sources.stored import StoredTable
 from tests.helpers import (
     assert_same_rows,
     copy_sources,
+    day,
     file_stamps,
     read_source,
     rows_of,
     run_sql,
+    write_source,
 )
 
 
@@ -61,6 +64,63 @@ def test_updates_may_come_in_any_order_twice_and_after_a_stop(
     assert file_stamps(tmp_path / "output") == written
 
 
+def deal(number, account_id, stage_name="Closed Won", **others):
+    known = {"id": number, "account_id": account_id, "stage_name": stage_name}
+    return known | {"created_date": day(10), **others}
+
+
+def update(update_id, *values):
+    return deal(*values, update_id=update_id, modified_at=day(20 + update_id))
+
+
+@pytest.fixture
+def tiny_crm(tmp_path):
+    """Made-up deals, among them a repeated id, a null id and a null account."""
+    deals = [deal(1, 1), deal(2, 2), deal(3, 3), deal(3, 3), deal(None, 3), deal(4, None)]
+    orders = [
+        {"id": 1, "account_id": account, "created_date": day(1), "total_amount": 5.0}
+        for account in (1, 1, 2, 3, None)
+    ]
+    leads = [{"id": n, "converted_opportunity_id": to} for n, to in enumerate([1, 1, 2, 4, None])]
+    tables = {"crm_opportunities": deals, "crm_orders": orders, "crm_leads": leads}
+    for table in (*tables, "crm_accounts", "crm_users", "crm_contacts"):
+        write_source(tmp_path, table, tables.get(table, []))
+    return tmp_path
+
+
+def refresh(spark, source, *updates):
+    write_source(source, "crm_opportunity_updates", updates)
+    table = incremental.refresh_deal_features(spark, str(source), f"{source}/output")
+    return rows_of(table.select("id", "lead_id", "prior_order_count", "is_new"))
+
+
+def test_a_refresh_plans_only_over_what_belongs_to_its_closed_deals(spark, tiny_crm, monkeypatch):
+    with_leads, plan, seen = features.with_every_lead, features.plan_history, {}
+
+    def watched_leads(deals, leads):
+        seen["leads"] = leads.count()
+        return with_leads(deals, leads)
+
+    def watched_plan(*placement, events, n_rows=None):
+        seen.update(events=events.count(), n_rows=n_rows)
+        return plan(*placement, events=events, n_rows=n_rows)
+
+    monkeypatch.setattr(features, "with_every_lead", watched_leads)
+    monkeypatch.setattr(features, "plan_history", watched_plan)
+    refresh(spark, tiny_crm, update(1, 1, 1, "Closed Lost"), update(2, 2, 2, "Proposal"))
+    assert seen == {"leads": 2, "events": 2, "n_rows": 4}
+
+
+def test_is_new_follows_the_first_build_on_null_repeated_and_reopened_deals(spark, tiny_crm):
+    first = [(1, 0, 2, False), (1, 1, 2, False)]
+    middle = [(3, None, 1, False), (3, None, 1, False), (4, 3, 0, False)]
+    last = [(5, None, 0, True), (None, None, 1, True)]
+    assert refresh(spark, tiny_crm, update(1, 2, 2, "Proposal")) == [*first, *middle, last[1]]
+    closed_again = refresh(spark, tiny_crm, update(2, 2, 1), update(3, 5, None))
+    assert closed_again == [*first, (2, 2, 2, False), *middle, *last]
+    assert refresh(spark, tiny_crm, update(4, 1, 1, "Closed Lost")) == closed_again
+
+
 def test_any_periods_give_the_same_history_and_repeating_them_writes_nothing(
     spark, awkward_dir, tmp_path
 ):
